@@ -1,0 +1,541 @@
+"""Runnable jobs: each takes a Spark session and the folder holding the tables.
+
+Tables are read as ``<data_dir>/<name>.parquet``. Jobs that keep state
+(landing files, the ledger, silver tables, stream checkpoints) work in a
+fresh folder below the session's shared state folder (see
+:func:`procurelake.session.new_run_dir`), starting from the given ledger,
+and return what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from .functions.cursor import Cursor, after, cursor_text, export_stamp, parse_cursor_text
+from .functions.text import label_length, month_key, parse_landed_timestamp, trim_spaces, year_key
+from .operators import audit, changes, quality
+from .operators import reconcile as rc
+from .operators.numbering import global_row_number
+from .operators.paging import high_watermark, keyset_page, number_page
+from .operators.survivorship import conform, key_not_null, longest_label, pairs, union_distinct
+from .plans import extract as ex
+from .plans import gold
+from .plans import load as ld
+from .plans import transform as tr
+from .session import configure, new_run_dir
+from .sources import bronze, fs, ledger, silver
+from .sources.domains import DOMAINS, GRN, ISSUE, PUR, read_table, scan_domain
+from .streaming import landing as stream
+
+# Change stamp given to edited and inserted order lines by the jobs below;
+# later than every stamp in the source tables.
+DEFAULT_RUN_TS = "2026-07-01 00:00:00"
+SCHEDULED_PAGE = 5000
+
+
+def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def _sources(spark, data_dir):
+    return {d.name: _t(spark, data_dir, d.table) for d in DOMAINS.values()}
+
+
+def _run(spark: SparkSession, name: str) -> str:
+    configure(spark)
+    return new_run_dir(spark, name)
+
+
+def _ledger_copy(spark, data_dir, run) -> str:
+    path = f"{run}/ledger"
+    ledger.init_ledger(_t(spark, data_dir, "watermark_ledger"), path)
+    return path
+
+
+def _cursor(spark, data_dir, domain) -> Cursor:
+    return ledger.cursor_for(_t(spark, data_dir, "watermark_ledger"), domain)
+
+
+def _silver_db() -> str:
+    return f"silver_{uuid.uuid4().hex[:10]}"
+
+
+# ---------------------------------------------------------------- gold ----
+
+def cost_master(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.cost_master(s["PUR"], s["GRN"], s["ISSUE"])
+
+
+def department_master(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.department_master(s["PUR"], s["GRN"], s["ISSUE"])
+
+
+def supplier_master(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.supplier_master(s["PUR"], s["GRN"])
+
+
+def item_master(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.item_master(s["ISSUE"], s["PUR"], s["GRN"])
+
+
+def pur_grn(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.pur_grn(s["PUR"], s["GRN"])
+
+
+def ordered_output(spark, data_dir):
+    """Supplier master list numbered in code order (code-point order)."""
+    m = supplier_master(spark, data_dir)
+    return global_row_number(m.select("supplier_code"), [F.col("supplier_code").asc()], "pos") \
+        .select("pos", "supplier_code")
+
+
+def conform_columns(spark, data_dir):
+    s = _sources(spark, data_dir)
+    out = None
+    for name, df in s.items():
+        part = conform(df, name, keep=["id"]).select(F.lit(name).alias("domain"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def key_not_null_items(spark, data_dir):
+    s = _sources(spark, data_dir)
+    out = None
+    for name, df in s.items():
+        part = key_not_null(conform(df, name, ("category_code", "item_code"), keep=["id"]),
+                            ["category_code", "item_code"])
+        part = part.select(F.lit(name).alias("domain"), "id", "category_code", "item_code")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def supplier_pairs_distinct(spark, data_dir):
+    s = _sources(spark, data_dir)
+    p = [pairs([(s[d], d)], "supplier_code", "supplier_name") for d in ("PUR", "GRN")]
+    return union_distinct(p)
+
+
+def item_rows_all(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.item_rows(s["ISSUE"], s["PUR"], s["GRN"])
+
+
+def longest_cost_name(spark, data_dir):
+    issue = _t(spark, data_dir, ISSUE.table)
+    p = key_not_null(issue.select("cost_centre_code", "cost_name"), ["cost_centre_code"])
+    return longest_label(p, "cost_centre_code", "cost_name", "name_length")
+
+
+def longest_item_labels(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return gold.item_master(s["ISSUE"], s["PUR"], s["GRN"], with_lengths=True).select(
+        "item_category_code", "item_code", "item_category_name", "item_name",
+        "category_name_length", "item_name_length")
+
+
+def supplier_name_length(spark, data_dir):
+    grn = _t(spark, data_dir, GRN.table)
+    return grn.select("id", label_length("supplier_name").alias("name_length"))
+
+
+def receipt_trim_keys(spark, data_dir):
+    grn = _t(spark, data_dir, GRN.table)
+    return grn.select("id", trim_spaces("purchase_order_number").alias("order_key"),
+                      trim_spaces("item_code").alias("item_key"))
+
+
+def trimmed_left_join(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return rc.trimmed_pairs(s["PUR"], s["GRN"])
+
+
+def allocate_once(spark, data_dir):
+    s = _sources(spark, data_dir)
+    rec = rc.reconcile(s["PUR"], s["GRN"], [], [])
+    return rec.select("order_id", "receipt_id", F.col("allocated").alias("pur_order_value"))
+
+
+def orphan_receipts(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return rc.orphan_receipts(s["GRN"], s["PUR"]).select(
+        "id", "purchase_order_number", "item_code", "grn_date")
+
+
+def unmatched_order_lines(spark, data_dir):
+    s = _sources(spark, data_dir)
+    return rc.unmatched_order_lines(s["PUR"], s["GRN"]).select(
+        "id", "order_number", "item_code", "order_date", "order_value")
+
+
+def code_name_conflicts(spark, data_dir):
+    s = _sources(spark, data_dir)
+    all3 = [(s["PUR"], "PUR"), (s["GRN"], "GRN"), (s["ISSUE"], "ISSUE")]
+    parts = [
+        audit.name_conflicts(all3[:2], "supplier", "supplier_code", "supplier_name"),
+        audit.name_conflicts(all3, "department", "department_code", "department_name"),
+        audit.name_conflicts(all3, "cost", "cost_code", "cost_name"),
+        audit.name_conflicts(all3, "item", "item_code", "item_name"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def whitespace_key_variants(spark, data_dir):
+    s = _sources(spark, data_dir)
+    sup = s["PUR"].select(F.col("supplier_code").alias("value")).unionByName(
+        s["GRN"].select(F.col("supplier_code").alias("value")))
+    item = s["PUR"].select(F.col("item_code").alias("value")).unionByName(
+        s["GRN"].select(F.col("item_code").alias("value"))).unionByName(
+        s["ISSUE"].select(F.col("item_code").alias("value")))
+    order = s["PUR"].select(F.col("order_number").alias("value")).unionByName(
+        s["GRN"].select(F.col("purchase_order_number").alias("value")))
+    return (audit.whitespace_variants(sup, "supplier_code")
+            .unionByName(audit.whitespace_variants(item, "item_code"))
+            .unionByName(audit.whitespace_variants(order, "order_number")))
+
+
+def _load_all_to_silver(spark, data_dir, run):
+    """Load every source row once into three silver tables; return their names."""
+    db = _silver_db()
+    names = {}
+    for d in DOMAINS.values():
+        src = _t(spark, data_dir, d.table).select(*d.columns)
+        rows = src.withColumns({"year": year_key("last_updated"), "month": month_key("last_updated")})
+        name = silver.ensure_table(spark, db, d.silver_table, rows, f"{run}/silver/{d.silver_table}")
+        silver.append(spark, name, rows, replay_safe=False)
+        names[d.silver_table] = name
+    return names
+
+
+def compat_views(spark, data_dir):
+    run = _run(spark, "compat-views")
+    names = _load_all_to_silver(spark, data_dir, run)
+    gold.register_aliases(spark, names)
+    return gold.row_counts(spark, list(gold.ALIASES.values()), "alias")
+
+
+def gold_views_publish(spark, data_dir):
+    run = _run(spark, "gold-views")
+    names = _load_all_to_silver(spark, data_dir, run)
+    gold.register_aliases(spark, names)
+    gold.publish_views(spark)
+    views = gold.publish_views(spark)  # publishing again replaces the views
+    return gold.row_counts(spark, views, "view_name")
+
+
+# ------------------------------------------------------ cursor & paging ----
+
+def domain_scan(spark, data_dir, domain: str = "PUR"):
+    return scan_domain(spark, domain, data_dir)
+
+
+def keyset_filter(spark, data_dir):
+    issue = _t(spark, data_dir, ISSUE.table)
+    return issue.where(after(_cursor(spark, data_dir, "ISSUE"))).select("id", "last_updated")
+
+
+def keyset_page_grn(spark, data_dir, n: int = 100):
+    grn = _t(spark, data_dir, GRN.table).select("id", "last_updated")
+    return number_page(keyset_page(grn, n)).select("page_pos", "id", "last_updated")
+
+
+def batch_high_watermark(spark, data_dir, row_limit: int = SCHEDULED_PAGE):
+    issue = _t(spark, data_dir, ISSUE.table).select("id", "last_updated")
+    page = keyset_page(issue.where(after(_cursor(spark, data_dir, "ISSUE"))), row_limit)
+    return high_watermark(page)
+
+
+def _pending(spark, data_dir):
+    src = _sources(spark, data_dir)
+    wm = _t(spark, data_dir, "watermark_ledger")
+    # Three cursors, one per domain: each becomes a literal predicate at its scan.
+    curs = {r["domain"]: Cursor.of(r["last_updated"], r["last_id"])
+            for r in ledger.latest_cursors(wm).collect()}
+    out = None
+    for name in DOMAINS:
+        part = audit.pending_summary(src[name], curs[name], name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def empty_batch_guard(spark, data_dir):
+    return _pending(spark, data_dir).select(
+        "domain", (F.col("pending_rows") > 0).alias("has_new_data"), "pending_rows")
+
+
+def extraction_backlog(spark, data_dir):
+    return _pending(spark, data_dir)
+
+
+def unextractable_rows(spark, data_dir):
+    src = _sources(spark, data_dir)
+    out = None
+    for name in DOMAINS:
+        part = audit.unextractable(src[name], name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def watermark_latest(spark, data_dir):
+    return ledger.latest_cursors(_t(spark, data_dir, "watermark_ledger")).select(
+        "domain", "last_updated", "last_id", "s3_key")
+
+
+def cursor_text_format(spark, data_dir):
+    wm = _t(spark, data_dir, "watermark_ledger")
+    ts = parse_cursor_text("date")
+    return wm.select("id", "date", "last_id", ts.alias("cursor_ts"),
+                     cursor_text(ts).alias("cursor_text"), export_stamp(ts).alias("export_stamp"))
+
+
+def result_json(spark, data_dir):
+    wm = _t(spark, data_dir, "watermark_ledger")
+    newest = ledger.latest_cursors(wm).where(F.col("date").isNotNull())
+    msg = F.concat(F.col("domain"), F.lit(" data exported successfully."))
+    return newest.select("domain", ex.result_body(msg, F.col("s3_key"), F.col("date"),
+                                                  F.col("last_id")).alias("body"),
+                         F.lit(True).alias("has_new_data"))
+
+
+def load_request_validation(spark, data_dir):
+    return ld.validate_requests(_t(spark, data_dir, "load_requests"))
+
+
+def bronze_layout(spark, data_dir, root: str = bronze.DEFAULT_ROOT):
+    req = _t(spark, data_dir, "load_requests")
+    return (req.where(F.col("process").isin(*DOMAINS))
+            .select("request_id", bronze.layout_column(F.lit(root), F.col("process"),
+                                                       F.col("requested_at")).alias("path")))
+
+
+# ----------------------------------------------------------- extraction ----
+
+def _extract(spark, data_dir, name, domain, row_limit, **kw):
+    run = _run(spark, name)
+    path = _ledger_copy(spark, data_dir, run)
+    src = _t(spark, data_dir, DOMAINS[domain].table)
+    res = ex.extract(spark, src, domain, path, f"{run}/landing", row_limit, **kw)
+    return run, path, res
+
+
+def incremental_extract(spark, data_dir, domain: str = "PUR", row_limit: int = 100):
+    run, path, res = _extract(spark, data_dir, "extract", domain, row_limit)
+    if not res.has_new_data:
+        return spark.createDataFrame([], "id bigint, last_updated timestamp_ntz")
+    return ex.read_export(spark, DOMAINS[domain], res.path).select("id", "last_updated")
+
+
+def batch_snapshot(spark, data_dir):
+    run, path, res = _extract(spark, data_dir, "snapshot", "PUR", SCHEDULED_PAGE)
+    return spark.createDataFrame(
+        [(res.rows, res.last_updated, res.last_id)],
+        "rows_in_batch bigint, last_updated timestamp_ntz, last_id bigint")
+
+
+def export_stats(spark, data_dir):
+    run, path, res = _extract(spark, data_dir, "export-stats", "GRN", SCHEDULED_PAGE)
+    return spark.createDataFrame([(res.rows, res.files, res.bytes)],
+                                 "rows_uploaded bigint, files_uploaded bigint, bytes_uploaded bigint")
+
+
+def bronze_csv_export(spark, data_dir):
+    run, path, res = _extract(spark, data_dir, "csv-export", "ISSUE", SCHEDULED_PAGE)
+    if not res.has_new_data:
+        return spark.createDataFrame([], f"file_row bigint, {ISSUE.ddl}")
+    back = ex.read_export(spark, ISSUE, res.path)
+    # One export is one file read whole by one task, in line order.
+    w = Window.orderBy(F.monotonically_increasing_id())
+    return back.select(F.row_number().over(w).cast("bigint").alias("file_row"), *ISSUE.columns)
+
+
+def watermark_append(spark, data_dir):
+    run = _run(spark, "wm-append")
+    path = _ledger_copy(spark, data_dir, run)
+    for d in DOMAINS.values():
+        ex.extract(spark, _t(spark, data_dir, d.table), d.name, path, f"{run}/landing", SCHEDULED_PAGE)
+    return ledger.read_ledger(spark, path)
+
+
+def backlog_drain(spark, data_dir):
+    run = _run(spark, "drain")
+    path = _ledger_copy(spark, data_dir, run)
+    pages = ex.drain(spark, _t(spark, data_dir, GRN.table), "GRN", path, f"{run}/landing",
+                     SCHEDULED_PAGE)
+    return spark.createDataFrame(
+        [(i + 1, p.rows, p.last_updated, p.last_id) for i, p in enumerate(pages)],
+        "page_no bigint, rows_in_page bigint, last_updated timestamp_ntz, last_id bigint")
+
+
+def full_backfill(spark, data_dir):
+    run, path, res = _extract(spark, data_dir, "backfill", "PUR", None)
+    if not res.has_new_data:
+        return spark.createDataFrame([], "id bigint, last_updated timestamp_ntz")
+    return ex.read_export(spark, PUR, res.path).select("id", "last_updated")
+
+
+def _run_load(spark, data_dir, name):
+    run = _run(spark, name)
+    layout = ld.LoadLayout(ledger=_ledger_copy(spark, data_dir, run), landing=f"{run}/landing",
+                           silver=f"{run}/silver", checkpoints=f"{run}/checkpoints",
+                           alerts=f"{run}/alerts", database=_silver_db())
+    report = ld.run_requests(spark, _t(spark, data_dir, "load_requests"),
+                             _sources(spark, data_dir), layout)
+    return layout, report
+
+
+def multi_domain_load(spark, data_dir):
+    return _run_load(spark, data_dir, "load")[1]
+
+
+def failure_report(spark, data_dir):
+    layout, _ = _run_load(spark, data_dir, "load-failures")
+    return spark.read.parquet(layout.alerts)
+
+
+# --------------------------------------------------------- change sets ----
+
+def _validated(spark, data_dir):
+    orders = _t(spark, data_dir, PUR.table)
+    return orders, quality.validate_changes(_t(spark, data_dir, "pur_order_changes"), orders)
+
+
+def change_set_validation(spark, data_dir):
+    run = _run(spark, "changes")
+    orders, v = _validated(spark, data_dir)
+    quality.quarantine(v, f"{run}/quarantine")
+    return v.select("change_id", "kind", "accepted", "reason")
+
+
+def touch_on_update(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    orders, v = _validated(spark, data_dir)
+    return changes.touch_on_update(orders, v, run_ts).select(
+        "id", "order_date", "supplier_code", "item_code", "item_name", "order_number",
+        "order_value", "last_updated")
+
+
+def default_on_insert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    orders, v = _validated(spark, data_dir)
+    return changes.default_on_insert(v, run_ts)
+
+
+def assign_ids(spark, data_dir):
+    orders, v = _validated(spark, data_dir)
+    return changes.assign_ids(v, orders)
+
+
+def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    run = _run(spark, "upsert")
+    orders, v = _validated(spark, data_dir)
+    quality.quarantine(v, f"{run}/quarantine")
+    changes.upsert(orders, v, run_ts).write.parquet(f"{run}/{PUR.table}")
+    return spark.read.parquet(f"{run}/{PUR.table}").select(
+        "id", "order_date", "item_code", "order_number", "order_value", "last_updated")
+
+
+def natural_key_check(spark, data_dir):
+    return quality.repeated_business_keys(_t(spark, data_dir, PUR.table), PUR.natural_key)
+
+
+def schema_conformance_check(spark, data_dir):
+    return quality.conformance_violations(_t(spark, data_dir, "pur_order_changes"))
+
+
+def year_month_keys(spark, data_dir):
+    pur = _t(spark, data_dir, PUR.table)
+    return pur.select("id", year_key("last_updated").alias("year"),
+                      month_key("last_updated").alias("month"))
+
+
+# ------------------------------------------------------- landing files ----
+
+def _landed(spark, data_dir, run) -> str:
+    """Write the exported issue rows as landing files below ``run``; return the folder."""
+    base = f"{run}/landing"
+    bronze.land_rows(_t(spark, data_dir, "issue_bronze_rows"), base, "dump_key", f"{run}/_staging")
+    return base
+
+
+def bronze_csv_scan(spark, data_dir):
+    run = _run(spark, "csv-scan")
+    base = _landed(spark, data_dir, run)
+    rows = bronze.read_landing(spark, base, ISSUE.columns)
+    return rows.select(bronze.relative_key(F.col("file_path"), fs.qualify(spark, base))
+                       .alias("dump_key"), *ISSUE.columns)
+
+
+def parse_timestamp(spark, data_dir):
+    rows = _t(spark, data_dir, "issue_bronze_rows")
+    return rows.select("dump_key", "id",
+                       parse_landed_timestamp("issue_date").alias("issue_date_ts"),
+                       parse_landed_timestamp("last_updated").alias("last_updated_ts"))
+
+
+def latest_version_per_id(spark, data_dir):
+    rows = _t(spark, data_dir, "issue_bronze_rows")
+    latest = tr.transform_batch(rows, ISSUE)
+    return latest.select("id", "last_updated", "quantity", "value")
+
+
+def _transform_all(spark, data_dir, name):
+    run = _run(spark, name)
+    base = _landed(spark, data_dir, run)
+    db = _silver_db()
+    stats = tr.load_landing(spark, base, "ISSUE", db, f"{run}/silver/issue", f"{run}/checkpoints/ISSUE")
+    return run, base, db, stats
+
+
+def bronze_to_silver(spark, data_dir):
+    run, base, db, stats = _transform_all(spark, data_dir, "to-silver")
+    return spark.table(stats.table).select(
+        "id", "issue_date", "item_code", "quantity", "value", "last_updated", "year", "month",
+        *[c for c in ISSUE.columns if c not in (
+            "id", "issue_date", "item_code", "quantity", "value", "last_updated")])
+
+
+def batch_row_count(spark, data_dir):
+    run, base, db, stats = _transform_all(spark, data_dir, "row-count")
+    return spark.createDataFrame([(stats.rows_read, stats.rows_written)],
+                                 "rows_read bigint, rows_written bigint")
+
+
+def current_state_stream(spark, data_dir, files_per_batch: int = 2):
+    run = _run(spark, "current-state")
+    base = _landed(spark, data_dir, run)
+    state = f"{run}/state/issue"
+    stream.merge_current_state(spark, base, "ISSUE", state, f"{run}/checkpoints/state",
+                               files_per_batch)
+    return stream.current_state(spark, state).select("id", "last_updated", "quantity", "value")
+
+
+def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
+    run = _run(spark, "continuous")
+    base = _landed(spark, data_dir, run)
+    db = _silver_db()
+    q, stats = stream.start_continuous_load(spark, base, "ISSUE", db, f"{run}/silver/issue",
+                                            f"{run}/checkpoints/ISSUE",
+                                            max_files_per_trigger=files_per_batch,
+                                            available_now=True)
+    q.awaitTermination()
+    return spark.table(silver.qualified(db, ISSUE.silver_table))
+
+
+def ledger_bronze_audit(spark, data_dir):
+    return audit.ledger_file_audit(_t(spark, data_dir, "watermark_ledger"),
+                                   _t(spark, data_dir, "issue_bronze_rows"))
+
+
+def source_silver_reconcile(spark, data_dir):
+    rows = _t(spark, data_dir, "issue_bronze_rows")
+    state = tr.transform_batch(rows, ISSUE)
+    return audit.compare_states(_t(spark, data_dir, ISSUE.table), state)
