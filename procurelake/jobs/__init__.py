@@ -15,21 +15,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .functions.cursor import Cursor, after, cursor_text, export_stamp, parse_cursor_text
-from .functions.text import label_length, month_key, parse_landed_timestamp, trim_spaces, year_key
-from .operators import audit, changes, quality
-from .operators import reconcile as rc
-from .operators.numbering import global_row_number
-from .operators.paging import high_watermark, keyset_page, number_page
-from .operators.survivorship import conform, key_not_null, longest_label, pairs, union_distinct
-from .plans import extract as ex
-from .plans import gold
-from .plans import load as ld
-from .plans import transform as tr
-from .session import configure, new_run_dir
-from .sources import bronze, fs, ledger, silver
-from .sources.domains import DOMAINS, GRN, ISSUE, PUR, read_table, scan_domain
-from .streaming import landing as stream
+from ..functions.cursor import Cursor, after, cursor_text, export_stamp, parse_cursor_text
+from ..functions import text as tx
+from ..functions.text import month_key, parse_landed_timestamp, trim_spaces, year_key
+from ..operators import audit, changes, quality
+from ..operators import reconcile as rc
+from ..operators.numbering import global_row_number
+from ..operators import paging
+from ..operators import survivorship as sv
+from ..operators.survivorship import conform, longest_label, pairs
+from ..plans import extract as ex
+from ..plans import gold
+from ..plans import load as ld
+from ..plans import transform as tr
+from ..session import configure, new_run_dir
+from ..sources import bronze, fs, ledger, silver
+from ..sources.domains import DOMAINS, GRN, ISSUE, PUR, read_table, scan_domain
+from ..streaming import landing as stream
 
 # Change stamp given to edited and inserted order lines by the jobs below;
 # later than every stamp in the source tables.
@@ -107,47 +109,47 @@ def conform_columns(spark, data_dir):
     return out
 
 
-def key_not_null_items(spark, data_dir):
+def key_not_null(spark, data_dir):
     s = _sources(spark, data_dir)
     out = None
     for name, df in s.items():
-        part = key_not_null(conform(df, name, ("category_code", "item_code"), keep=["id"]),
+        part = sv.key_not_null(conform(df, name, ("category_code", "item_code"), keep=["id"]),
                             ["category_code", "item_code"])
         part = part.select(F.lit(name).alias("domain"), "id", "category_code", "item_code")
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def supplier_pairs_distinct(spark, data_dir):
+def union_distinct(spark, data_dir):
     s = _sources(spark, data_dir)
     p = [pairs([(s[d], d)], "supplier_code", "supplier_name") for d in ("PUR", "GRN")]
-    return union_distinct(p)
+    return sv.union_distinct(p)
 
 
-def item_rows_all(spark, data_dir):
+def union_all(spark, data_dir):
     s = _sources(spark, data_dir)
     return gold.item_rows(s["ISSUE"], s["PUR"], s["GRN"])
 
 
-def longest_cost_name(spark, data_dir):
+def longest_label_per_key(spark, data_dir):
     issue = _t(spark, data_dir, ISSUE.table)
-    p = key_not_null(issue.select("cost_centre_code", "cost_name"), ["cost_centre_code"])
+    p = sv.key_not_null(issue.select("cost_centre_code", "cost_name"), ["cost_centre_code"])
     return longest_label(p, "cost_centre_code", "cost_name", "name_length")
 
 
-def longest_item_labels(spark, data_dir):
+def longest_labels_composite_key(spark, data_dir):
     s = _sources(spark, data_dir)
     return gold.item_master(s["ISSUE"], s["PUR"], s["GRN"], with_lengths=True).select(
         "item_category_code", "item_code", "item_category_name", "item_name",
         "category_name_length", "item_name_length")
 
 
-def supplier_name_length(spark, data_dir):
+def label_length(spark, data_dir):
     grn = _t(spark, data_dir, GRN.table)
-    return grn.select("id", label_length("supplier_name").alias("name_length"))
+    return grn.select("id", tx.label_length("supplier_name").alias("name_length"))
 
 
-def receipt_trim_keys(spark, data_dir):
+def trim_keys(spark, data_dir):
     grn = _t(spark, data_dir, GRN.table)
     return grn.select("id", trim_spaces("purchase_order_number").alias("order_key"),
                       trim_spaces("item_code").alias("item_key"))
@@ -245,15 +247,15 @@ def keyset_filter(spark, data_dir):
     return issue.where(after(_cursor(spark, data_dir, "ISSUE"))).select("id", "last_updated")
 
 
-def keyset_page_grn(spark, data_dir, n: int = 100):
+def keyset_page(spark, data_dir, n: int = 100):
     grn = _t(spark, data_dir, GRN.table).select("id", "last_updated")
-    return number_page(keyset_page(grn, n)).select("page_pos", "id", "last_updated")
+    return paging.number_page(paging.keyset_page(grn, n)).select("page_pos", "id", "last_updated")
 
 
 def batch_high_watermark(spark, data_dir, row_limit: int = SCHEDULED_PAGE):
     issue = _t(spark, data_dir, ISSUE.table).select("id", "last_updated")
-    page = keyset_page(issue.where(after(_cursor(spark, data_dir, "ISSUE"))), row_limit)
-    return high_watermark(page)
+    page = paging.keyset_page(issue.where(after(_cursor(spark, data_dir, "ISSUE"))), row_limit)
+    return paging.high_watermark(page)
 
 
 def _pending(spark, data_dir):
@@ -539,3 +541,20 @@ def source_silver_reconcile(spark, data_dir):
     rows = _t(spark, data_dir, "issue_bronze_rows")
     state = tr.transform_batch(rows, ISSUE)
     return audit.compare_states(_t(spark, data_dir, ISSUE.table), state)
+
+
+# ------------------------------------------------------- reference SQL ----
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each job that SQL can state.
+
+    Keys are the ``.sql`` file names beside this module; the SQL reads the
+    tables as views under their own names.
+    """
+    import importlib.resources as res
+
+    out = {}
+    for f in res.files(__package__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    return out
