@@ -9,6 +9,7 @@ change stamp) the table already holds, which makes a replayed run safe.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,8 +87,21 @@ def append(spark: SparkSession, name: str, df: DataFrame, key: str = "id",
         cond = [out[key].eqNullSafe(stored[key]), out[stamp].eqNullSafe(stored[stamp])] + \
                [out[p].eqNullSafe(stored[p]) for p in PARTITIONS]
         out = out.join(stored, cond, "left_anti")
-    obs = Observation("silver_append")
+    obs = Observation(f"silver_append_{uuid.uuid4().hex}")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     out.hint("rebalance", *PARTITIONS).write.mode("append").insertInto(name)
     spark.catalog.refreshTable(name)
-    return int(obs.get.get("rows", 0))
+    return observed_rows(obs)
+
+
+def observed_rows(obs: Observation) -> int:
+    """The ``rows`` metric of an observation, 0 when nothing reached it.
+
+    When a plan's result is known to be empty at run time, adaptive
+    execution replaces it with an empty relation and the metrics node goes
+    with it; the observation then holds no row.
+    """
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return 0
