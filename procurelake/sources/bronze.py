@@ -110,6 +110,7 @@ def land_rows(df: DataFrame, base: str, key_col: str, staging_root: str) -> int:
     """
     spark = df.sparkSession
     staging = f"{staging_root}/{uuid.uuid4().hex}"
+    fs.mkdirs(spark, base)
     (df.repartition(key_col).write.options(**WRITE_OPTIONS).partitionBy(key_col)
      .mode("errorifexists").csv(staging))
     n = 0
@@ -143,7 +144,12 @@ def read_landing(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 def stream_landing(spark: SparkSession, folder: str, columns: list[str],
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming form of :func:`read_landing`: each run sees only new files."""
+    """Streaming form of :func:`read_landing`: each run sees only new files.
+
+    A landing folder that does not exist yet is created: no export has
+    landed, so the run finds nothing to do.
+    """
+    fs.mkdirs(spark, folder)
     r = (spark.readStream.schema(landing_schema(columns)).options(**READ_OPTIONS)
          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
