@@ -238,8 +238,13 @@ def gold_views_publish(spark, data_dir):
 
 # ------------------------------------------------------ cursor & paging ----
 
+def _lead(df: DataFrame, first: list[str]) -> DataFrame:
+    """Put ``first`` columns in front, the rest after them in their own order."""
+    return df.select(*first, *[c for c in df.columns if c not in first])
+
+
 def domain_scan(spark, data_dir, domain: str = "PUR"):
-    return scan_domain(spark, domain, data_dir)
+    return _lead(scan_domain(spark, domain, data_dir), ["domain", "id", "last_updated"])
 
 
 def keyset_filter(spark, data_dir):
@@ -358,7 +363,8 @@ def bronze_csv_export(spark, data_dir):
     back = ex.read_export(spark, ISSUE, res.path)
     # One export is one file read whole by one task, in line order.
     w = Window.orderBy(F.monotonically_increasing_id())
-    return back.select(F.row_number().over(w).cast("bigint").alias("file_row"), *ISSUE.columns)
+    numbered = back.select(F.row_number().over(w).cast("bigint").alias("file_row"), *ISSUE.columns)
+    return _lead(numbered, ["file_row", "id", "issue_date", "item_name", "value", "last_updated"])
 
 
 def watermark_append(spark, data_dir):
@@ -414,8 +420,8 @@ def _validated(spark, data_dir):
 
 def change_set_validation(spark, data_dir):
     run = _run(spark, "changes")
-    orders, v = _validated(spark, data_dir)
-    quality.quarantine(v, f"{run}/quarantine")
+    orders = _t(spark, data_dir, PUR.table)
+    v = quality.checked_change_set(_t(spark, data_dir, "pur_order_changes"), orders, run)
     return v.select("change_id", "kind", "accepted", "reason")
 
 
@@ -438,8 +444,8 @@ def assign_ids(spark, data_dir):
 
 def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
     run = _run(spark, "upsert")
-    orders, v = _validated(spark, data_dir)
-    quality.quarantine(v, f"{run}/quarantine")
+    orders = _t(spark, data_dir, PUR.table)
+    v = quality.checked_change_set(_t(spark, data_dir, "pur_order_changes"), orders, run)
     changes.upsert(orders, v, run_ts).write.parquet(f"{run}/{PUR.table}")
     return spark.read.parquet(f"{run}/{PUR.table}").select(
         "id", "order_date", "item_code", "order_number", "order_value", "last_updated")
@@ -472,8 +478,9 @@ def bronze_csv_scan(spark, data_dir):
     run = _run(spark, "csv-scan")
     base = _landed(spark, data_dir, run)
     rows = bronze.read_landing(spark, base, ISSUE.columns)
-    return rows.select(bronze.relative_key(F.col("file_path"), fs.qualify(spark, base))
-                       .alias("dump_key"), *ISSUE.columns)
+    keyed = rows.select(bronze.relative_key(F.col("file_path"), fs.qualify(spark, base))
+                        .alias("dump_key"), *ISSUE.columns)
+    return _lead(keyed, ["dump_key", "id", "issue_date", "item_name", "last_updated"])
 
 
 def parse_timestamp(spark, data_dir):

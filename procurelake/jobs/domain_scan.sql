@@ -1,2 +1,2 @@
 -- Every order line with the domain name.
-SELECT 'PUR' AS domain, * FROM pur_order_daily_main
+SELECT 'PUR' AS domain, id, last_updated, * EXCLUDE (id, last_updated) FROM pur_order_daily_main

@@ -54,13 +54,16 @@ def ensure_table(spark: SparkSession, database: str, table: str, df: DataFrame,
     before read NULL in it.
     """
     name = qualified(database, table)
-    fs.mkdirs(spark, location)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     data_cols = [(c, t) for c, t in df.dtypes if c not in PARTITIONS]
-    ddl = ", ".join(f"`{c}` {t}" for c, t in data_cols)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, year string, month string) "
-              f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
-    spark.catalog.recoverPartitions(name)
+    if not spark.catalog.tableExists(name):
+        # A session that has not seen the table registers the files already at
+        # the location instead of treating the table as new.
+        fs.mkdirs(spark, location)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        ddl = ", ".join(f"`{c}` {t}" for c, t in data_cols)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, year string, month string) "
+                  f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
+        spark.catalog.recoverPartitions(name)
     have = set(spark.table(name).columns)
     new = [(c, t) for c, t in data_cols if c not in have]
     if new:
@@ -83,7 +86,15 @@ def append(spark: SparkSession, name: str, df: DataFrame, key: str = "id",
     table_cols = spark.table(name).columns
     out = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in table_cols])
     if replay_safe:
-        stored = spark.table(name).select(key, stamp, *PARTITIONS)
+        # The months a batch touches are few (bounded by the calendar), so they
+        # are listed once and the stored rows are read from those partitions only.
+        touched = [tuple(r) for r in out.select(*PARTITIONS).distinct().collect()]
+        if not touched:
+            return 0
+        prune = F.lit(False)
+        for y, m in touched:
+            prune = prune | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
+        stored = spark.table(name).where(prune).select(key, stamp, *PARTITIONS)
         cond = [out[key].eqNullSafe(stored[key]), out[stamp].eqNullSafe(stored[stamp])] + \
                [out[p].eqNullSafe(stored[p]) for p in PARTITIONS]
         out = out.join(stored, cond, "left_anti")
