@@ -379,10 +379,8 @@ def backlog_drain(spark, data_dir):
     run = _run(spark, "drain")
     path = _ledger_copy(spark, data_dir, run)
     pages = ex.drain(spark, _t(spark, data_dir, GRN.table), "GRN", path, f"{run}/landing",
-                     SCHEDULED_PAGE)
-    return spark.createDataFrame(
-        [(i + 1, p.rows, p.last_updated, p.last_id) for i, p in enumerate(pages)],
-        "page_no bigint, rows_in_page bigint, last_updated timestamp_ntz, last_id bigint")
+                     SCHEDULED_PAGE, work_dir=f"{run}/drain")
+    return pages.select("page_no", "rows_in_page", "last_updated", "last_id")
 
 
 def full_backfill(spark, data_dir):

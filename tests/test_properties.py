@@ -26,15 +26,22 @@ def test_pages_cover_each_eligible_row_once(spark, tmp_path_factory, stamps, pag
     root = str(tmp_path_factory.mktemp("drain"))
     ledger.init_ledger(spark.createDataFrame([], ledger.LEDGER_DDL), f"{root}/ledger")
     src = pur(spark, [{"id": i + 1, "last_updated": s} for i, s in enumerate(stamps)])
-    pages = ex.drain(spark, src, "PUR", f"{root}/ledger", f"{root}/landing", page)
-    exported = []
+    pages = ex.drain(spark, src, "PUR", f"{root}/ledger", f"{root}/landing", page).orderBy("page_no").collect()
+    exported, lines = [], []
     for p in pages:
-        exported += [r.id for r in ex.read_export(spark, PUR, p.path).collect()]
+        ids = [r.id for r in ex.read_export(spark, PUR, p.path).collect()]
+        exported += ids
+        lines.append(ids)
     eligible = [i + 1 for i, s in enumerate(stamps) if s is not None and s >= dt.datetime(1970, 1, 1)]
     assert sorted(exported) == sorted(eligible)
-    assert all(p.rows == page for p in pages[:-1])
+    assert [p.page_no for p in pages] == list(range(1, len(pages) + 1))
+    assert all(p.rows_in_page == page for p in pages[:-1])
     cursors = [(p.last_updated, p.last_id) for p in pages]
     assert cursors == sorted(cursors) and len(set(cursors)) == len(cursors)
+    # the pages are the ones repeated single-page runs would export, each file in cursor order
+    order = sorted(eligible, key=lambda i: (stamps[i - 1], i))
+    assert lines == [order[k:k + page] for k in range(0, len(order), page)]
+    assert ledger.read_ledger(spark, f"{root}/ledger").count() == len(pages)
 
 
 @SETTINGS
