@@ -129,3 +129,31 @@ def scan_domain(spark: SparkSession, name: str | None, data_dir: str) -> DataFra
     d = resolve(name)
     src = read_source(spark, d, data_dir)
     return src.select(F.lit(d.name).alias("domain"), *src.columns)
+
+
+def read_source_jdbc(spark: SparkSession, domain: Domain | str, url: str,
+                     properties: dict[str, str] | None = None, num_partitions: int = 8,
+                     table: str | None = None) -> DataFrame:
+    """Read a domain's source table from a database over JDBC, in parallel.
+
+    The table is split into ``num_partitions`` id ranges between its
+    smallest and largest id (one small bounds query), so each task reads
+    one range. Filters applied afterwards, such as the cursor predicate,
+    are pushed into the database query. Columns come back with the
+    domain's names, order and types; zone-less timestamps stay zone-less.
+    The bounds query quotes ``id`` because the source tables use lower-case
+    column names.
+    """
+    d = resolve(domain) if isinstance(domain, str) else domain
+    table = table or d.table
+    opts = {"url": url, **(properties or {})}
+    bounds = (spark.read.format("jdbc").options(**opts)
+              .option("query", f'SELECT MIN("id") AS lo, MAX("id") AS hi FROM {table}').load().first())
+    reader = spark.read.format("jdbc").options(**opts).option("dbtable", table) \
+        .option("preferTimestampNTZ", "true")
+    if bounds is not None and bounds[0] is not None:
+        reader = (reader.option("partitionColumn", "id").option("lowerBound", str(bounds[0]))
+                  .option("upperBound", str(int(bounds[1]) + 1))
+                  .option("numPartitions", str(max(1, num_partitions))))
+    df = reader.load()
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in d.types.items()])
