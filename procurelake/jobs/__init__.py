@@ -166,6 +166,12 @@ def allocate_once(spark, data_dir):
     return rec.select("order_id", "receipt_id", F.col("allocated").alias("pur_order_value"))
 
 
+def receipt_lead_time(spark, data_dir):
+    """Order lines with receipts: receipt count, first dated receipt, days from order to it."""
+    s = _sources(spark, data_dir)
+    return rc.receipt_lead_time(s["PUR"], s["GRN"])
+
+
 def orphan_receipts(spark, data_dir):
     s = _sources(spark, data_dir)
     return rc.orphan_receipts(s["GRN"], s["PUR"]).select(
@@ -285,6 +291,17 @@ def extraction_backlog(spark, data_dir):
     return _pending(spark, data_dir)
 
 
+def domain_freshness(spark, data_dir):
+    """Per domain: its export cursor, its newest source change stamp and the gap in seconds."""
+    src = _sources(spark, data_dir)
+    curs = {r["domain"]: r for r in ledger.latest_cursors(_t(spark, data_dir, "watermark_ledger")).collect()}
+    out = None
+    for name in DOMAINS:
+        part = audit.freshness(src[name], curs[name], name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def unextractable_rows(spark, data_dir):
     src = _sources(spark, data_dir)
     out = None

@@ -136,3 +136,21 @@ def unmatched_order_lines(orders: DataFrame, receipts: DataFrame) -> DataFrame:
         .distinct()
     o = with_trimmed_keys(orders, "order_number", "item_code")
     return o.join(rkeys, [ORDER_KEY, ITEM_KEY], "left_anti").drop(ORDER_KEY, ITEM_KEY)
+
+
+def receipt_lead_time(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per order line with receipts: how many, the first dated one, and days to it.
+
+    Receipts are summarised per trimmed key first (map-side combined), so the
+    join is one summary row per key and never fans out.
+    """
+    r = with_trimmed_keys(receipts.select("purchase_order_number", "item_code", "grn_date"),
+                          "purchase_order_number", "item_code") \
+        .where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
+    summary = r.groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias("receipts"),
+                                                 F.min("grn_date").alias("first_grn_date"))
+    o = with_trimmed_keys(orders.select("id", "order_number", "item_code", "order_date"),
+                          "order_number", "item_code")
+    return (o.join(summary, [ORDER_KEY, ITEM_KEY], "inner")
+            .select("id", "order_number", "item_code", "order_date", "receipts", "first_grn_date",
+                    F.datediff(F.to_date("first_grn_date"), F.to_date("order_date")).alias("lead_days")))
