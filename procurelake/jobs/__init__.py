@@ -39,30 +39,34 @@ DEFAULT_RUN_TS = "2026-07-01 00:00:00"
 SCHEDULED_PAGE = 5000
 
 
-def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of ``data_dir``."""
     return read_table(spark, data_dir, name)
 
 
 def _sources(spark, data_dir):
-    return {d.name: _t(spark, data_dir, d.table) for d in DOMAINS.values()}
+    return {d.name: read_input(spark, data_dir, d.table) for d in DOMAINS.values()}
 
 
-def _run(spark: SparkSession, name: str) -> str:
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one stateful job run, below the shared state folder."""
     configure(spark)
     return new_run_dir(spark, name)
 
 
-def _ledger_copy(spark, data_dir, run) -> str:
+def ledger_copy(spark, data_dir, run) -> str:
+    """Start the run's ledger from the given ledger table; return its path."""
     path = f"{run}/ledger"
-    ledger.init_ledger(_t(spark, data_dir, "watermark_ledger"), path)
+    ledger.init_ledger(read_input(spark, data_dir, "watermark_ledger"), path)
     return path
 
 
 def _cursor(spark, data_dir, domain) -> Cursor:
-    return ledger.cursor_for(_t(spark, data_dir, "watermark_ledger"), domain)
+    return ledger.cursor_for(read_input(spark, data_dir, "watermark_ledger"), domain)
 
 
-def _silver_db() -> str:
+def silver_database() -> str:
+    """A database name of its own for one run's silver tables."""
     return f"silver_{uuid.uuid4().hex[:10]}"
 
 
@@ -132,7 +136,7 @@ def union_all(spark, data_dir):
 
 
 def longest_label_per_key(spark, data_dir):
-    issue = _t(spark, data_dir, ISSUE.table)
+    issue = read_input(spark, data_dir, ISSUE.table)
     p = sv.key_not_null(issue.select("cost_centre_code", "cost_name"), ["cost_centre_code"])
     return longest_label(p, "cost_centre_code", "cost_name", "name_length")
 
@@ -145,12 +149,12 @@ def longest_labels_composite_key(spark, data_dir):
 
 
 def label_length(spark, data_dir):
-    grn = _t(spark, data_dir, GRN.table)
+    grn = read_input(spark, data_dir, GRN.table)
     return grn.select("id", tx.label_length("supplier_name").alias("name_length"))
 
 
 def trim_keys(spark, data_dir):
-    grn = _t(spark, data_dir, GRN.table)
+    grn = read_input(spark, data_dir, GRN.table)
     return grn.select("id", trim_spaces("purchase_order_number").alias("order_key"),
                       trim_spaces("item_code").alias("item_key"))
 
@@ -215,10 +219,10 @@ def whitespace_key_variants(spark, data_dir):
 
 def _load_all_to_silver(spark, data_dir, run):
     """Load every source row once into three silver tables; return their names."""
-    db = _silver_db()
+    db = silver_database()
     names = {}
     for d in DOMAINS.values():
-        src = _t(spark, data_dir, d.table).select(*d.columns)
+        src = read_input(spark, data_dir, d.table).select(*d.columns)
         rows = src.withColumns({"year": year_key("last_updated"), "month": month_key("last_updated")})
         name = silver.ensure_table(spark, db, d.silver_table, rows, f"{run}/silver/{d.silver_table}")
         silver.append(spark, name, rows, replay_safe=False)
@@ -227,14 +231,14 @@ def _load_all_to_silver(spark, data_dir, run):
 
 
 def compat_views(spark, data_dir):
-    run = _run(spark, "compat-views")
+    run = run_folder(spark, "compat-views")
     names = _load_all_to_silver(spark, data_dir, run)
     gold.register_aliases(spark, names)
     return gold.row_counts(spark, list(gold.ALIASES.values()), "alias")
 
 
 def gold_views_publish(spark, data_dir):
-    run = _run(spark, "gold-views")
+    run = run_folder(spark, "gold-views")
     names = _load_all_to_silver(spark, data_dir, run)
     gold.register_aliases(spark, names)
     gold.publish_views(spark)
@@ -254,24 +258,24 @@ def domain_scan(spark, data_dir, domain: str = "PUR"):
 
 
 def keyset_filter(spark, data_dir):
-    issue = _t(spark, data_dir, ISSUE.table)
+    issue = read_input(spark, data_dir, ISSUE.table)
     return issue.where(after(_cursor(spark, data_dir, "ISSUE"))).select("id", "last_updated")
 
 
 def keyset_page(spark, data_dir, n: int = 100):
-    grn = _t(spark, data_dir, GRN.table).select("id", "last_updated")
+    grn = read_input(spark, data_dir, GRN.table).select("id", "last_updated")
     return paging.number_page(paging.keyset_page(grn, n)).select("page_pos", "id", "last_updated")
 
 
 def batch_high_watermark(spark, data_dir, row_limit: int = SCHEDULED_PAGE):
-    issue = _t(spark, data_dir, ISSUE.table).select("id", "last_updated")
+    issue = read_input(spark, data_dir, ISSUE.table).select("id", "last_updated")
     page = paging.keyset_page(issue.where(after(_cursor(spark, data_dir, "ISSUE"))), row_limit)
     return paging.high_watermark(page)
 
 
 def _pending(spark, data_dir):
     src = _sources(spark, data_dir)
-    wm = _t(spark, data_dir, "watermark_ledger")
+    wm = read_input(spark, data_dir, "watermark_ledger")
     # Three cursors, one per domain: each becomes a literal predicate at its scan.
     curs = {r["domain"]: Cursor.of(r["last_updated"], r["last_id"])
             for r in ledger.latest_cursors(wm).collect()}
@@ -294,7 +298,7 @@ def extraction_backlog(spark, data_dir):
 def domain_freshness(spark, data_dir):
     """Per domain: its export cursor, its newest source change stamp and the gap in seconds."""
     src = _sources(spark, data_dir)
-    curs = {r["domain"]: r for r in ledger.latest_cursors(_t(spark, data_dir, "watermark_ledger")).collect()}
+    curs = {r["domain"]: r for r in ledger.latest_cursors(read_input(spark, data_dir, "watermark_ledger")).collect()}
     out = None
     for name in DOMAINS:
         part = audit.freshness(src[name], curs[name], name)
@@ -312,19 +316,19 @@ def unextractable_rows(spark, data_dir):
 
 
 def watermark_latest(spark, data_dir):
-    return ledger.latest_cursors(_t(spark, data_dir, "watermark_ledger")).select(
+    return ledger.latest_cursors(read_input(spark, data_dir, "watermark_ledger")).select(
         "domain", "last_updated", "last_id", "s3_key")
 
 
 def cursor_text_format(spark, data_dir):
-    wm = _t(spark, data_dir, "watermark_ledger")
+    wm = read_input(spark, data_dir, "watermark_ledger")
     ts = parse_cursor_text("date")
     return wm.select("id", "date", "last_id", ts.alias("cursor_ts"),
                      cursor_text(ts).alias("cursor_text"), export_stamp(ts).alias("export_stamp"))
 
 
 def result_json(spark, data_dir):
-    wm = _t(spark, data_dir, "watermark_ledger")
+    wm = read_input(spark, data_dir, "watermark_ledger")
     newest = ledger.latest_cursors(wm).where(F.col("date").isNotNull())
     msg = F.concat(F.col("domain"), F.lit(" data exported successfully."))
     return newest.select("domain", ex.result_body(msg, F.col("s3_key"), F.col("date"),
@@ -333,11 +337,11 @@ def result_json(spark, data_dir):
 
 
 def load_request_validation(spark, data_dir):
-    return ld.validate_requests(_t(spark, data_dir, "load_requests"))
+    return ld.validate_requests(read_input(spark, data_dir, "load_requests"))
 
 
 def bronze_layout(spark, data_dir, root: str = bronze.DEFAULT_ROOT):
-    req = _t(spark, data_dir, "load_requests")
+    req = read_input(spark, data_dir, "load_requests")
     return (req.where(F.col("process").isin(*DOMAINS))
             .select("request_id", bronze.layout_column(F.lit(root), F.col("process"),
                                                        F.col("requested_at")).alias("path")))
@@ -346,9 +350,9 @@ def bronze_layout(spark, data_dir, root: str = bronze.DEFAULT_ROOT):
 # ----------------------------------------------------------- extraction ----
 
 def _extract(spark, data_dir, name, domain, row_limit, **kw):
-    run = _run(spark, name)
-    path = _ledger_copy(spark, data_dir, run)
-    src = _t(spark, data_dir, DOMAINS[domain].table)
+    run = run_folder(spark, name)
+    path = ledger_copy(spark, data_dir, run)
+    src = read_input(spark, data_dir, DOMAINS[domain].table)
     res = ex.extract(spark, src, domain, path, f"{run}/landing", row_limit, **kw)
     return run, path, res
 
@@ -385,17 +389,17 @@ def bronze_csv_export(spark, data_dir):
 
 
 def watermark_append(spark, data_dir):
-    run = _run(spark, "wm-append")
-    path = _ledger_copy(spark, data_dir, run)
+    run = run_folder(spark, "wm-append")
+    path = ledger_copy(spark, data_dir, run)
     for d in DOMAINS.values():
-        ex.extract(spark, _t(spark, data_dir, d.table), d.name, path, f"{run}/landing", SCHEDULED_PAGE)
+        ex.extract(spark, read_input(spark, data_dir, d.table), d.name, path, f"{run}/landing", SCHEDULED_PAGE)
     return ledger.read_ledger(spark, path)
 
 
 def backlog_drain(spark, data_dir):
-    run = _run(spark, "drain")
-    path = _ledger_copy(spark, data_dir, run)
-    pages = ex.drain(spark, _t(spark, data_dir, GRN.table), "GRN", path, f"{run}/landing",
+    run = run_folder(spark, "drain")
+    path = ledger_copy(spark, data_dir, run)
+    pages = ex.drain(spark, read_input(spark, data_dir, GRN.table), "GRN", path, f"{run}/landing",
                      SCHEDULED_PAGE, work_dir=f"{run}/drain")
     return pages.select("page_no", "rows_in_page", "last_updated", "last_id")
 
@@ -408,11 +412,11 @@ def full_backfill(spark, data_dir):
 
 
 def _run_load(spark, data_dir, name):
-    run = _run(spark, name)
-    layout = ld.LoadLayout(ledger=_ledger_copy(spark, data_dir, run), landing=f"{run}/landing",
+    run = run_folder(spark, name)
+    layout = ld.LoadLayout(ledger=ledger_copy(spark, data_dir, run), landing=f"{run}/landing",
                            silver=f"{run}/silver", checkpoints=f"{run}/checkpoints",
-                           alerts=f"{run}/alerts", database=_silver_db())
-    report = ld.run_requests(spark, _t(spark, data_dir, "load_requests"),
+                           alerts=f"{run}/alerts", database=silver_database())
+    report = ld.run_requests(spark, read_input(spark, data_dir, "load_requests"),
                              _sources(spark, data_dir), layout)
     return layout, report
 
@@ -429,14 +433,14 @@ def failure_report(spark, data_dir):
 # --------------------------------------------------------- change sets ----
 
 def _validated(spark, data_dir):
-    orders = _t(spark, data_dir, PUR.table)
-    return orders, quality.validate_changes(_t(spark, data_dir, "pur_order_changes"), orders)
+    orders = read_input(spark, data_dir, PUR.table)
+    return orders, quality.validate_changes(read_input(spark, data_dir, "pur_order_changes"), orders)
 
 
 def change_set_validation(spark, data_dir):
-    run = _run(spark, "changes")
-    orders = _t(spark, data_dir, PUR.table)
-    v = quality.checked_change_set(_t(spark, data_dir, "pur_order_changes"), orders, run)
+    run = run_folder(spark, "changes")
+    orders = read_input(spark, data_dir, PUR.table)
+    v = quality.checked_change_set(read_input(spark, data_dir, "pur_order_changes"), orders, run)
     return v.select("change_id", "kind", "accepted", "reason")
 
 
@@ -458,24 +462,24 @@ def assign_ids(spark, data_dir):
 
 
 def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
-    run = _run(spark, "upsert")
-    orders = _t(spark, data_dir, PUR.table)
-    v = quality.checked_change_set(_t(spark, data_dir, "pur_order_changes"), orders, run)
+    run = run_folder(spark, "upsert")
+    orders = read_input(spark, data_dir, PUR.table)
+    v = quality.checked_change_set(read_input(spark, data_dir, "pur_order_changes"), orders, run)
     changes.upsert(orders, v, run_ts).write.parquet(f"{run}/{PUR.table}")
     return spark.read.parquet(f"{run}/{PUR.table}").select(
         "id", "order_date", "item_code", "order_number", "order_value", "last_updated")
 
 
 def natural_key_check(spark, data_dir):
-    return quality.repeated_business_keys(_t(spark, data_dir, PUR.table), PUR.natural_key)
+    return quality.repeated_business_keys(read_input(spark, data_dir, PUR.table), PUR.natural_key)
 
 
 def schema_conformance_check(spark, data_dir):
-    return quality.conformance_violations(_t(spark, data_dir, "pur_order_changes"))
+    return quality.conformance_violations(read_input(spark, data_dir, "pur_order_changes"))
 
 
 def year_month_keys(spark, data_dir):
-    pur = _t(spark, data_dir, PUR.table)
+    pur = read_input(spark, data_dir, PUR.table)
     return pur.select("id", year_key("last_updated").alias("year"),
                       month_key("last_updated").alias("month"))
 
@@ -485,12 +489,12 @@ def year_month_keys(spark, data_dir):
 def _landed(spark, data_dir, run) -> str:
     """Write the exported issue rows as landing files below ``run``; return the folder."""
     base = f"{run}/landing"
-    bronze.land_rows(_t(spark, data_dir, "issue_bronze_rows"), base, "dump_key", f"{run}/_staging")
+    bronze.land_rows(read_input(spark, data_dir, "issue_bronze_rows"), base, "dump_key", f"{run}/_staging")
     return base
 
 
 def bronze_csv_scan(spark, data_dir):
-    run = _run(spark, "csv-scan")
+    run = run_folder(spark, "csv-scan")
     base = _landed(spark, data_dir, run)
     rows = bronze.read_landing(spark, base, ISSUE.columns)
     keyed = rows.select(bronze.relative_key(F.col("file_path"), fs.qualify(spark, base))
@@ -499,22 +503,22 @@ def bronze_csv_scan(spark, data_dir):
 
 
 def parse_timestamp(spark, data_dir):
-    rows = _t(spark, data_dir, "issue_bronze_rows")
+    rows = read_input(spark, data_dir, "issue_bronze_rows")
     return rows.select("dump_key", "id",
                        parse_landed_timestamp("issue_date").alias("issue_date_ts"),
                        parse_landed_timestamp("last_updated").alias("last_updated_ts"))
 
 
 def latest_version_per_id(spark, data_dir):
-    rows = _t(spark, data_dir, "issue_bronze_rows")
+    rows = read_input(spark, data_dir, "issue_bronze_rows")
     latest = tr.transform_batch(rows, ISSUE)
     return latest.select("id", "last_updated", "quantity", "value")
 
 
 def _transform_all(spark, data_dir, name):
-    run = _run(spark, name)
+    run = run_folder(spark, name)
     base = _landed(spark, data_dir, run)
-    db = _silver_db()
+    db = silver_database()
     stats = tr.load_landing(spark, base, "ISSUE", db, f"{run}/silver/issue", f"{run}/checkpoints/ISSUE")
     return run, base, db, stats
 
@@ -534,7 +538,7 @@ def batch_row_count(spark, data_dir):
 
 
 def current_state_stream(spark, data_dir, files_per_batch: int = 2):
-    run = _run(spark, "current-state")
+    run = run_folder(spark, "current-state")
     base = _landed(spark, data_dir, run)
     state = f"{run}/state/issue"
     stream.merge_current_state(spark, base, "ISSUE", state, f"{run}/checkpoints/state",
@@ -543,9 +547,9 @@ def current_state_stream(spark, data_dir, files_per_batch: int = 2):
 
 
 def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
-    run = _run(spark, "continuous")
+    run = run_folder(spark, "continuous")
     base = _landed(spark, data_dir, run)
-    db = _silver_db()
+    db = silver_database()
     q, stats = stream.start_continuous_load(spark, base, "ISSUE", db, f"{run}/silver/issue",
                                             f"{run}/checkpoints/ISSUE",
                                             max_files_per_trigger=files_per_batch,
@@ -555,14 +559,14 @@ def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
 
 
 def ledger_bronze_audit(spark, data_dir):
-    return audit.ledger_file_audit(_t(spark, data_dir, "watermark_ledger"),
-                                   _t(spark, data_dir, "issue_bronze_rows"))
+    return audit.ledger_file_audit(read_input(spark, data_dir, "watermark_ledger"),
+                                   read_input(spark, data_dir, "issue_bronze_rows"))
 
 
 def source_silver_reconcile(spark, data_dir):
-    rows = _t(spark, data_dir, "issue_bronze_rows")
+    rows = read_input(spark, data_dir, "issue_bronze_rows")
     state = tr.transform_batch(rows, ISSUE)
-    return audit.compare_states(_t(spark, data_dir, ISSUE.table), state)
+    return audit.compare_states(read_input(spark, data_dir, ISSUE.table), state)
 
 
 # ------------------------------------------------------- reference SQL ----
