@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.cursor import Cursor
 from ..sources import ledger
 from ..sources.domains import DOMAINS, is_known, resolve
 from . import extract as ex
@@ -57,7 +58,9 @@ def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, Da
     # The request list is a small control table; each entry starts a distributed job.
     todo = checked.orderBy("requested_at", "request_id").collect()
     report = []
-    cursors = {}
+    # The current cursors, read once; each export moves its domain's cursor here too.
+    cursors = {r["domain"]: Cursor.of(r["last_updated"], r["last_id"])
+               for r in ledger.latest_cursors(ledger.read_ledger(spark, layout.ledger)).collect()}
     for req in todo:
         rid, proc = req["request_id"], req["process"]
         try:
@@ -67,7 +70,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, Da
                 raise ValueError(f"negative row_limit {req['effective_limit']}")
             d = resolve(proc)
             res = ex.extract(spark, sources[d.name], d.name, layout.ledger, layout.landing,
-                             int(req["effective_limit"]), export_time=req["requested_at"])
+                             int(req["effective_limit"]), export_time=req["requested_at"],
+                             cursor=cursors[d.name])
             cursors[d.name] = res.cursor
             written = 0
             if res.has_new_data:
@@ -81,8 +85,6 @@ def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, Da
         except Exception as err:  # reported per request; later requests still run
             cur_ts = cur_id = None
             if proc in DOMAINS:
-                if proc not in cursors:
-                    cursors[proc] = ledger.cursor_for(ledger.read_ledger(spark, layout.ledger), proc)
                 cur_ts = _dt.datetime.fromisoformat(cursors[proc].ts)
                 cur_id = cursors[proc].last_id
             report.append((rid, proc, "failed", False, 0, 0, cur_ts, cur_id,
