@@ -9,7 +9,6 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -112,7 +112,6 @@ def test_load_reports_every_request(spark, tmp_path):
     _empty_ledger(spark, led)
     layout = ld.LoadLayout(led, str(tmp_path / "landing"), str(tmp_path / "silver"),
                            str(tmp_path / "ck"), str(tmp_path / "alerts"), "silver_load_test")
-    from procurelake.sources.domains import GRN
     from tests.rows import grn
     broken = issue(spark, [{"id": 1, "last_updated": T0}]).withColumn(
         "item_code", F.raise_error(F.lit("unreadable source")).cast("string"))

@@ -1,6 +1,5 @@
 """Physical plans: pushdown, no Python in the hot path, no nested-loop or cartesian joins."""
 
-import os
 
 from procurelake import jobs
 
