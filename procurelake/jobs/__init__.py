@@ -485,11 +485,12 @@ def year_month_keys(spark, data_dir):
 
 # ------------------------------------------------------- landing files ----
 
-def _landed(spark, data_dir, run) -> str:
+def _landed(spark, data_dir, run, with_count: bool = False):
     """Write the exported issue rows as landing files below ``run``; return the folder."""
     base = f"{run}/landing"
-    bronze.land_rows(read_input(spark, data_dir, "issue_bronze_rows"), base, "dump_key", f"{run}/_staging")
-    return base
+    n = bronze.land_rows(read_input(spark, data_dir, "issue_bronze_rows"), base, "dump_key",
+                         f"{run}/_staging")
+    return (base, n) if with_count else base
 
 
 def bronze_csv_scan(spark, data_dir):
@@ -536,12 +537,13 @@ def batch_row_count(spark, data_dir):
                                  "rows_read bigint, rows_written bigint")
 
 
-def current_state_stream(spark, data_dir, files_per_batch: int = 2):
+def current_state_stream(spark, data_dir, micro_batches: int = 4):
+    """Merge the landed files in about ``micro_batches`` micro-batches; return the state."""
     run = run_folder(spark, "current-state")
-    base = _landed(spark, data_dir, run)
+    base, files = _landed(spark, data_dir, run, with_count=True)
     state = f"{run}/state/issue"
     stream.merge_current_state(spark, base, "ISSUE", state, f"{run}/checkpoints/state",
-                               files_per_batch)
+                               max(1, -(-files // micro_batches)))
     return stream.current_state(spark, state).select("id", "last_updated", "quantity", "value")
 
 

@@ -129,3 +129,57 @@ def test_load_reports_every_request(spark, tmp_path):
     assert [a.subject for a in alerts] == ["Domain ISSUE failed", "Domain SALES failed"]
     assert alerts[1].message.startswith("Domain SALES failed: ")
     assert [r.id for r in ledger.read_ledger(spark, led).collect()] == ["PUR"]
+
+
+def test_current_state_ignores_batching_and_late_copies(spark, tmp_path):
+    from procurelake.streaming.landing import current_state, merge_current_state
+
+    def land(base, rows, key):
+        df = spark.createDataFrame([(str(i), t, v) for i, t, v in rows],
+                                   "id string, last_updated string, value string")
+        for c in ISSUE.columns:
+            if c not in df.columns:
+                df = df.withColumn(c, F.lit(None).cast("string"))
+        bronze.land_rows(df.select(*ISSUE.columns).withColumn("dump_key", F.lit(key)), base,
+                         "dump_key", str(tmp_path / "st"))
+
+    # versions arrive out of order; the last file repeats an older export
+    files = [([(1, T1, "b"), (2, T0, "c")], "ISSUE/dump_1.csv"),
+             ([(1, T0, "a"), (3, T2, "e")], "ISSUE/dump_2.csv"),
+             ([(2, T2, "d"), (1, T1, "b")], "ISSUE/dump_3.csv")]
+    results = []
+    for per_batch in (1, 3):
+        base = str(tmp_path / f"land{per_batch}")
+        for rows, key in files:
+            land(base, rows, key)
+        state = str(tmp_path / f"state{per_batch}")
+        merge_current_state(spark, base, "ISSUE", state, str(tmp_path / f"ck{per_batch}"), per_batch)
+        # a rerun with nothing new changes nothing
+        merge_current_state(spark, base, "ISSUE", state, str(tmp_path / f"ck{per_batch}"), per_batch)
+        results.append(sorted((r.id, r.value) for r in current_state(spark, state).collect()))
+    assert results[0] == results[1] == [(1, "b"), (2, "d"), (3, "e")]
+
+
+def test_continuous_load_dedupes_each_micro_batch(spark, tmp_path):
+    from procurelake.streaming.landing import current_state, start_continuous_load
+
+    base = str(tmp_path / "landing")
+    rows = [([(1, T0, "a"), (1, T1, "b"), (2, T0, "c")], "ISSUE/dump_1.csv"),
+            ([(1, T2, "d"), (2, T0, "c")], "ISSUE/dump_2.csv")]
+    for batch, key in rows:
+        df = spark.createDataFrame([(str(i), t, v) for i, t, v in batch],
+                                   "id string, last_updated string, value string")
+        for c in ISSUE.columns:
+            if c not in df.columns:
+                df = df.withColumn(c, F.lit(None).cast("string"))
+        bronze.land_rows(df.select(*ISSUE.columns).withColumn("dump_key", F.lit(key)), base,
+                         "dump_key", str(tmp_path / "st"))
+    q, stats = start_continuous_load(spark, base, "ISSUE", "silver_stream_test", str(tmp_path / "silver"),
+                                     str(tmp_path / "ck"), max_files_per_trigger=1, available_now=True)
+    q.awaitTermination()
+    got = sorted((r.id, r.value) for r in spark.table("silver_stream_test.issue").collect())
+    # each micro-batch keeps its own newest version per id; a repeated version is not appended twice
+    assert got == [(1, "b"), (1, "d"), (2, "c")]
+    assert stats.batches == 2
+    assert sorted((r.id, r.value) for r in current_state(spark, str(tmp_path / "silver")).collect()) == [
+        (1, "d"), (2, "c")]
