@@ -119,7 +119,7 @@ def freshness(source: DataFrame, cursor_row, domain: str) -> DataFrame:
     """One row: the domain's cursor, its newest source stamp and the gap in whole seconds."""
     newest = source.agg(F.max("last_updated").alias("newest_source_ts"))
     cur = ntz_literal(cursor_row["last_updated"].isoformat(sep=" "))
-    gap = (F.unix_micros(F.col("newest_source_ts").cast("timestamp"))
-           - F.unix_micros(cur.cast("timestamp")))
+    # Difference of the zone-less values themselves, independent of the session zone.
+    gap = F.timestamp_diff("MICROSECOND", cur, F.col("newest_source_ts"))
     return newest.select(F.lit(domain).alias("domain"), cur.alias("cursor_ts"), "newest_source_ts",
                          F.floor(gap / F.lit(1000000)).cast("bigint").alias("lag_seconds"))
