@@ -76,10 +76,23 @@ def free_path(spark: SparkSession, path: str) -> str:
     return f"{stem}-{n}.csv"
 
 
-def stage_csv(df: DataFrame, staging: str, single_file: bool = True) -> list[tuple[str, int]]:
-    """Write ``df`` as CSV into a new staging folder; return (file, bytes) of its parts."""
-    out = df.coalesce(1) if single_file else df
-    out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(staging)
+# Landing files are read whole by one task (quoted fields may span lines), so
+# multi-file exports cap the rows per file.
+MAX_ROWS_PER_FILE = 1_000_000
+
+
+def stage_csv(df: DataFrame, staging: str, single_file: bool = True,
+              max_rows_per_file: int = MAX_ROWS_PER_FILE) -> list[tuple[str, int]]:
+    """Write ``df`` as CSV into a new staging folder; return (file, bytes) of its parts.
+
+    ``single_file`` writes one file (a page, bounded by its row limit);
+    otherwise every task writes files of at most ``max_rows_per_file`` rows.
+    Part names sort in partition order, then in write order within a task.
+    """
+    w = (df.coalesce(1) if single_file else df).write.options(**WRITE_OPTIONS)
+    if not single_file:
+        w = w.option("maxRecordsPerFile", str(max_rows_per_file))
+    w.mode("errorifexists").csv(staging)
     return fs.list_files(df.sparkSession, staging, ".csv")
 
 

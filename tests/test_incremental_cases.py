@@ -65,6 +65,23 @@ def test_full_backfill_writes_every_eligible_row_once(spark, tmp_path):
     assert res.cursor == Cursor.of(ts(T1), 4) and res.rows == 4
 
 
+def test_full_backfill_files_are_bounded_and_in_cursor_order(spark, tmp_path):
+    led, land = str(tmp_path / "ledger"), str(tmp_path / "landing")
+    _empty_ledger(spark, led)
+    stamps = ["2024-01-0%d 00:00:00" % (1 + i % 7) for i in range(50)]
+    src = pur(spark, [{"id": 100 - i, "last_updated": t} for i, t in enumerate(stamps)]).repartition(4)
+    res = ex.extract(spark, src, "PUR", led, land, None, max_rows_per_file=6)
+    import glob
+    files = sorted(glob.glob(res.path.replace("file:", "")))
+    assert res.files == len(files) >= 9
+    lines = []
+    for f in files:
+        got = [(r.last_updated, r.id) for r in ex.read_export(spark, PUR, f).collect()]
+        assert 0 < len(got) <= 6
+        lines += got
+    assert lines == sorted(lines) and len(lines) == 50
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # made-up text values chosen to stress the CSV dialect
     texts = [None, "", " pad ", 'a "q", b', "line\nbreak", "c:\\x", "007", "Müller ñ 東京", "\\", '"']
