@@ -126,17 +126,17 @@ def land_rows(df: DataFrame, base: str, key_col: str, staging_root: str) -> int:
     fs.mkdirs(spark, base)
     (df.repartition(key_col).write.options(**WRITE_OPTIONS).partitionBy(key_col)
      .mode("errorifexists").csv(staging))
-    n = 0
+    moves = []
     for folder in fs.list_dirs(spark, staging):
         name = folder.rstrip("/").rsplit("/", 1)[-1]
         key = unquote(name.split("=", 1)[1])
         parts = fs.list_files(spark, folder, ".csv")
         if len(parts) != 1:
             raise RuntimeError(f"expected one CSV part for {key}, found {len(parts)}")
-        fs.rename(spark, parts[0][0], f"{base}/{key}")
-        n += 1
+        moves.append((parts[0][0], f"{base}/{key}"))
+    fs.rename_all(spark, moves)
     fs.delete_own(spark, staging)
-    return n
+    return len(moves)
 
 
 def landing_schema(columns: list[str]) -> T.StructType:

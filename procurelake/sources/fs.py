@@ -7,6 +7,8 @@ through Hadoop's FileSystem keeps this working on HDFS and object stores.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def rename_all(spark: SparkSession, moves: list[tuple[str, str]], threads: int = 16) -> None:
+    """Move many files; the moves run concurrently (on object stores a move is a copy)."""
+    if len(moves) <= 1:
+        for src, dst in moves:
+            rename(spark, src, dst)
+        return
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(lambda m: rename(spark, m[0], m[1]), moves))
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this process created in the same run."""
     fs, p = _fs(spark, path)
