@@ -9,9 +9,13 @@ group share one trimmed key and hence one set of receipts, so the row
 that keeps the value is fixed before the join: the group's lowest order
 id paired with the key's earliest receipt (NULL dates last, then lowest
 receipt id). Both are grouped minima, combined map-side, so a hot order
-or item never collects in one task. The many-to-many pairing is an inner
-join, which adaptive execution can split on either side when a key is
-skewed; unmatched order lines are found from the one-row-per-key receipt
+or item never collects in one task, and both are attached as flags
+through joins on the unique ids. The many-to-many pairing is an inner
+join on the trimmed keys plus a salt: a key holding more than
+``SALT_ROWS`` receipts is split over several tasks (its receipts spread
+by a hash of their id, its few order lines copied to each part), so a
+key holding a third of all receipts does not land in one task. Unmatched
+order lines come from an anti-join with the one-row-per-key receipt
 summary instead of an outer join.
 """
 
@@ -29,8 +33,13 @@ def with_trimmed_keys(df: DataFrame, order_col: str, item_col: str) -> DataFrame
     return df.withColumns({ORDER_KEY: trim_spaces(order_col), ITEM_KEY: trim_spaces(item_col)})
 
 
+# Receipts of one trimmed key handled by one task in the pairing join; keys
+# with more are split into ceil(n / SALT_ROWS) salts.
+SALT_ROWS = 1_000_000
+
+
 def receipt_key_summary(receipts: DataFrame) -> DataFrame:
-    """One row per trimmed receipt key with its earliest receipt.
+    """One row per trimmed receipt key: its earliest receipt and its receipt count.
 
     Input needs ``_order_key``, ``_item_key``, ``receipt_id``, ``grn_date``.
     """
@@ -38,8 +47,36 @@ def receipt_key_summary(receipts: DataFrame) -> DataFrame:
                            F.col("grn_date"), F.col("receipt_id")))
     return (receipts.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
             .groupBy(ORDER_KEY, ITEM_KEY)
-            .agg(first.alias("_first"))
-            .select(ORDER_KEY, ITEM_KEY, F.col("_first.receipt_id").alias("first_receipt_id")))
+            .agg(first.alias("_first"), F.count(F.lit(1)).alias("receipts"))
+            .select(ORDER_KEY, ITEM_KEY, F.col("_first.receipt_id").alias("first_receipt_id"),
+                    "receipts"))
+
+
+def hot_keys(summary: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
+    """Trimmed keys with more than ``salt_rows`` receipts and their salt counts.
+
+    There are at most (receipt lines / ``salt_rows``) such keys, which is
+    the size bound that lets this table be broadcast.
+    """
+    return (summary.where(F.col("receipts") > salt_rows)
+            .select(ORDER_KEY, ITEM_KEY,
+                    F.ceil(F.col("receipts") / F.lit(salt_rows)).cast("int").alias("_salts")))
+
+
+def salt_receipts(receipts: DataFrame, hot: DataFrame) -> DataFrame:
+    """Spread a hot key's receipts over its salts by a hash of the receipt id; others get salt 0."""
+    j = receipts.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
+    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("receipt_id"), F.col("_salts")).cast("int"))
+    return j.withColumn("_salt", salt).drop("_salts")
+
+
+def salt_orders(orders: DataFrame, hot: DataFrame) -> DataFrame:
+    """Copy each order line of a hot key once per salt; others get salt 0."""
+    j = orders.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
+    salts = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), F.col("_salts") - 1))
+    return j.withColumn("_salt", F.explode(salts)).drop("_salts")
 
 
 def flag_first_line(orders: DataFrame) -> DataFrame:
@@ -70,28 +107,43 @@ def prepare_receipts(receipts: DataFrame, columns: list[str]) -> DataFrame:
     return with_trimmed_keys(r, "purchase_order_number", "receipt_item_code")
 
 
+def flag_first_receipt(receipts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Mark each trimmed key's earliest receipt, joining on the unique receipt id."""
+    firsts = summary.select(F.col("first_receipt_id").alias("receipt_id"),
+                            F.lit(True).alias("first_receipt"))
+    return (receipts.join(firsts, "receipt_id", "left")
+            .withColumn("first_receipt", F.coalesce("first_receipt", F.lit(False))))
+
+
 def reconcile(orders: DataFrame, receipts: DataFrame,
-              order_columns: list[str], receipt_columns: list[str]) -> DataFrame:
+              order_columns: list[str], receipt_columns: list[str],
+              salt_rows: int = SALT_ROWS) -> DataFrame:
     """Trimmed left join of order lines to receipts with the order value kept once.
 
     Returns the order columns asked for, the receipt columns asked for
     (``receipt_id`` and ``grn_date`` always), plus ``order_value`` as the
     allocated value: the line's own value on its group's chosen row,
     ``'0'`` on every other row.
+
+    Both flags (first line of a group, first receipt of a key) are attached
+    through joins on the unique ids. A key with more than ``salt_rows``
+    receipts is salted: its receipts are spread over several tasks and its
+    order lines copied to each, so no task pairs more than about
+    ``salt_rows`` receipts of one key.
     """
     o = prepare_orders(orders, [*order_columns, "order_value"])
     r = prepare_receipts(receipts, receipt_columns)
     summary = receipt_key_summary(r)
-    o = o.join(summary, [ORDER_KEY, ITEM_KEY], "left")
+    keyed = r.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
+    r = flag_first_receipt(keyed, summary)
+    hot = hot_keys(summary, salt_rows)
 
-    matched = (o.where(F.col("first_receipt_id").isNotNull())
-               .join(r.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()),
-                     [ORDER_KEY, ITEM_KEY], "inner"))
-    keeps = F.col("first_line") & (F.col("receipt_id") == F.col("first_receipt_id"))
+    matched = salt_orders(o, hot).join(salt_receipts(r, hot), [ORDER_KEY, ITEM_KEY, "_salt"], "inner")
+    keeps = F.col("first_line") & F.col("first_receipt")
     matched = matched.withColumn("allocated", F.when(keeps, F.col("order_value")).otherwise(F.lit("0")))
 
-    receipt_cols = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY)]
-    unmatched = o.where(F.col("first_receipt_id").isNull())
+    receipt_cols = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY, "first_receipt", "_salt")]
+    unmatched = o.join(summary.select(ORDER_KEY, ITEM_KEY), [ORDER_KEY, ITEM_KEY], "left_anti")
     for c, t in r.dtypes:
         if c in receipt_cols:
             unmatched = unmatched.withColumn(c, F.lit(None).cast(t))
@@ -99,7 +151,7 @@ def reconcile(orders: DataFrame, receipts: DataFrame,
         "allocated", F.when(F.col("first_line"), F.col("order_value")).otherwise(F.lit("0")))
 
     order_out = ["order_id", *[c for c in o.columns if c not in (
-        "order_id", ORDER_KEY, ITEM_KEY, "first_line", "first_receipt_id", "order_value")]]
+        "order_id", ORDER_KEY, ITEM_KEY, "first_line", "order_value")]]
     out_cols = [*order_out, *receipt_cols, "order_value", "allocated"]
     return matched.select(*out_cols).unionByName(unmatched.select(*out_cols))
 
