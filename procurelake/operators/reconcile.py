@@ -136,14 +136,11 @@ def reconcile(orders: DataFrame, receipts: DataFrame,
     summary = receipt_key_summary(r)
     keyed = r.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
     r = flag_first_receipt(keyed, summary)
-    hot = hot_keys(summary, salt_rows)
-
-    matched = salt_orders(o, hot).join(salt_receipts(r, hot), [ORDER_KEY, ITEM_KEY, "_salt"], "inner")
+    matched, unmatched = pair_on_keys(o, r, summary, salt_rows)
     keeps = F.col("first_line") & F.col("first_receipt")
     matched = matched.withColumn("allocated", F.when(keeps, F.col("order_value")).otherwise(F.lit("0")))
 
-    receipt_cols = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY, "first_receipt", "_salt")]
-    unmatched = o.join(summary.select(ORDER_KEY, ITEM_KEY), [ORDER_KEY, ITEM_KEY], "left_anti")
+    receipt_cols = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY, "first_receipt")]
     for c, t in r.dtypes:
         if c in receipt_cols:
             unmatched = unmatched.withColumn(c, F.lit(None).cast(t))
@@ -156,19 +153,34 @@ def reconcile(orders: DataFrame, receipts: DataFrame,
     return matched.select(*out_cols).unionByName(unmatched.select(*out_cols))
 
 
-def trimmed_pairs(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def pair_on_keys(orders: DataFrame, receipts: DataFrame, summary: DataFrame,
+                 salt_rows: int = SALT_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(matched pairs, unmatched order lines) on the trimmed keys, hot keys salted.
+
+    ``summary`` has one row per trimmed receipt key with its ``receipts``
+    count; receipts must have non-null keys.
+    """
+    hot = hot_keys(summary, salt_rows)
+    matched = (salt_orders(orders, hot)
+               .join(salt_receipts(receipts, hot), [ORDER_KEY, ITEM_KEY, "_salt"], "inner")
+               .drop("_salt"))
+    unmatched = orders.join(summary.select(ORDER_KEY, ITEM_KEY), [ORDER_KEY, ITEM_KEY], "left_anti")
+    return matched, unmatched
+
+
+def trimmed_pairs(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """(order_id, receipt_id) of the trimmed left join; NULL receipt for unmatched lines."""
     o = with_trimmed_keys(orders.select(F.col("id").alias("order_id"), "order_number", "item_code"),
-                          "order_number", "item_code")
+                          "order_number", "item_code").select("order_id", ORDER_KEY, ITEM_KEY)
     r = with_trimmed_keys(receipts.select(F.col("id").alias("receipt_id"),
                                           "purchase_order_number", "item_code"),
                           "purchase_order_number", "item_code") \
-        .where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
-    keys = r.select(ORDER_KEY, ITEM_KEY).distinct()
-    matched = o.join(r.select(ORDER_KEY, ITEM_KEY, "receipt_id"), [ORDER_KEY, ITEM_KEY], "inner")
-    unmatched = o.join(keys, [ORDER_KEY, ITEM_KEY], "left_anti") \
-        .withColumn("receipt_id", F.lit(None).cast("bigint"))
-    return matched.select("order_id", "receipt_id").unionByName(unmatched.select("order_id", "receipt_id"))
+        .where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()) \
+        .select("receipt_id", ORDER_KEY, ITEM_KEY)
+    counts = r.groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias("receipts"))
+    matched, unmatched = pair_on_keys(o, r, counts, salt_rows)
+    return matched.select("order_id", "receipt_id").unionByName(
+        unmatched.select("order_id", F.lit(None).cast("bigint").alias("receipt_id")))
 
 
 def orphan_receipts(receipts: DataFrame, orders: DataFrame) -> DataFrame:

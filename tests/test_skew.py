@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from procurelake.operators.reconcile import reconcile
+from procurelake.operators.reconcile import reconcile, trimmed_pairs
 from procurelake.sources.domains import GRN, PUR
 
 
@@ -41,6 +41,10 @@ def test_hot_key_is_salted_across_tasks(spark):
         tasks = hot_rows.select(F.spark_partition_id().alias("p")).distinct().count()
         assert tasks > 1
         assert hot_rows.where(F.col("allocated") != "0").count() == 1
+        pairs = trimmed_pairs(o, r, salt_rows=1000)
+        assert sorted(pairs.collect()) == sorted(trimmed_pairs(o, r, salt_rows=10 ** 9).collect())
+        hot_pairs = pairs.where(F.col("order_id") == 0)
+        assert hot_pairs.select(F.spark_partition_id()).distinct().count() > 1
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
