@@ -570,9 +570,9 @@ def source_silver_reconcile(spark, data_dir):
     return audit.compare_states(read_input(spark, data_dir, ISSUE.table), state)
 
 
-# ------------------------------------------------------- reference SQL ----
+# ------------------------------------------------------- result SQL ----
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """DuckDB SQL stating the result of each job that SQL can state.
 
     Keys are the ``.sql`` file names beside this module; the SQL reads the

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns exactly what the SQL returns (as multisets)."""
+"""Every job with result SQL returns exactly what the SQL returns (as multisets)."""
 
 import pytest
 
 from procurelake import jobs
 from tests.compare import diff
 
-SQL = jobs.reference_sql()
+SQL = jobs.result_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

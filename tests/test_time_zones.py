@@ -14,6 +14,6 @@ def test_same_result_in_a_daylight_saving_zone(spark, sf_small, name):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert diff(getattr(jobs, name)(spark, sf_small), sf_small, jobs.reference_sql()[name]) is None
+        assert diff(getattr(jobs, name)(spark, sf_small), sf_small, jobs.result_sql()[name]) is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

@@ -82,7 +82,7 @@ def test_continuous_load_ends_at_the_newest_version(spark, sf_small):
     from procurelake.operators.survivorship import latest_per_key
     silver = jobs.landing_continuous_stream(spark, sf_small)
     latest = latest_per_key(silver.select("id", "last_updated", "quantity", "value"), "id", ["last_updated"])
-    want = duck(sf_small, jobs.reference_sql()["latest_version_per_id"])[1]
+    want = duck(sf_small, jobs.result_sql()["latest_version_per_id"])[1]
     assert multiset(tuple(r) for r in latest.collect()) == multiset(want)
     assert silver.count() == silver.select("id", "last_updated").distinct().count()
 
