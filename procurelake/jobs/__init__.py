@@ -72,26 +72,31 @@ def silver_database() -> str:
 # ---------------------------------------------------------------- gold ----
 
 def cost_master(spark, data_dir):
+    """One row per cost code of orders, receipts and issues with the longest name seen for it."""
     s = _sources(spark, data_dir)
     return gold.cost_master(s["PUR"], s["GRN"], s["ISSUE"])
 
 
 def department_master(spark, data_dir):
+    """One row per department code of all three domains with the longest name seen for it."""
     s = _sources(spark, data_dir)
     return gold.department_master(s["PUR"], s["GRN"], s["ISSUE"])
 
 
 def supplier_master(spark, data_dir):
+    """One row per supplier code of orders and receipts with the longest name seen for it."""
     s = _sources(spark, data_dir)
     return gold.supplier_master(s["PUR"], s["GRN"])
 
 
 def item_master(spark, data_dir):
+    """One whole row per (category code, item code): longest category name, then longest item name."""
     s = _sources(spark, data_dir)
     return gold.item_master(s["ISSUE"], s["PUR"], s["GRN"])
 
 
 def pur_grn(spark, data_dir):
+    """Order lines with their receipts; each order value counted once per order number and item."""
     s = _sources(spark, data_dir)
     return gold.pur_grn(s["PUR"], s["GRN"])
 
@@ -104,6 +109,7 @@ def ordered_output(spark, data_dir):
 
 
 def conform_columns(spark, data_dir):
+    """Every source row of the three domains under the shared column names."""
     s = _sources(spark, data_dir)
     out = None
     for name, df in s.items():
@@ -113,6 +119,7 @@ def conform_columns(spark, data_dir):
 
 
 def key_not_null(spark, data_dir):
+    """Item rows of all three domains whose category code and item code are both present."""
     s = _sources(spark, data_dir)
     out = None
     for name, df in s.items():
@@ -124,23 +131,27 @@ def key_not_null(spark, data_dir):
 
 
 def union_distinct(spark, data_dir):
+    """Distinct supplier (code, name) pairs of orders and receipts."""
     s = _sources(spark, data_dir)
     p = [pairs([(s[d], d)], "supplier_code", "supplier_name") for d in ("PUR", "GRN")]
     return sv.union_distinct(p)
 
 
 def union_all(spark, data_dir):
+    """Item rows of issues, orders and receipts stacked with every repeat kept."""
     s = _sources(spark, data_dir)
     return gold.item_rows(s["ISSUE"], s["PUR"], s["GRN"])
 
 
 def longest_label_per_key(spark, data_dir):
+    """Longest cost name per issue cost centre, with its length in characters."""
     issue = read_input(spark, data_dir, ISSUE.table)
     p = sv.key_not_null(issue.select("cost_centre_code", "cost_name"), ["cost_centre_code"])
     return longest_label(p, "cost_centre_code", "cost_name", "name_length")
 
 
 def longest_labels_composite_key(spark, data_dir):
+    """The item master choice with the two label lengths that decided it."""
     s = _sources(spark, data_dir)
     return gold.item_master(s["ISSUE"], s["PUR"], s["GRN"], with_lengths=True).select(
         "item_category_code", "item_code", "item_category_name", "item_name",
@@ -148,22 +159,26 @@ def longest_labels_composite_key(spark, data_dir):
 
 
 def label_length(spark, data_dir):
+    """Supplier name length in characters for every receipt line."""
     grn = read_input(spark, data_dir, GRN.table)
     return grn.select("id", tx.label_length("supplier_name").alias("name_length"))
 
 
 def trim_keys(spark, data_dir):
+    """Receipt join keys with leading and trailing spaces removed."""
     grn = read_input(spark, data_dir, GRN.table)
     return grn.select("id", trim_spaces("purchase_order_number").alias("order_key"),
                       trim_spaces("item_code").alias("item_key"))
 
 
 def trimmed_left_join(spark, data_dir):
+    """(order line, receipt) pairs on trimmed keys, unmatched order lines kept."""
     s = _sources(spark, data_dir)
     return rc.trimmed_pairs(s["PUR"], s["GRN"])
 
 
 def allocate_once(spark, data_dir):
+    """The allocated order value of every (order line, receipt) pair of the reconciliation."""
     s = _sources(spark, data_dir)
     rec = rc.reconcile(s["PUR"], s["GRN"], [], [])
     return rec.select("order_id", "receipt_id", F.col("allocated").alias("pur_order_value"))
@@ -176,18 +191,21 @@ def receipt_lead_time(spark, data_dir):
 
 
 def orphan_receipts(spark, data_dir):
+    """Receipt lines that match no order line, which the reconciliation drops."""
     s = _sources(spark, data_dir)
     return rc.orphan_receipts(s["GRN"], s["PUR"]).select(
         "id", "purchase_order_number", "item_code", "grn_date")
 
 
 def unmatched_order_lines(spark, data_dir):
+    """Order lines without any receipt yet: the open lines of the reconciliation."""
     s = _sources(spark, data_dir)
     return rc.unmatched_order_lines(s["PUR"], s["GRN"]).select(
         "id", "order_number", "item_code", "order_date", "order_value")
 
 
 def code_name_conflicts(spark, data_dir):
+    """Master-list codes that carry two or more distinct names."""
     s = _sources(spark, data_dir)
     all3 = [(s["PUR"], "PUR"), (s["GRN"], "GRN"), (s["ISSUE"], "ISSUE")]
     parts = [
@@ -203,6 +221,7 @@ def code_name_conflicts(spark, data_dir):
 
 
 def whitespace_key_variants(spark, data_dir):
+    """Codes and order numbers that differ only by leading or trailing spaces."""
     s = _sources(spark, data_dir)
     sup = s["PUR"].select(F.col("supplier_code").alias("value")).unionByName(
         s["GRN"].select(F.col("supplier_code").alias("value")))
@@ -230,6 +249,7 @@ def _load_all_to_silver(spark, data_dir, run):
 
 
 def compat_views(spark, data_dir):
+    """Load every source row once into silver and count the rows read through each alias."""
     run = run_folder(spark, "compat-views")
     names = _load_all_to_silver(spark, data_dir, run)
     gold.register_aliases(spark, names)
@@ -237,6 +257,7 @@ def compat_views(spark, data_dir):
 
 
 def gold_views_publish(spark, data_dir):
+    """Load silver, register aliases, publish the five gold views twice, count each view."""
     run = run_folder(spark, "gold-views")
     names = _load_all_to_silver(spark, data_dir, run)
     gold.register_aliases(spark, names)
@@ -253,20 +274,24 @@ def _lead(df: DataFrame, first: list[str]) -> DataFrame:
 
 
 def domain_scan(spark, data_dir, domain: str = "PUR"):
+    """Every row and column of one domain's source table, with the domain name."""
     return _lead(scan_domain(spark, domain, data_dir), ["domain", "id", "last_updated"])
 
 
 def keyset_filter(spark, data_dir):
+    """Issue rows strictly after the newest ISSUE cursor of the ledger."""
     issue = read_input(spark, data_dir, ISSUE.table)
     return issue.where(after(_cursor(spark, data_dir, "ISSUE"))).select("id", "last_updated")
 
 
 def keyset_page(spark, data_dir, n: int = 100):
+    """The first ``n`` receipt rows in cursor order, numbered."""
     grn = read_input(spark, data_dir, GRN.table).select("id", "last_updated")
     return paging.number_page(paging.keyset_page(grn, n)).select("page_pos", "id", "last_updated")
 
 
 def batch_high_watermark(spark, data_dir, row_limit: int = SCHEDULED_PAGE):
+    """The greatest (stamp, id) of the next ISSUE page: the cursor it would leave."""
     issue = read_input(spark, data_dir, ISSUE.table).select("id", "last_updated")
     page = paging.keyset_page(issue.where(after(_cursor(spark, data_dir, "ISSUE"))), row_limit)
     return paging.high_watermark(page)
@@ -286,11 +311,13 @@ def _pending(spark, data_dir):
 
 
 def empty_batch_guard(spark, data_dir):
+    """Per domain: whether anything waits after its cursor, and how many rows."""
     return _pending(spark, data_dir).select(
         "domain", (F.col("pending_rows") > 0).alias("has_new_data"), "pending_rows")
 
 
 def extraction_backlog(spark, data_dir):
+    """Per domain: rows waiting after its cursor, their stamp range and pages needed."""
     return _pending(spark, data_dir)
 
 
@@ -306,6 +333,7 @@ def domain_freshness(spark, data_dir):
 
 
 def unextractable_rows(spark, data_dir):
+    """Source rows no cursor run can pick up: NULL stamps and stamps before 1970."""
     src = _sources(spark, data_dir)
     out = None
     for name in DOMAINS:
@@ -315,11 +343,13 @@ def unextractable_rows(spark, data_dir):
 
 
 def watermark_latest(spark, data_dir):
+    """Each domain's newest cursor, or the start cursor when it has none."""
     return ledger.latest_cursors(read_input(spark, data_dir, "watermark_ledger")).select(
         "domain", "last_updated", "last_id", "s3_key")
 
 
 def cursor_text_format(spark, data_dir):
+    """Ledger cursor text parsed and printed back in ISO form and as an export stamp."""
     wm = read_input(spark, data_dir, "watermark_ledger")
     ts = parse_cursor_text("date")
     return wm.select("id", "date", "last_id", ts.alias("cursor_ts"),
@@ -327,6 +357,7 @@ def cursor_text_format(spark, data_dir):
 
 
 def result_json(spark, data_dir):
+    """The JSON body of each domain's newest run result."""
     wm = read_input(spark, data_dir, "watermark_ledger")
     newest = ledger.latest_cursors(wm).where(F.col("date").isNotNull())
     msg = F.concat(F.col("domain"), F.lit(" data exported successfully."))
@@ -336,10 +367,12 @@ def result_json(spark, data_dir):
 
 
 def load_request_validation(spark, data_dir):
+    """Per load request: is the domain name known exactly, and which page size applies."""
     return ld.validate_requests(read_input(spark, data_dir, "load_requests"))
 
 
 def bronze_layout(spark, data_dir, root: str = bronze.DEFAULT_ROOT):
+    """The landing file path each valid load request would write."""
     req = read_input(spark, data_dir, "load_requests")
     return (req.where(F.col("process").isin(*DOMAINS))
             .select("request_id", bronze.layout_column(F.lit(root), F.col("process"),
@@ -357,6 +390,7 @@ def _extract(spark, data_dir, name, domain, row_limit, **kw):
 
 
 def incremental_extract(spark, data_dir, domain: str = "PUR", row_limit: int = 100):
+    """Export the next page of one domain after its cursor; return the rows exported."""
     run, path, res = _extract(spark, data_dir, "extract", domain, row_limit)
     if not res.has_new_data:
         return spark.createDataFrame([], "id bigint, last_updated timestamp_ntz")
@@ -364,6 +398,7 @@ def incremental_extract(spark, data_dir, domain: str = "PUR", row_limit: int = 1
 
 
 def batch_snapshot(spark, data_dir):
+    """Size and new cursor of the next PUR page, both taken from the written file."""
     run, path, res = _extract(spark, data_dir, "snapshot", "PUR", SCHEDULED_PAGE)
     return spark.createDataFrame(
         [(res.rows, res.last_updated, res.last_id)],
@@ -371,12 +406,14 @@ def batch_snapshot(spark, data_dir):
 
 
 def export_stats(spark, data_dir):
+    """Rows, files and bytes written by the next GRN export."""
     run, path, res = _extract(spark, data_dir, "export-stats", "GRN", SCHEDULED_PAGE)
     return spark.createDataFrame([(res.rows, res.files, res.bytes)],
                                  "rows_uploaded bigint, files_uploaded bigint, bytes_uploaded bigint")
 
 
 def bronze_csv_export(spark, data_dir):
+    """The next ISSUE page as written to its landing file, read back with line numbers."""
     run, path, res = _extract(spark, data_dir, "csv-export", "ISSUE", SCHEDULED_PAGE)
     if not res.has_new_data:
         return spark.createDataFrame([], f"file_row bigint, {ISSUE.ddl}")
@@ -388,6 +425,7 @@ def bronze_csv_export(spark, data_dir):
 
 
 def watermark_append(spark, data_dir):
+    """Export the next page of every domain and return the ledger afterwards."""
     run = run_folder(spark, "wm-append")
     path = ledger_copy(spark, data_dir, run)
     for d in DOMAINS.values():
@@ -396,6 +434,7 @@ def watermark_append(spark, data_dir):
 
 
 def backlog_drain(spark, data_dir):
+    """Export every waiting GRN row in pages of 5000; one row per page."""
     run = run_folder(spark, "drain")
     path = ledger_copy(spark, data_dir, run)
     pages = ex.drain(spark, read_input(spark, data_dir, GRN.table), "GRN", path, f"{run}/landing",
@@ -404,6 +443,7 @@ def backlog_drain(spark, data_dir):
 
 
 def full_backfill(spark, data_dir):
+    """Export every PUR row after its cursor in one run; return the rows exported."""
     run, path, res = _extract(spark, data_dir, "backfill", "PUR", None)
     if not res.has_new_data:
         return spark.createDataFrame([], "id bigint, last_updated timestamp_ntz")
@@ -421,10 +461,12 @@ def _run_load(spark, data_dir, name):
 
 
 def multi_domain_load(spark, data_dir):
+    """Run every load request in order and return the run report."""
     return _run_load(spark, data_dir, "load")[1]
 
 
 def failure_report(spark, data_dir):
+    """Run every load request and return the alert records of the failed ones."""
     layout, _ = _run_load(spark, data_dir, "load-failures")
     return spark.read.parquet(layout.alerts)
 
@@ -437,6 +479,7 @@ def _validated(spark, data_dir):
 
 
 def change_set_validation(spark, data_dir):
+    """Validate the pending order changes, quarantine the bad ones, report each change."""
     run = run_folder(spark, "changes")
     orders = read_input(spark, data_dir, PUR.table)
     v = quality.checked_change_set(read_input(spark, data_dir, "pur_order_changes"), orders, run)
@@ -444,6 +487,7 @@ def change_set_validation(spark, data_dir):
 
 
 def touch_on_update(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    """The order table after the accepted edits, edited lines stamped with the run time."""
     orders, v = _validated(spark, data_dir)
     return changes.touch_on_update(orders, v, run_ts).select(
         "id", "order_date", "supplier_code", "item_code", "item_name", "order_number",
@@ -451,16 +495,19 @@ def touch_on_update(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
 
 
 def default_on_insert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    """Accepted new order lines stamped with the run time."""
     orders, v = _validated(spark, data_dir)
     return changes.default_on_insert(v, run_ts)
 
 
 def assign_ids(spark, data_dir):
+    """New ids for accepted new order lines, after the largest existing id."""
     orders, v = _validated(spark, data_dir)
     return changes.assign_ids(v, orders)
 
 
 def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
+    """The order table after the accepted change set, written as a new version."""
     run = run_folder(spark, "upsert")
     orders = read_input(spark, data_dir, PUR.table)
     v = quality.checked_change_set(read_input(spark, data_dir, "pur_order_changes"), orders, run)
@@ -470,14 +517,17 @@ def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
 
 
 def natural_key_check(spark, data_dir):
+    """Business keys of order lines shared by two or more rows."""
     return quality.repeated_business_keys(read_input(spark, data_dir, PUR.table), PUR.natural_key)
 
 
 def schema_conformance_check(spark, data_dir):
+    """Values of submitted order changes that do not fit the declared types."""
     return quality.conformance_violations(read_input(spark, data_dir, "pur_order_changes"))
 
 
 def year_month_keys(spark, data_dir):
+    """Silver partition keys of every order line, from its change stamp."""
     pur = read_input(spark, data_dir, PUR.table)
     return pur.select("id", year_key("last_updated").alias("year"),
                       month_key("last_updated").alias("month"))
@@ -494,6 +544,7 @@ def _landed(spark, data_dir, run, with_count: bool = False):
 
 
 def bronze_csv_scan(spark, data_dir):
+    """Land the exported issue rows as files and read every line back as text."""
     run = run_folder(spark, "csv-scan")
     base = _landed(spark, data_dir, run)
     rows = bronze.read_landing(spark, base, ISSUE.columns)
@@ -503,6 +554,7 @@ def bronze_csv_scan(spark, data_dir):
 
 
 def parse_timestamp(spark, data_dir):
+    """Landed issue timestamps parsed without zone; bad text gives NULL."""
     rows = read_input(spark, data_dir, "issue_bronze_rows")
     return rows.select("dump_key", "id",
                        parse_landed_timestamp("issue_date").alias("issue_date_ts"),
@@ -510,6 +562,7 @@ def parse_timestamp(spark, data_dir):
 
 
 def latest_version_per_id(spark, data_dir):
+    """The newest landed version of each issue id."""
     rows = read_input(spark, data_dir, "issue_bronze_rows")
     latest = tr.transform_batch(rows, ISSUE)
     return latest.select("id", "last_updated", "quantity", "value")
@@ -524,6 +577,7 @@ def _transform_all(spark, data_dir, name):
 
 
 def bronze_to_silver(spark, data_dir):
+    """Land the exported issue rows and load them to silver in one transform run."""
     run, base, db, stats = _transform_all(spark, data_dir, "to-silver")
     return spark.table(stats.table).select(
         "id", "issue_date", "item_code", "quantity", "value", "last_updated", "year", "month",
@@ -532,6 +586,7 @@ def bronze_to_silver(spark, data_dir):
 
 
 def batch_row_count(spark, data_dir):
+    """Rows a transform run reads from the landed files and rows it writes."""
     run, base, db, stats = _transform_all(spark, data_dir, "row-count")
     return spark.createDataFrame([(stats.rows_read, stats.rows_written)],
                                  "rows_read bigint, rows_written bigint")
@@ -548,6 +603,7 @@ def current_state_stream(spark, data_dir, micro_batches: int = 4):
 
 
 def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
+    """Load the landed issue files to silver in micro-batches; return silver."""
     run = run_folder(spark, "continuous")
     base = _landed(spark, data_dir, run)
     db = silver_database()
@@ -560,11 +616,13 @@ def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
 
 
 def ledger_bronze_audit(spark, data_dir):
+    """Landed issue files against the ISSUE ledger records."""
     return audit.ledger_file_audit(read_input(spark, data_dir, "watermark_ledger"),
                                    read_input(spark, data_dir, "issue_bronze_rows"))
 
 
 def source_silver_reconcile(spark, data_dir):
+    """Source issue rows against the newest landed version of each id."""
     rows = read_input(spark, data_dir, "issue_bronze_rows")
     state = tr.transform_batch(rows, ISSUE)
     return audit.compare_states(read_input(spark, data_dir, ISSUE.table), state)

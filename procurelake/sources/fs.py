@@ -76,3 +76,20 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def newest_file(spark: SparkSession, folder: str, suffix: str = "") -> str | None:
+    """The most recently modified data file anywhere below ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    best, best_t = None, -1
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if name.startswith(("_", ".")) or not name.endswith(suffix):
+            continue
+        if st.getModificationTime() > best_t:
+            best, best_t = st.getPath().toString(), st.getModificationTime()
+    return best
