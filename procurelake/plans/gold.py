@@ -100,15 +100,28 @@ def register_aliases(spark: SparkSession, silver: dict[str, str]) -> None:
         spark.table(silver[short]).createOrReplaceTempView(alias)
 
 
-def publish_views(spark: SparkSession) -> list[str]:
-    """Define or replace the five gold views over the aliases; run again after each load."""
+def publish_views(spark: SparkSession, shared: bool = False) -> list[str]:
+    """Define or replace the five gold views over the aliases; run again after each load.
+
+    With ``shared`` the views are global temporary views, which every
+    session of the application can query as ``global_temp.<name>``.
+    Returns the names to query them by.
+    """
     pur, grn, issue = (spark.table(ALIASES[k]) for k in ("pur", "grn", "issue"))
-    cost_master(pur, grn, issue).createOrReplaceTempView("cost_master_main")
-    department_master(pur, grn, issue).createOrReplaceTempView("department_master_main")
-    item_master(issue, pur, grn).createOrReplaceTempView("item_master_main")
-    pur_grn(pur, grn).createOrReplaceTempView("pur_grn")
-    supplier_master(pur, grn).createOrReplaceTempView("supplier_master_main")
-    return list(VIEWS)
+    views = {
+        "cost_master_main": cost_master(pur, grn, issue),
+        "department_master_main": department_master(pur, grn, issue),
+        "item_master_main": item_master(issue, pur, grn),
+        "pur_grn": pur_grn(pur, grn),
+        "supplier_master_main": supplier_master(pur, grn),
+    }
+    for name, df in views.items():
+        if shared:
+            df.createOrReplaceGlobalTempView(name)
+        else:
+            df.createOrReplaceTempView(name)
+    prefix = f"{spark.conf.get('spark.sql.globalTempDatabase', 'global_temp')}." if shared else ""
+    return [prefix + v for v in VIEWS]
 
 
 def row_counts(spark: SparkSession, names: list[str], label: str) -> DataFrame:

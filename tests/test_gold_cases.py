@@ -78,3 +78,20 @@ def test_reconciliation_counts_each_order_value_once(spark):
                           (5, 1, "9"), (5, 2, "0"), (6, None, "5")])
     assert out.count() == 8
     assert out.where(F.col("pur_order_value") != "0").count() == 5
+
+
+def test_views_published_for_other_sessions(spark):
+    p = pur(spark, [{"id": 1, "supplier_code": "S1", "supplier_name": "Acme", "order_number": "PO1",
+                     "item_code": "I1", "order_value": "5"}])
+    g = grn(spark, [{"id": 1, "supplier_code": "S1", "supplier_name": "Acme Ltd",
+                     "purchase_order_number": "PO1", "item_code": "I1"}])
+    i = issue(spark, [{"id": 1, "cost_centre_code": "CC1", "cost_name": "Stores"}])
+    for df, alias in ((p, "pur_order_daily_main"), (g, "grn_daily_main"), (i, "issue_daily_main")):
+        df.createOrReplaceTempView(alias)
+    names = gold.publish_views(spark, shared=True)
+    other = spark.newSession()
+    counts = {n: other.table(n).count() for n in names}
+    assert counts == {"global_temp.cost_master_main": 1, "global_temp.department_master_main": 0,
+                      "global_temp.item_master_main": 0, "global_temp.pur_grn": 1,
+                      "global_temp.supplier_master_main": 1}
+    assert other.sql("SELECT supplier_name FROM global_temp.supplier_master_main").first()[0] == "Acme Ltd"
