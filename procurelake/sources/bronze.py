@@ -155,18 +155,30 @@ def read_landing(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
             .withColumn("file_path", F.col("_metadata.file_path")))
 
 
+# The file source ignores files older than this, measured from the newest
+# file it has seen; exports can land late (a retried or re-copied file), so
+# the window is wide. The progress log keeps entries for this long.
+MAX_FILE_AGE = "3650d"
+
+
 def stream_landing(spark: SparkSession, folder: str, columns: list[str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   archive_dir: str | None = None) -> DataFrame:
     """Streaming form of :func:`read_landing`: each run sees only new files.
 
     A landing folder that does not exist yet is created: no export has
-    landed, so the run finds nothing to do.
+    landed, so the run finds nothing to do. With ``archive_dir``, files
+    are moved there once consumed, so the landing folder (listed on every
+    run) stays small however long the load runs.
     """
     fs.mkdirs(spark, folder)
     r = (spark.readStream.schema(landing_schema(columns)).options(**READ_OPTIONS)
-         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+         .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+         .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if archive_dir:
+        r = r.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return r.csv(folder).withColumn("file_path", F.col("_metadata.file_path"))
 
 

@@ -200,3 +200,27 @@ def test_continuous_load_dedupes_each_micro_batch(spark, tmp_path):
     assert stats.batches == 2
     assert sorted((r.id, r.value) for r in current_state(spark, str(tmp_path / "silver")).collect()) == [
         (1, "d"), (2, "c")]
+
+
+def test_consumed_files_can_be_archived(spark, tmp_path):
+    import glob
+    land, arch = str(tmp_path / "landing"), str(tmp_path / "archive")
+
+    def land_file(rows, key):
+        df = spark.createDataFrame(rows, "id string, last_updated string, value string")
+        for c in ISSUE.columns:
+            if c not in df.columns:
+                df = df.withColumn(c, F.lit(None).cast("string"))
+        bronze.land_rows(df.select(*ISSUE.columns).withColumn("dump_key", F.lit(key)), land,
+                         "dump_key", str(tmp_path / "st"))
+
+    args = (spark, land, "ISSUE", "silver_archive_test", str(tmp_path / "silver"), str(tmp_path / "ck"))
+    land_file([("1", T0, "a"), ("2", T1, "b")], "ISSUE/dump_1.csv")
+    assert tr.load_landing(*args, archive_dir=arch).rows_written == 2
+    land_file([("1", T2, "c")], "ISSUE/dump_2.csv")
+    assert tr.load_landing(*args, archive_dir=arch).rows_written == 1
+    # files consumed by an earlier batch have left the landing folder
+    archived = [f.rsplit("/", 1)[1] for f in glob.glob(f"{arch}/**/*.csv", recursive=True)]
+    remaining = [f.rsplit("/", 1)[1] for f in glob.glob(f"{land}/**/*.csv", recursive=True)]
+    assert "dump_1.csv" in archived and "dump_1.csv" not in remaining
+    assert spark.table("silver_archive_test.issue").count() == 3
