@@ -12,9 +12,10 @@ receipt id). Both are grouped minima, combined map-side, so a hot order
 or item never collects in one task, and both are attached as flags
 through joins on the unique ids. The many-to-many pairing is an inner
 join on the trimmed keys plus a salt: a key holding more than
-``SALT_ROWS`` receipts is split over several tasks (its receipts spread
-by a hash of their id, its few order lines copied to each part), so a
-key holding a third of all receipts does not land in one task. Unmatched
+``SALT_ROWS`` rows on either side is split over several tasks (that
+side's rows spread by a hash of their id, the other side's rows copied
+to each part), so a key holding a third of a table does not land in
+one task. Unmatched
 order lines come from an anti-join with the one-row-per-key receipt
 summary instead of an outer join.
 """
@@ -33,8 +34,8 @@ def with_trimmed_keys(df: DataFrame, order_col: str, item_col: str) -> DataFrame
     return df.withColumns({ORDER_KEY: trim_spaces(order_col), ITEM_KEY: trim_spaces(item_col)})
 
 
-# Receipts of one trimmed key handled by one task in the pairing join; keys
-# with more are split into ceil(n / SALT_ROWS) salts.
+# Rows of one trimmed key (per side) handled by one task in the pairing
+# join; a side with more is split into ceil(n / SALT_ROWS) salts.
 SALT_ROWS = 1_000_000
 
 
@@ -52,31 +53,48 @@ def receipt_key_summary(receipts: DataFrame) -> DataFrame:
                     "receipts"))
 
 
-def hot_keys(summary: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
-    """Trimmed keys with more than ``salt_rows`` receipts and their salt counts.
+def hot_keys(order_counts: DataFrame, receipt_counts: DataFrame,
+             salt_rows: int = SALT_ROWS) -> DataFrame:
+    """Trimmed keys with more than ``salt_rows`` order lines or receipts, with salt counts.
 
-    There are at most (receipt lines / ``salt_rows``) such keys, which is
-    the size bound that lets this table be broadcast.
+    ``_order_salts`` and ``_receipt_salts`` are ceil(rows / ``salt_rows``)
+    for each side (1 when that side is not hot). There are at most
+    (order lines + receipt lines) / ``salt_rows`` such keys, which is the
+    size bound that lets this table be broadcast.
     """
-    return (summary.where(F.col("receipts") > salt_rows)
-            .select(ORDER_KEY, ITEM_KEY,
-                    F.ceil(F.col("receipts") / F.lit(salt_rows)).cast("int").alias("_salts")))
+    def salts(counts, n, name):
+        return (counts.where(F.col(n) > salt_rows)
+                .select(ORDER_KEY, ITEM_KEY, F.ceil(F.col(n) / F.lit(salt_rows)).cast("int").alias(name)))
+
+    o = salts(order_counts, "order_lines", "_order_salts")
+    r = salts(receipt_counts, "receipts", "_receipt_salts")
+    return (o.join(r, [ORDER_KEY, ITEM_KEY], "full_outer")
+            .select(ORDER_KEY, ITEM_KEY, F.coalesce("_order_salts", F.lit(1)).alias("_order_salts"),
+                    F.coalesce("_receipt_salts", F.lit(1)).alias("_receipt_salts")))
+
+
+# Salt count column of each side, and the grid coordinate it gives.
+CELL = {"_order_salts": "_order_cell", "_receipt_salts": "_receipt_cell"}
+
+
+def _salted(df: DataFrame, hot: DataFrame, id_col: str, own: str, other: str) -> DataFrame:
+    """Give each row its own salt (a hash of its id) and copy it once per salt of the other side."""
+    j = df.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
+    own_n = F.coalesce(F.col(own), F.lit(1))
+    other_n = F.coalesce(F.col(other), F.lit(1))
+    return (j.withColumn(CELL[own], F.pmod(F.xxhash64(id_col), own_n).cast("int"))
+            .withColumn(CELL[other], F.explode(F.sequence(F.lit(0), other_n - 1)))
+            .drop(own, other))
 
 
 def salt_receipts(receipts: DataFrame, hot: DataFrame) -> DataFrame:
-    """Spread a hot key's receipts over its salts by a hash of the receipt id; others get salt 0."""
-    j = receipts.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
-    salt = F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("receipt_id"), F.col("_salts")).cast("int"))
-    return j.withColumn("_salt", salt).drop("_salts")
+    """Receipts with their grid cell: own salt by receipt id, copied over the order salts."""
+    return _salted(receipts, hot, "receipt_id", "_receipt_salts", "_order_salts")
 
 
 def salt_orders(orders: DataFrame, hot: DataFrame) -> DataFrame:
-    """Copy each order line of a hot key once per salt; others get salt 0."""
-    j = orders.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
-    salts = F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
-        F.sequence(F.lit(0), F.col("_salts") - 1))
-    return j.withColumn("_salt", F.explode(salts)).drop("_salts")
+    """Order lines with their grid cell: own salt by order id, copied over the receipt salts."""
+    return _salted(orders, hot, "order_id", "_order_salts", "_receipt_salts")
 
 
 def flag_first_line(orders: DataFrame) -> DataFrame:
@@ -158,12 +176,16 @@ def pair_on_keys(orders: DataFrame, receipts: DataFrame, summary: DataFrame,
     """(matched pairs, unmatched order lines) on the trimmed keys, hot keys salted.
 
     ``summary`` has one row per trimmed receipt key with its ``receipts``
-    count; receipts must have non-null keys.
+    count; receipts must have non-null keys. A key hot on either side is
+    split into a grid of (order salt, receipt salt) cells; each order line
+    sits in one order salt and is copied to every receipt salt, and the
+    other way round, so every pair meets in exactly one cell.
     """
-    hot = hot_keys(summary, salt_rows)
-    matched = (salt_orders(orders, hot)
-               .join(salt_receipts(receipts, hot), [ORDER_KEY, ITEM_KEY, "_salt"], "inner")
-               .drop("_salt"))
+    order_counts = orders.groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias("order_lines"))
+    hot = hot_keys(order_counts, summary, salt_rows)
+    cell = [ORDER_KEY, ITEM_KEY, *CELL.values()]
+    matched = (salt_orders(orders, hot).join(salt_receipts(receipts, hot), cell, "inner")
+               .drop(*CELL.values()))
     unmatched = orders.join(summary.select(ORDER_KEY, ITEM_KEY), [ORDER_KEY, ITEM_KEY], "left_anti")
     return matched, unmatched
 

@@ -48,3 +48,23 @@ def test_hot_key_is_salted_across_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_key_hot_on_both_sides_pairs_every_combination_once(spark):
+    # made-up keys: one (order, item) key carries many order lines and many receipts
+    orders = spark.range(400).select(
+        F.col("id"), F.when(F.col("id") < 150, F.lit("PO1")).otherwise(F.lit("PO2")).alias("order_number"),
+        F.lit("I1").alias("item_code"), F.concat(F.lit("v"), F.col("id").cast("string")).alias("order_value"))
+    receipts = spark.range(1000).select(
+        (F.col("id") + 1).alias("id"),
+        F.when(F.col("id") < 40, F.lit("PO1 ")).otherwise(F.lit("PO3")).alias("purchase_order_number"),
+        F.lit("I1").alias("item_code"), F.lit(None).cast("timestamp_ntz").alias("grn_date"))
+    o, r = _full(orders, PUR), _full(receipts, GRN)
+    salted = trimmed_pairs(o, r, salt_rows=16)
+    plain = trimmed_pairs(o, r, salt_rows=10 ** 9)
+    got = sorted(salted.collect())
+    assert got == sorted(plain.collect())
+    assert len([p for p in got if p.receipt_id is not None]) == 150 * 40
+    rec = reconcile(o, r, [], [], salt_rows=16)
+    assert sorted(rec.select("order_id", "receipt_id", "allocated").collect()) == sorted(
+        reconcile(o, r, [], [], salt_rows=10 ** 9).select("order_id", "receipt_id", "allocated").collect())
