@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reconcile as rc
-from ..operators.survivorship import conform, key_not_null, longest_label, longest_labels_row, pairs
+from ..operators.survivorship import (conform, key_not_null, latest_per_key, longest_label,
+                                      longest_labels_row, pairs)
 
 PUR_GRN_ORDER_COLUMNS = [
     "order_date", "item_category_code", "supplier_code", "supplier_name", "department",
@@ -91,13 +92,22 @@ def pur_grn(pur: DataFrame, grn: DataFrame) -> DataFrame:
         "grn_number", F.col("net_amount").alias("grn_net_amount"))
 
 
-def register_aliases(spark: SparkSession, silver: dict[str, str]) -> None:
-    """Expose silver tables under the source table names, every stored row passed through.
+def register_aliases(spark: SparkSession, silver: dict[str, str], versions: str = "all") -> None:
+    """Expose silver tables under the source table names.
 
     ``silver`` maps ``pur``/``grn``/``issue`` to qualified table names.
+    ``versions="all"`` passes every stored row through, so a row changed
+    between loads appears once per version. ``versions="latest"`` keeps
+    only the newest version of each id, for totals that must not count a
+    changed row twice.
     """
+    if versions not in ("all", "latest"):
+        raise ValueError(f"versions must be 'all' or 'latest', not {versions!r}")
     for short, alias in ALIASES.items():
-        spark.table(silver[short]).createOrReplaceTempView(alias)
+        table = spark.table(silver[short])
+        if versions == "latest":
+            table = latest_per_key(table, "id", ["last_updated"])
+        table.createOrReplaceTempView(alias)
 
 
 def publish_views(spark: SparkSession, shared: bool = False) -> list[str]:

@@ -95,3 +95,23 @@ def test_views_published_for_other_sessions(spark):
                       "global_temp.item_master_main": 0, "global_temp.pur_grn": 1,
                       "global_temp.supplier_master_main": 1}
     assert other.sql("SELECT supplier_name FROM global_temp.supplier_master_main").first()[0] == "Acme Ltd"
+
+
+def test_aliases_can_show_only_the_newest_version(spark):
+    import datetime as dt
+    db = "alias_versions_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    rows = [{"id": 1, "order_number": "PO1", "item_code": "I1", "order_value": "5",
+             "last_updated": dt.datetime(2024, 1, 1)},
+            {"id": 1, "order_number": "PO1", "item_code": "I1", "order_value": "7",
+             "last_updated": dt.datetime(2024, 2, 1)}]
+    pur(spark, rows).write.mode("overwrite").saveAsTable(f"{db}.pur")
+    grn(spark, []).write.mode("overwrite").saveAsTable(f"{db}.grn")
+    issue(spark, []).write.mode("overwrite").saveAsTable(f"{db}.issue")
+    names = {"pur": f"{db}.pur", "grn": f"{db}.grn", "issue": f"{db}.issue"}
+    gold.register_aliases(spark, names)
+    assert spark.table("pur_order_daily_main").count() == 2
+    gold.register_aliases(spark, names, versions="latest")
+    gold.publish_views(spark)
+    got = [(r.pur_order_number, r.pur_order_value) for r in spark.table("pur_grn").collect()]
+    assert got == [("PO1", "7")]
