@@ -11,6 +11,7 @@ from procurelake.operators.survivorship import longest_label
 from procurelake.plans import extract as ex
 from procurelake.sources import ledger
 from procurelake.sources.domains import PUR
+from tests.compare import multiset
 from tests.rows import pur
 
 SETTINGS = settings(max_examples=6, deadline=None,
@@ -65,3 +66,36 @@ def test_longest_label_matches_brute_force(spark, pairs):
         names = [n for c, n in pairs if c == code and n is not None]
         want[code] = max(names, key=lambda n: (len(n), n.encode("utf-8"))) if names else None
     assert got == want
+
+
+def test_masters_do_not_depend_on_partitioning(spark, sf_small):
+    from procurelake.jobs import read_input
+    from procurelake.plans import gold
+
+    def load(parts):
+        return [read_input(spark, sf_small, t).repartition(parts)
+                for t in ("pur_order_daily_main", "grn_daily_main", "issue_daily_main")]
+
+    results = []
+    for parts in (1, 7):
+        p, g, i = load(parts)
+        out = [gold.cost_master(p, g, i), gold.department_master(p, g, i),
+               gold.supplier_master(p, g), gold.item_master(i, p, g), gold.pur_grn(p, g)]
+        results.append([multiset(df.collect()) for df in out])
+        for df, keys in zip(out[:4], (["cost_code"], ["department_code"], ["supplier_code"],
+                                       ["item_category_code", "item_code"])):
+            assert df.count() == df.select(*keys).distinct().count()
+    assert results[0] == results[1]
+
+
+def test_newest_silver_versions_equal_the_source_after_a_full_load(spark, sf_small):
+    from procurelake import jobs
+    from procurelake.operators.survivorship import latest_per_key
+    from procurelake.sources.domains import DOMAINS
+
+    run = jobs.run_folder(spark, "full-load-test")
+    names = jobs._load_all_to_silver(spark, sf_small, run)
+    for d in DOMAINS.values():
+        src = jobs.read_input(spark, sf_small, d.table).select(*d.columns)
+        latest = latest_per_key(spark.table(names[d.silver_table]), "id", ["last_updated"]).select(*d.columns)
+        assert multiset(latest.collect()) == multiset(src.collect())
