@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,5 +116,5 @@ def observed_rows(obs: Observation) -> int:
     """
     try:
         return int(obs.get.get("rows", 0))
-    except Exception:
+    except (Py4JJavaError, PySparkException):
         return 0
