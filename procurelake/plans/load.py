@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cursor import Cursor
-from ..sources import ledger
+from ..sources import ledger, silver
 from ..sources.domains import DOMAINS, is_known, resolve
 from . import extract as ex
+from . import gold
 from . import transform as tr
 
 DEFAULT_ROW_LIMIT = 100
@@ -51,8 +52,14 @@ class LoadLayout:
 
 
 def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, DataFrame],
-                 layout: LoadLayout, default_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
-    """Run every request in order and return the run report (one row per request)."""
+                 layout: LoadLayout, default_limit: int = DEFAULT_ROW_LIMIT,
+                 publish: bool = False) -> DataFrame:
+    """Run every request in order and return the run report (one row per request).
+
+    With ``publish``, the silver aliases and gold views are registered again
+    at the end, once all three silver tables exist, so SQL clients see the
+    loaded rows.
+    """
     checked = validate_requests(requests, default_limit).join(
         requests.select("request_id", "requested_at"), "request_id")
     # The request list is a small control table; each entry starts a distributed job.
@@ -91,6 +98,12 @@ def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, Da
                            f"{type(err).__name__}: {err}"))
     out = spark.createDataFrame(report, REPORT_DDL)
     alerts(out).write.mode("append").parquet(layout.alerts)
+    if publish:
+        names = {d.silver_table: silver.qualified(layout.database, d.silver_table)
+                 for d in DOMAINS.values()}
+        if all(spark.catalog.tableExists(n) for n in names.values()):
+            gold.register_aliases(spark, names)
+            gold.publish_views(spark)
     return out
 
 

@@ -137,7 +137,7 @@ def test_load_reports_every_request(spark, tmp_path):
         [(1, ts(T0), "PUR", None), (2, ts(T1), "GRN", 10), (3, ts(T2), "ISSUE", 5),
          (4, ts("2024-01-04 00:00:00"), "SALES", 5)],
         "request_id bigint, requested_at timestamp_ntz, process string, row_limit bigint")
-    rep = {r.request_id: r for r in ld.run_requests(spark, req, sources, layout).collect()}
+    rep = {r.request_id: r for r in ld.run_requests(spark, req, sources, layout, publish=True).collect()}
     assert [rep[i].status for i in (1, 2, 3, 4)] == ["loaded", "no_new_data", "failed", "failed"]
     assert rep[1].rows_extracted == 4 and rep[1].rows_written == 4
     assert (rep[1].last_updated, rep[1].last_id) == (ts(T1), 4)
@@ -146,6 +146,8 @@ def test_load_reports_every_request(spark, tmp_path):
     assert [a.subject for a in alerts] == ["Domain ISSUE failed", "Domain SALES failed"]
     assert alerts[1].message.startswith("Domain SALES failed: ")
     assert [r.id for r in ledger.read_ledger(spark, led).collect()] == ["PUR"]
+    # only PUR was loaded, so the views are not republished over missing tables
+    assert not spark.catalog.tableExists("silver_load_test.grn")
 
 
 def test_current_state_ignores_batching_and_late_copies(spark, tmp_path):
