@@ -456,7 +456,7 @@ def _run_load(spark, data_dir, name):
                            silver=f"{run}/silver", checkpoints=f"{run}/checkpoints",
                            alerts=f"{run}/alerts", database=silver_database())
     report = ld.run_requests(spark, read_input(spark, data_dir, "load_requests"),
-                             _sources(spark, data_dir), layout)
+                             _sources(spark, data_dir), layout, publish=True)
     return layout, report
 
 

@@ -97,3 +97,13 @@ def test_failure_report_lists_failed_requests(spark, sf_small):
         r = got[rid]
         name = "null" if r.domain is None else r.domain
         assert r.subject == f"Domain {name} failed" and r.message.startswith(r.subject + ": ")
+
+
+def test_load_publishes_gold_views_over_its_silver_tables(spark, sf_small):
+    from procurelake.plans.gold import PUR_GRN_COLUMNS
+    report = {r.status for r in jobs.multi_domain_load(spark, sf_small).collect()}
+    assert "loaded" in report
+    view = spark.table("pur_grn")
+    assert view.columns == PUR_GRN_COLUMNS
+    loaded = spark.table("pur_order_daily_main").count()
+    assert loaded > 0 and view.count() >= loaded
