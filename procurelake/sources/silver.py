@@ -118,3 +118,29 @@ def observed_rows(obs: Observation) -> int:
         return int(obs.get.get("rows", 0))
     except (Py4JJavaError, PySparkException):
         return 0
+
+
+def compact(spark: SparkSession, name: str, location: str, key: str = "id",
+            stamp: str = "last_updated") -> int:
+    """Rewrite silver table ``name`` to its newest version per ``key`` at a new location.
+
+    The newest versions are written (partitioned by year and month, hot
+    months rebalanced) to ``location``, which must not exist yet; then the
+    table is registered again at that location. The files at the old
+    location are left in place for their owner to remove. Returns the
+    rows of the compacted table.
+    """
+    from ..operators.survivorship import latest_per_key
+
+    table = spark.table(name)
+    columns = table.columns
+    current = latest_per_key(table, key, [stamp]).select(*columns)
+    obs = Observation(f"silver_compact_{uuid.uuid4().hex}")
+    (current.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", *PARTITIONS)
+     .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(location))
+    ddl = ", ".join(f"`{c}` {t}" for c, t in table.dtypes if c not in PARTITIONS)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl}, year string, month string) "
+              f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(name)
+    return observed_rows(obs)

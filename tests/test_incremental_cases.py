@@ -226,3 +226,24 @@ def test_consumed_files_can_be_archived(spark, tmp_path):
     remaining = [f.rsplit("/", 1)[1] for f in glob.glob(f"{land}/**/*.csv", recursive=True)]
     assert "dump_1.csv" in archived and "dump_1.csv" not in remaining
     assert spark.table("silver_archive_test.issue").count() == 3
+
+
+def test_compaction_keeps_the_newest_version_and_old_files(spark, tmp_path):
+    import glob
+    from procurelake.sources import silver as sv
+
+    typed = sv.typed(spark.createDataFrame(
+        [("1", T0, "a"), ("1", T1, "b"), ("2", T0, "c"), ("2", T0, "c")],
+        "id string, last_updated string, value string").select(
+        *[F.col(c) if c in ("id", "last_updated", "value") else F.lit(None).cast("string").alias(c)
+          for c in ISSUE.columns]), ISSUE)
+    old = str(tmp_path / "silver")
+    name = sv.ensure_table(spark, "silver_compact_test", "issue", typed, old)
+    assert sv.append(spark, name, typed, replay_safe=False) == 4
+    old_files = sorted(glob.glob(f"{old}/**/*.parquet", recursive=True))
+    assert sv.compact(spark, name, str(tmp_path / "compacted")) == 2
+    assert sorted((r.id, r.value) for r in spark.table(name).collect()) == [(1, "b"), (2, "c")]
+    assert sorted(glob.glob(f"{old}/**/*.parquet", recursive=True)) == old_files
+    more = typed.where(F.col("value") == "a").withColumn("last_updated", F.lit(T2).cast("timestamp_ntz"))
+    assert sv.append(spark, name, more) == 1
+    assert spark.table(name).count() == 3
