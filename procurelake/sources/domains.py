@@ -68,7 +68,8 @@ class Domain:
 
     @property
     def schema(self) -> T.StructType:
-        return T._parse_datatype_string(self.ddl)
+        kinds = {"bigint": T.LongType(), "timestamp_ntz": T.TimestampNTZType(), "string": T.StringType()}
+        return T.StructType([T.StructField(c, kinds[t]) for c, t in _cols(self.ddl)])
 
     @property
     def text_schema(self) -> T.StructType:
