@@ -90,8 +90,8 @@ def stage_csv(df: DataFrame, staging: str, single_file: bool = True,
     Part names sort in partition order, then in write order within a task.
     """
     w = (df.coalesce(1) if single_file else df).write.options(**WRITE_OPTIONS)
-    if not single_file:
-        w = w.option("maxRecordsPerFile", str(max_rows_per_file))
+    # One file means one file whatever the session's own per-file cap is.
+    w = w.option("maxRecordsPerFile", "0" if single_file else str(max_rows_per_file))
     w.mode("errorifexists").csv(staging)
     return fs.list_files(df.sparkSession, staging, ".csv")
 
@@ -124,8 +124,8 @@ def land_rows(df: DataFrame, base: str, key_col: str, staging_root: str) -> int:
     spark = df.sparkSession
     staging = f"{staging_root}/{uuid.uuid4().hex}"
     fs.mkdirs(spark, base)
-    (df.repartition(key_col).write.options(**WRITE_OPTIONS).partitionBy(key_col)
-     .mode("errorifexists").csv(staging))
+    (df.repartition(key_col).write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", "0")
+     .partitionBy(key_col).mode("errorifexists").csv(staging))
     moves = []
     for folder in fs.list_dirs(spark, staging):
         name = folder.rstrip("/").rsplit("/", 1)[-1]
