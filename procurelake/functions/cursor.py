@@ -61,16 +61,30 @@ def after_columns(ts: Column, id_col: Column, cur_ts: Column, cur_id: Column) ->
     return (ts > cur_ts) | ((ts == cur_ts) & (id_col > cur_id))
 
 
+def _fields(c: Column):
+    """Calendar fields of a zone-less timestamp.
+
+    Fields are extracted directly; ``date_format`` would pass the value
+    through the session time zone and move a time that falls in a
+    daylight-saving gap by an hour.
+    """
+    sec = F.extract(F.lit("SECOND"), c)
+    whole = F.floor(sec).cast("int")
+    micros = ((sec - whole) * F.lit(1000000)).cast("int")
+    return F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), whole, micros
+
+
 def cursor_text(ts: Column | str) -> Column:
     """ISO text of a cursor time: seconds, plus six fraction digits when non-zero."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.when(
-        F.date_format(c, "SSSSSS") == F.lit("000000"),
-        F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"),
-    ).otherwise(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    y, mo, d, h, mi, s, us = _fields(c)
+    base = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", y, mo, d, h, mi, s)
+    text = F.when(us == 0, base).otherwise(F.concat(base, F.format_string(".%06d", us)))
+    return F.when(c.isNotNull(), text)
 
 
 def export_stamp(ts: Column | str) -> Column:
     """Compact export stamp 'yyyyMMddTHHmmss', fraction dropped."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(c, "yyyyMMdd'T'HHmmss")
+    y, mo, d, h, mi, s, _ = _fields(c)
+    return F.when(c.isNotNull(), F.format_string("%04d%02d%02dT%02d%02d%02d", y, mo, d, h, mi, s))

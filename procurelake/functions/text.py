@@ -40,15 +40,12 @@ def parse_typed_date(col: Column | str) -> Column:
 
 
 def year_key(ts: Column | str) -> Column:
-    return F.date_format(_c(ts), "yyyy")
+    """Four-digit year of a zone-less timestamp as text (independent of the session zone)."""
+    c = _c(ts)
+    return F.when(c.isNotNull(), F.format_string("%04d", F.year(c)))
 
 
 def month_key(ts: Column | str) -> Column:
-    return F.date_format(_c(ts), "MM")
-
-
-def print_landed_timestamp(ts: Column | str) -> Column:
-    """Print a timestamp as landed: fraction trimmed of trailing zeros."""
+    """Two-digit month of a zone-less timestamp as text (independent of the session zone)."""
     c = _c(ts)
-    full = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(F.regexp_replace(full, "0+$", ""), r"\.$", "")
+    return F.when(c.isNotNull(), F.format_string("%02d", F.month(c)))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.cursor import export_stamp
+from ..functions.text import month_key, year_key
 from . import fs
 
 DEFAULT_ROOT = "elt_rds_dumps"
@@ -60,8 +61,8 @@ def layout_path(root: str, domain: str, export_time: _dt.datetime) -> str:
 
 def layout_column(root: Column, domain: Column, export_time: Column) -> Column:
     """Column form of :func:`layout_path`."""
-    return F.concat(root, F.lit("/"), domain, F.lit("/year="), F.date_format(export_time, "yyyy"),
-                    F.lit("/month="), F.date_format(export_time, "MM"), F.lit("/dump_"),
+    return F.concat(root, F.lit("/"), domain, F.lit("/year="), year_key(export_time),
+                    F.lit("/month="), month_key(export_time), F.lit("/dump_"),
                     export_stamp(export_time), F.lit(".csv"))
 
 
