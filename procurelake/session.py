@@ -8,13 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and splits skewed
-# partitions at run time; UTC keeps zone-less timestamps printing as stored.
+# partitions at run time. The session time zone is left alone: every time
+# in the data is zone-less and is formatted from its fields.
 # Apply them before the first streaming query of a checkpoint starts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     # Streaming state (newest version per id) grows with the number of ids;
     # RocksDB keeps it on local disk instead of the executor heap.
