@@ -1,0 +1,18 @@
+"""Intermediate tables of the text operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import new_run_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared state folder and read it back.
+
+    Cuts the lineage: later steps read finished files, which outlive the
+    executors that wrote them, and nothing before this point runs twice.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
