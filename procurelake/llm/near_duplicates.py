@@ -38,6 +38,8 @@ SKETCH = 64
 PAIR_LIST = 32
 #: Members of a block that one task compares.
 BLOCK_DOCS = 20_000
+#: Size of the bitmap that picks the documents to compare, in 64-bit words.
+FILTER_WORDS = 1 << 17
 
 
 def _set_hashes(texts: list[bytes | None], width: int) -> Iterator[np.ndarray]:
@@ -66,14 +68,6 @@ def _sketches(width: int):
     return run
 
 
-def _full_sets(width: int):
-    def run(batches):
-        for batch in batches:
-            sets = [s.tobytes() for s in _set_hashes(batch["text"].to_pylist(), width)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["rep", "hashes"])
-    return run
-
-
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of its group's first member.
 
@@ -112,21 +106,34 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _block_links(percent: int):
+def _block_links(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("rep")
         reps = table["rep"].to_numpy()
-        order = np.argsort(reps, kind="stable")
-        blobs = table["hashes"].to_pylist()
-        group = linked([np.frombuffer(blobs[i], dtype=np.int64) for i in order], percent)
-        reps = reps[order]
+        group = linked(list(_set_hashes(table["text"].to_pylist(), width)), percent)
         far = group != np.arange(len(group))
         return pa.table({"a": reps[group[far]], "b": reps[far]})
     return run
 
 
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``rep`` is wanted, and a few more, without a shuffle of the texts.
+
+    A bitmap of hashed ids is broadcast: 64 bits to a row and ``FILTER_WORDS``
+    rows at most, whatever the input. The more ids are wanted, the more others
+    pass, which a later join drops.
+    """
+    place = F.pmod(F.xxhash64("rep"), F.lit(FILTER_WORDS * 64))
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64(rep), {FILTER_WORDS * 64}) % 64))")
+    words = (wanted.groupBy(F.floor(place / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return (docs.withColumn("_word", F.floor(place / 64)).join(F.broadcast(words), "_word")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits"))
+
+
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) from short inverted lists and (block, rep) members of long ones."""
-    held = classes.select("rep", "n", F.explode("sketch").alias("value"))
+    # Dealt once by value; the counts and the join below both read it.
+    held = classes.select("rep", "n", F.explode("sketch").alias("value")).repartition("value")
     shared = held.groupBy("value").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     # Unshared hashes are the rarest of all and list nobody, so they only take places.
     rarest = (held.join(shared, "value").groupBy("rep", "n")
@@ -189,10 +196,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select("block", "rep", F.explode(F.expr(
                   "transform(sequence(0, parts - 1), q -> struct(least(part, q) as i, greatest(part, q) as j))"))
                   .alias("cell")))
-    sets = (docs.join(blocks.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_full_sets(width), "rep bigint, hashes binary"))
-    links = (placed.join(sets, "rep").groupBy("block", "cell")
-             .applyInArrow(_block_links(percent), "a bigint, b bigint"))
+    texts = _only(docs.withColumnRenamed("doc_id", "rep"), blocks)
+    links = (placed.join(texts, "rep").select("block", "cell", "rep", "text").groupBy("block", "cell")
+             .applyInArrow(_block_links(width, percent), "a bigint, b bigint"))
     return _labelled(prints, classes, components(links))
 
 
