@@ -27,26 +27,27 @@ from .tables import saved
 
 #: Sequences packed in one task.
 GROUP_SEQUENCES = 16_384
-#: Words whose ids a worker remembers.
-REMEMBERED = 500_000
+#: Words whose ids a worker remembers; those met again outlast twice as many.
+REMEMBERED = 400_000
 
 
 class WordTokens:
     """Token ids of texts, for tokenizers whose tokens never span white space.
 
     Most words recur, so the ids of each word are remembered. The tokenizer
-    lower-cases and parts letters from punctuation, so case and a final comma
-    or full stop are taken off first: the ids stay the same, and fewer words
-    are new.
+    lower-cases and parts letters from punctuation. So the case is changed
+    first, and the ids of a new word that ends in a comma or full stop are put
+    together from two parts that are often known: the ids stay the same.
     """
 
     _loaded: dict[int, WordTokens] = {}
-    _final = re.compile(rb"(?<=[a-z])(?=[.,](?:[ \t-\r]|$))")
+    _final = re.compile(rb".*[a-z][.,]", re.S)
     _mark = "\x01"
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.known, self.older = {}, {}
         self.mark = self.tokenizer.encode(self._mark, add_special_tokens=False).ids[0]
 
     @classmethod
@@ -61,11 +62,24 @@ class WordTokens:
         """Ids of a whole text; none for null."""
         text = text or b""
         if b"<|" not in text:  # special tokens are matched before the case is changed
-            text = self._final.sub(b" ", text.lower())
+            text = text.lower()
         words = text.split()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([x for x in set(words) if x not in self.known])
+            self.known, self.older = {}, self.known
+        fresh = []
+        for x in set(words).difference(self.known):
+            if x in self.older:
+                self.known[x] = self.older[x]
+            else:
+                fresh.append(x)
+        ended = [x for x in fresh if self._final.fullmatch(x)]
+        if ended:
+            parts = {p for x in ended for p in (x[:-1], x[-1:])}
+            self._learn(list(parts.union(set(fresh).difference(ended)).difference(self.known)))
+            for x in ended:
+                self.known[x] = self.known[x[:-1]] + self.known[x[-1:]]
+        else:
+            self._learn(fresh)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.uint32)
 
     def _learn(self, fresh: list[bytes]) -> None:
