@@ -109,8 +109,10 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _block_links(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("rep")
-        reps = table["rep"].to_numpy()
-        group = linked(list(_set_hashes(table["text"].to_pylist(), width)), percent)
+        sets = list(_set_hashes(table["text"].to_pylist(), width))
+        some = np.array([len(s) > 0 for s in sets], dtype=bool)  # a repeated id may have an empty text too
+        reps = table["rep"].to_numpy()[some]
+        group = linked([s for s in sets if len(s)], percent)
         far = group != np.arange(len(group))
         return pa.table({"a": reps[group[far]], "b": reps[far]})
     return run
@@ -175,8 +177,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns one row for each input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id that can be reached over links, its own
     included) and ``kept`` (the row has that id). A null or empty text, or one
-    of white space, has no shingles and stays alone. Rows that repeat an id are
-    each grouped by their own text. A row without id joins the group of a
+    of white space, has no shingles and stays alone. Rows that repeat an id with
+    another text may join the groups of both texts. A row without id joins the group of a
     text with the same shingles; else it has a null component and is kept.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
