@@ -360,7 +360,7 @@ def result_json(spark, data_dir):
     """The JSON body of each domain's newest run result."""
     wm = read_input(spark, data_dir, "watermark_ledger")
     newest = ledger.latest_cursors(wm).where(F.col("date").isNotNull())
-    msg = F.concat(F.col("domain"), F.lit(" data exported successfully."))
+    msg = F.concat(F.col("domain"), F.lit(" page landed."))
     return newest.select("domain", ex.result_body(msg, F.col("s3_key"), F.col("date"),
                                                   F.col("last_id")).alias("body"),
                          F.lit(True).alias("has_new_data"))

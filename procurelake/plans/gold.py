@@ -113,11 +113,15 @@ def register_aliases(spark: SparkSession, silver: dict[str, str], versions: str
 def publish_views(spark: SparkSession, shared: bool = False) -> list[str]:
     """Define or replace the five gold views over the aliases; run again after each load.
 
+    The views read the newest version of each id, so a line that changed
+    between loads counts once, as it does in the source table.
+
     With ``shared`` the views are global temporary views, which every
     session of the application can query as ``global_temp.<name>``.
     Returns the names to query them by.
     """
-    pur, grn, issue = (spark.table(ALIASES[k]) for k in ("pur", "grn", "issue"))
+    pur, grn, issue = (latest_per_key(spark.table(ALIASES[k]), "id", ["last_updated"])
+                       for k in ("pur", "grn", "issue"))
     views = {
         "cost_master_main": cost_master(pur, grn, issue),
         "department_master_main": department_master(pur, grn, issue),

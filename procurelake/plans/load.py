@@ -84,7 +84,8 @@ def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, Da
             if res.has_new_data:
                 t = tr.load_landing(spark, layout.landing_dir(d.name), d.name, layout.database,
                                     f"{layout.silver}/{d.silver_table}",
-                                    f"{layout.checkpoints}/{d.name}")
+                                    f"{layout.checkpoints}/{d.name}",
+                                    extra_columns=[c for c in sources[d.name].columns if c not in d.columns])
                 written = t.rows_written
             report.append((rid, proc, "loaded" if res.has_new_data else "no_new_data",
                            res.has_new_data, res.rows, written,

@@ -157,9 +157,9 @@ def read_landing(spark: SparkSession, folder: str, columns: list[str]) -> DataFr
 
 
 # The file source ignores files older than this, measured from the newest
-# file it has seen; exports can land late (a retried or re-copied file), so
-# the window is wide. The progress log keeps entries for this long.
-MAX_FILE_AGE = "3650d"
+# file it has seen. A century keeps every file: an old export copied in late
+# must load too. The progress log keeps entries for as long.
+MAX_FILE_AGE = "36500d"
 
 
 def stream_landing(spark: SparkSession, folder: str, columns: list[str],

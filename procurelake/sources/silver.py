@@ -47,6 +47,25 @@ def qualified(database: str, table: str) -> str:
     return f"{database}.{table.lower()}"
 
 
+def live_location(spark: SparkSession, location: str) -> str:
+    """Where the table first kept at ``location`` is now, after any compactions."""
+    while fs.exists(spark, f"{location}/_moved/_SUCCESS"):
+        location = spark.read.text(f"{location}/_moved").first()[0]
+    return location
+
+
+def _register(spark: SparkSession, name: str, columns: list[tuple[str, str]], location: str) -> None:
+    ddl = ", ".join(f"`{c}` {t}" for c, t in columns if c not in PARTITIONS)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, year string, month string) "
+              f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(name)
+
+
+def _registered_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
 def ensure_table(spark: SparkSession, database: str, table: str, df: DataFrame,
                  location: str) -> str:
     """Create the table at ``location`` if missing and register its partitions.
@@ -57,15 +76,18 @@ def ensure_table(spark: SparkSession, database: str, table: str, df: DataFrame,
     """
     name = qualified(database, table)
     data_cols = [(c, t) for c, t in df.dtypes if c not in PARTITIONS]
+    live = live_location(spark, location)
+    if live != location and spark.catalog.tableExists(name) \
+            and fs.qualify(spark, _registered_location(spark, name)) != fs.qualify(spark, live):
+        # A compaction stopped before the catalog followed it.
+        spark.sql(f"DROP TABLE {name}")
+    location = live
     if not spark.catalog.tableExists(name):
         # A session that has not seen the table registers the files already at
         # the location instead of treating the table as new.
         fs.mkdirs(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        ddl = ", ".join(f"`{c}` {t}" for c, t in data_cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, year string, month string) "
-                  f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
-        spark.catalog.recoverPartitions(name)
+        _register(spark, name, data_cols, location)
     have = set(spark.table(name).columns)
     new = [(c, t) for c, t in data_cols if c not in have]
     if new:
@@ -90,12 +112,19 @@ def append(spark: SparkSession, name: str, df: DataFrame, key: str = "id",
     if replay_safe:
         # The months a batch touches are few (bounded by the calendar), so they
         # are listed once and the stored rows are read from those partitions only.
-        touched = [tuple(r) for r in out.select(*PARTITIONS).distinct().collect()]
+        # Only equal stamps can match, so the scan also skips stamps outside the batch's range.
+        touched = (out.groupBy(*PARTITIONS)
+                   .agg(F.min(stamp).alias("least"), F.max(stamp).alias("most"),
+                        F.max(F.col(stamp).isNull()).alias("unstamped")).collect())
         if not touched:
             return 0
         prune = F.lit(False)
-        for y, m in touched:
-            prune = prune | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
+        for r in touched:
+            stamps = F.col(stamp).between(F.lit(r["least"]), F.lit(r["most"])) if r["most"] else F.lit(False)
+            if r["unstamped"]:
+                stamps = stamps | F.col(stamp).isNull()
+            prune = prune | (F.col("year").eqNullSafe(F.lit(r["year"]))
+                             & F.col("month").eqNullSafe(F.lit(r["month"])) & stamps)
         stored = spark.table(name).where(prune).select(key, stamp, *PARTITIONS)
         cond = [out[key].eqNullSafe(stored[key]), out[stamp].eqNullSafe(stored[stamp])] + \
                [out[p].eqNullSafe(stored[p]) for p in PARTITIONS]
@@ -125,8 +154,10 @@ def compact(spark: SparkSession, name: str, location: str, key: str = "id",
     """Rewrite silver table ``name`` to its newest version per ``key`` at a new location.
 
     The newest versions are written (partitioned by year and month, hot
-    months rebalanced) to ``location``, which must not exist yet; then the
-    table is registered again at that location. The files at the old
+    months rebalanced) to ``location``, which must not exist yet. Once they are
+    complete, a note at the old location names the new one, and the table is
+    registered there. Loads keep passing the first location and follow the
+    notes, so a stop at any step leaves the old or the new table whole. The files at the old
     location are left in place for their owner to remove. Returns the
     rows of the compacted table.
     """
@@ -138,9 +169,8 @@ def compact(spark: SparkSession, name: str, location: str, key: str = "id",
     obs = Observation(f"silver_compact_{uuid.uuid4().hex}")
     (current.observe(obs, F.count(F.lit(1)).alias("rows")).hint("rebalance", *PARTITIONS)
      .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(location))
-    ddl = ", ".join(f"`{c}` {t}" for c, t in table.dtypes if c not in PARTITIONS)
+    kinds, old = table.dtypes, _registered_location(spark, name)
+    spark.createDataFrame([(location,)], "path string").coalesce(1).write.text(f"{old}/_moved")
     spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl}, year string, month string) "
-              f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
-    spark.catalog.recoverPartitions(name)
+    _register(spark, name, kinds, location)
     return observed_rows(obs)

@@ -1,6 +1,7 @@
 """Hand-derived cases for extraction paging, silver versions, CSV fidelity and loads."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from procurelake.plans import load as ld
 from procurelake.plans import transform as tr
 from procurelake.sources import bronze, ledger, silver
 from procurelake.sources.domains import ISSUE, PUR, UnknownDomain
-from tests.rows import issue, pur, ts
+from tests.rows import grn, issue, pur, ts
 
 T0, T1, T2 = "2024-01-01 10:00:00", "2024-01-02 10:00:00.5", "2024-01-03 10:00:00"
 
@@ -247,3 +248,49 @@ def test_compaction_keeps_the_newest_version_and_old_files(spark, tmp_path):
     more = typed.where(F.col("value") == "a").withColumn("last_updated", F.lit(T2).cast("timestamp_ntz"))
     assert sv.append(spark, name, more) == 1
     assert spark.table(name).count() == 3
+
+
+def test_compacted_table_survives_a_lost_catalog_entry(spark, tmp_path):
+    from procurelake.sources import silver as sv
+    first = str(tmp_path / "issue")
+
+    def rows(*values):
+        return sv.typed(spark.createDataFrame(values, "id string, last_updated string, value string").select(
+            *[F.col(c) if c in ("id", "last_updated", "value") else F.lit(None).cast("string").alias(c)
+              for c in ISSUE.columns]), ISSUE)
+
+    name = sv.ensure_table(spark, "silver_moved_test", "issue", rows(("1", T0, "a")), first)
+    sv.append(spark, name, rows(("1", T0, "a"), ("1", T1, "b")))
+    sv.compact(spark, name, str(tmp_path / "compacted"))
+    sv.append(spark, name, rows(("2", T2, "c")))
+    spark.sql(f"DROP TABLE {name}")
+    sv.ensure_table(spark, "silver_moved_test", "issue", rows(("1", T0, "a")), first)
+    assert sorted((r["id"], r["value"]) for r in spark.table(name).collect()) == [(1, "b"), (2, "c")]
+
+
+def test_landing_files_of_any_age_are_read(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n, age in (("old", 11 * 365 * 86400), ("new", 0)):
+        f = landing / f"{n}.csv"
+        f.write_text(f"id\n{n}\n")
+        os.utime(f, (f.stat().st_mtime - age,) * 2)
+    q = (bronze.stream_landing(spark, str(landing), ["id"]).writeStream.format("memory").queryName("landed_ages")
+         .option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(r["id"] for r in spark.table("landed_ages").collect()) == ["new", "old"]
+
+
+def test_a_column_added_at_the_source_reaches_silver(spark, tmp_path):
+    layout = ld.LoadLayout(*(str(tmp_path / x) for x in ("ledger", "landing", "silver", "progress", "alerts")),
+                             database="silver_added_column_test")
+    _empty_ledger(spark, layout.ledger)
+    request = lambda i: spark.createDataFrame([(i, dt.datetime(2024, 5, i), "ISSUE", 10)],
+                                              "request_id bigint, requested_at timestamp_ntz, process string, row_limit bigint")
+    source = issue(spark, [{"id": 1, "last_updated": T0}])
+    others = {"PUR": pur(spark, []), "GRN": grn(spark, [])}
+    ld.run_requests(spark, request(1), others | {"ISSUE": source}, layout)
+    gained = issue(spark, [{"id": 2, "last_updated": T1}]).withColumn("remark", F.lit("checked"))
+    ld.run_requests(spark, request(2), others | {"ISSUE": gained}, layout)
+    rows = spark.table("silver_added_column_test.issue").select("id", "remark").collect()
+    assert sorted(map(tuple, rows)) == [(1, None), (2, "checked")]
