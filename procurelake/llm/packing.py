@@ -28,7 +28,7 @@ from .tables import saved
 #: Sequences packed in one task.
 GROUP_SEQUENCES = 16_384
 #: Words whose ids a worker remembers; those met again outlast twice as many.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class WordTokens:
@@ -121,7 +121,7 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
                     own = ids[at:at + capacity]
                     rows.append((doc, k, at, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32))[:len(fields)])
                 size += len(ids)
-                if size > 1 << 21:
+                if size > 1 << 19:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows, size = [], 0
             if rows:
