@@ -9,20 +9,21 @@ group share one trimmed key and hence one set of receipts, so the row
 that keeps the value is fixed before the join: the group's lowest order
 id paired with the key's earliest receipt (NULL dates last, then lowest
 receipt id). Both are grouped minima, combined map-side, so a hot order
-or item never collects in one task, and both are attached as flags
-through joins on the unique ids. The many-to-many pairing is an inner
-join on the trimmed keys plus a salt: a key holding more than
-``SALT_ROWS`` rows on either side is split over several tasks (that
-side's rows spread by a hash of their id, the other side's rows copied
-to each part), so a key holding a third of a table does not land in
-one task. Unmatched
-order lines come from an anti-join with the one-row-per-key receipt
-summary instead of an outer join.
+or item never collects in one task. The choice is attached to the order
+lines through one join on their unique id.
+
+The many-to-many pairing is one left join on the trimmed keys plus a salt:
+a key holding more than ``SALT_ROWS`` rows on either side is split over
+several tasks (that side's rows spread by a hash of their id, the other
+side's rows copied to each part), so a key holding a third of a table does
+not land in one task. Joins of rows with a one-row-per-key table are split
+the same way (:func:`join_per_key`). Rows without a full key match nothing
+and are spread by their id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_spaces
@@ -37,10 +38,42 @@ def with_trimmed_keys(df: DataFrame, order_col: str, item_col: str) -> DataFrame
 # Rows of one trimmed key (per side) handled by one task in the pairing
 # join; a side with more is split into ceil(n / SALT_ROWS) salts.
 SALT_ROWS = 1_000_000
+# Parts over which rows without a full key are spread.
+KEYLESS_PARTS = 1 << 16
+
+
+def own_part(id_col: str, parts: Column) -> Column:
+    """A row's part by a hash of its id; rows without a full key spread widely."""
+    keyed = F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()
+    return F.pmod(F.xxhash64(id_col), F.when(keyed, parts).otherwise(F.lit(KEYLESS_PARTS))).cast("int")
+
+
+def rows_per_key(rows: DataFrame, name: str) -> DataFrame:
+    """Number of rows of each full trimmed key."""
+    return (rows.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
+            .groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias(name)))
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, id_col: str, how: str,
+                 salt_rows: int = SALT_ROWS) -> DataFrame:
+    """Join rows to a table with one row per trimmed key, hot keys split over tasks.
+
+    Rows of a key with more than ``salt_rows`` of them are spread by their
+    id, and the key's one row is copied to each part. The broadcast table
+    holds at most one key per ``salt_rows`` rows.
+    """
+    keys = [ORDER_KEY, ITEM_KEY]
+    hot = F.broadcast(rows_per_key(rows, "_n").where(F.col("_n") > salt_rows)
+                      .select(*keys, F.ceil(F.col("_n") / F.lit(salt_rows)).cast("int").alias("_parts")))
+    parts = F.coalesce("_parts", F.lit(1))
+    spread = rows.join(hot, keys, "left").withColumn("_part", own_part(id_col, parts)).drop("_parts")
+    copies = (per_key.join(hot, keys, "left")
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts"))
+    return spread.join(copies, [*keys, "_part"], how).drop("_part")
 
 
 def receipt_key_summary(receipts: DataFrame) -> DataFrame:
-    """One row per trimmed receipt key: its earliest receipt and its receipt count.
+    """One row per trimmed receipt key: its earliest receipt.
 
     Input needs ``_order_key``, ``_item_key``, ``receipt_id``, ``grn_date``.
     """
@@ -48,9 +81,8 @@ def receipt_key_summary(receipts: DataFrame) -> DataFrame:
                            F.col("grn_date"), F.col("receipt_id")))
     return (receipts.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
             .groupBy(ORDER_KEY, ITEM_KEY)
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("receipts"))
-            .select(ORDER_KEY, ITEM_KEY, F.col("_first.receipt_id").alias("first_receipt_id"),
-                    "receipts"))
+            .agg(first.alias("_first"))
+            .select(ORDER_KEY, ITEM_KEY, F.col("_first.receipt_id").alias("first_receipt_id")))
 
 
 def hot_keys(order_counts: DataFrame, receipt_counts: DataFrame,
@@ -80,40 +112,44 @@ CELL = {"_order_salts": "_order_cell", "_receipt_salts": "_receipt_cell"}
 def _salted(df: DataFrame, hot: DataFrame, id_col: str, own: str, other: str) -> DataFrame:
     """Give each row its own salt (a hash of its id) and copy it once per salt of the other side."""
     j = df.join(F.broadcast(hot), [ORDER_KEY, ITEM_KEY], "left")
-    own_n = F.coalesce(F.col(own), F.lit(1))
     other_n = F.coalesce(F.col(other), F.lit(1))
-    return (j.withColumn(CELL[own], F.pmod(F.xxhash64(id_col), own_n).cast("int"))
+    return (j.withColumn(CELL[own], own_part(id_col, F.coalesce(F.col(own), F.lit(1))))
+            .withColumn("_copied", other_n > 1)
             .withColumn(CELL[other], F.explode(F.sequence(F.lit(0), other_n - 1)))
             .drop(own, other))
 
 
 def salt_receipts(receipts: DataFrame, hot: DataFrame) -> DataFrame:
     """Receipts with their grid cell: own salt by receipt id, copied over the order salts."""
-    return _salted(receipts, hot, "receipt_id", "_receipt_salts", "_order_salts")
+    return _salted(receipts, hot, "receipt_id", "_receipt_salts", "_order_salts").drop("_copied")
 
 
 def salt_orders(orders: DataFrame, hot: DataFrame) -> DataFrame:
-    """Order lines with their grid cell: own salt by order id, copied over the receipt salts."""
+    """Order lines with their grid cell: own salt by order id, copied over the receipt salts.
+
+    ``_copied`` marks lines that stand in several cells.
+    """
     return _salted(orders, hot, "order_id", "_order_salts", "_receipt_salts")
 
 
-def flag_first_line(orders: DataFrame) -> DataFrame:
-    """Mark the lowest order id of each untrimmed (order_number, item_code) group.
+def value_keepers(orders: DataFrame, summary: DataFrame) -> DataFrame:
+    """The (order line, receipt) that keeps the order value of each untrimmed group.
 
-    NULL codes form their own groups, as in SQL grouping.
+    One row per (order_number, item_code) group, NULL codes forming their own
+    groups: its lowest order id and its key's earliest receipt (NULL without any).
     """
-    firsts = (orders.groupBy("order_number", "item_code").agg(F.min("order_id").alias("order_id"))
-              .select("order_id", F.lit(True).alias("first_line")))
-    return (orders.join(firsts, "order_id", "left")
-            .withColumn("first_line", F.coalesce("first_line", F.lit(False))))
+    firsts = orders.groupBy("order_number", "item_code").agg(F.min("order_id").alias("order_id"))
+    return (with_trimmed_keys(firsts, "order_number", "item_code")
+            .join(summary, [ORDER_KEY, ITEM_KEY], "left")
+            .select("order_id", F.lit(True).alias("_first_line"), F.col("first_receipt_id").alias("_keeper")))
 
 
 def prepare_orders(orders: DataFrame, columns: list[str]) -> DataFrame:
-    """Order lines with ``order_id``, trimmed keys and the first-line flag."""
+    """Order lines with ``order_id`` and trimmed keys."""
     keep = ["id", "order_number", "item_code", *[c for c in columns
                                                  if c not in ("id", "order_number", "item_code")]]
     o = orders.select(*keep).withColumnRenamed("id", "order_id")
-    return flag_first_line(with_trimmed_keys(o, "order_number", "item_code"))
+    return with_trimmed_keys(o, "order_number", "item_code")
 
 
 def prepare_receipts(receipts: DataFrame, columns: list[str]) -> DataFrame:
@@ -125,14 +161,6 @@ def prepare_receipts(receipts: DataFrame, columns: list[str]) -> DataFrame:
     return with_trimmed_keys(r, "purchase_order_number", "receipt_item_code")
 
 
-def flag_first_receipt(receipts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Mark each trimmed key's earliest receipt, joining on the unique receipt id."""
-    firsts = summary.select(F.col("first_receipt_id").alias("receipt_id"),
-                            F.lit(True).alias("first_receipt"))
-    return (receipts.join(firsts, "receipt_id", "left")
-            .withColumn("first_receipt", F.coalesce("first_receipt", F.lit(False))))
-
-
 def reconcile(orders: DataFrame, receipts: DataFrame,
               order_columns: list[str], receipt_columns: list[str],
               salt_rows: int = SALT_ROWS) -> DataFrame:
@@ -143,51 +171,35 @@ def reconcile(orders: DataFrame, receipts: DataFrame,
     allocated value: the line's own value on its group's chosen row,
     ``'0'`` on every other row.
 
-    Both flags (first line of a group, first receipt of a key) are attached
-    through joins on the unique ids. A key with more than ``salt_rows``
-    receipts is salted: its receipts are spread over several tasks and its
-    order lines copied to each, so no task pairs more than about
-    ``salt_rows`` receipts of one key.
+    No task pairs more than about ``salt_rows`` rows of one key on each side.
     """
     o = prepare_orders(orders, [*order_columns, "order_value"])
     r = prepare_receipts(receipts, receipt_columns)
-    summary = receipt_key_summary(r)
-    keyed = r.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
-    r = flag_first_receipt(keyed, summary)
-    matched, unmatched = pair_on_keys(o, r, summary, salt_rows)
-    keeps = F.col("first_line") & F.col("first_receipt")
-    matched = matched.withColumn("allocated", F.when(keeps, F.col("order_value")).otherwise(F.lit("0")))
-
-    receipt_cols = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY, "first_receipt")]
-    for c, t in r.dtypes:
-        if c in receipt_cols:
-            unmatched = unmatched.withColumn(c, F.lit(None).cast(t))
-    unmatched = unmatched.withColumn(
-        "allocated", F.when(F.col("first_line"), F.col("order_value")).otherwise(F.lit("0")))
-
-    order_out = ["order_id", *[c for c in o.columns if c not in (
-        "order_id", ORDER_KEY, ITEM_KEY, "first_line", "order_value")]]
-    out_cols = [*order_out, *receipt_cols, "order_value", "allocated"]
-    return matched.select(*out_cols).unionByName(unmatched.select(*out_cols))
-
-
-def pair_on_keys(orders: DataFrame, receipts: DataFrame, summary: DataFrame,
-                 salt_rows: int = SALT_ROWS) -> tuple[DataFrame, DataFrame]:
-    """(matched pairs, unmatched order lines) on the trimmed keys, hot keys salted.
-
-    ``summary`` has one row per trimmed receipt key with its ``receipts``
-    count; receipts must have non-null keys. A key hot on either side is
-    split into a grid of (order salt, receipt salt) cells; each order line
-    sits in one order salt and is copied to every receipt salt, and the
-    other way round, so every pair meets in exactly one cell.
+    r = r.where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull())
+    keepers = value_keepers(o, receipt_key_summary(r))
+    paired = pair_on_keys(o.join(keepers, "order_id", "left"), r, rows_per_key(o, "order_lines"), salt_rows)
+    keeps = F.col("_first_line") & F.col("receipt_id").eqNullSafe(F.col("_keeper"))
+    order_out = [c for c in o.columns if c not in (ORDER_KEY, ITEM_KEY, "order_value")]
+    receipt_out = [c for c in r.columns if c not in (ORDER_KEY, ITEM_KEY)]
+    return paired.select(*order_out, *receipt_out, "order_value",
+                         F.when(keeps, F.col("order_value")).otherwise(F.lit("0")).alias("allocated"))
+
+
+def pair_on_keys(orders: DataFrame, receipts: DataFrame, order_counts: DataFrame,
+                 salt_rows: int = SALT_ROWS) -> DataFrame:
+    """Left join of order lines to receipts on the trimmed keys, hot keys salted.
+
+    Receipts must have full keys; ``order_counts`` has the ``order_lines`` of
+    each key. A key hot on either side is split into a grid of (order salt,
+    receipt salt) cells; each order line sits in one order salt and is copied
+    to every receipt salt, and the other way round, so every pair meets in
+    exactly one cell. A line is copied only if its key has receipts, so a
+    copy that finds none in its cell is dropped.
     """
-    order_counts = orders.groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias("order_lines"))
-    hot = hot_keys(order_counts, summary, salt_rows)
+    hot = hot_keys(order_counts, rows_per_key(receipts, "receipts"), salt_rows)
     cell = [ORDER_KEY, ITEM_KEY, *CELL.values()]
-    matched = (salt_orders(orders, hot).join(salt_receipts(receipts, hot), cell, "inner")
-               .drop(*CELL.values()))
-    unmatched = orders.join(summary.select(ORDER_KEY, ITEM_KEY), [ORDER_KEY, ITEM_KEY], "left_anti")
-    return matched, unmatched
+    return (salt_orders(orders, hot).join(salt_receipts(receipts, hot), cell, "left")
+            .where(F.col("receipt_id").isNotNull() | ~F.col("_copied")).drop("_copied", *CELL.values()))
 
 
 def trimmed_pairs(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
@@ -199,32 +211,29 @@ def trimmed_pairs(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_
                           "purchase_order_number", "item_code") \
         .where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()) \
         .select("receipt_id", ORDER_KEY, ITEM_KEY)
-    counts = r.groupBy(ORDER_KEY, ITEM_KEY).agg(F.count(F.lit(1)).alias("receipts"))
-    matched, unmatched = pair_on_keys(o, r, counts, salt_rows)
-    return matched.select("order_id", "receipt_id").unionByName(
-        unmatched.select("order_id", F.lit(None).cast("bigint").alias("receipt_id")))
+    return pair_on_keys(o, r, rows_per_key(o, "order_lines"), salt_rows).select("order_id", "receipt_id")
 
 
-def orphan_receipts(receipts: DataFrame, orders: DataFrame) -> DataFrame:
+def orphan_receipts(receipts: DataFrame, orders: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """Receipt lines no order line matches under the trimmed keys (dropped by the join)."""
     okeys = with_trimmed_keys(orders.select("order_number", "item_code"), "order_number", "item_code") \
         .select(ORDER_KEY, ITEM_KEY).where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()) \
         .distinct()
     r = with_trimmed_keys(receipts, "purchase_order_number", "item_code")
-    return r.join(okeys, [ORDER_KEY, ITEM_KEY], "left_anti").drop(ORDER_KEY, ITEM_KEY)
+    return join_per_key(r, okeys, "id", "left_anti", salt_rows).drop(ORDER_KEY, ITEM_KEY)
 
 
-def unmatched_order_lines(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def unmatched_order_lines(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """Order lines without any receipt under the trimmed keys (the open lines)."""
     rkeys = with_trimmed_keys(receipts.select("purchase_order_number", "item_code"),
                               "purchase_order_number", "item_code") \
         .select(ORDER_KEY, ITEM_KEY).where(F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()) \
         .distinct()
     o = with_trimmed_keys(orders, "order_number", "item_code")
-    return o.join(rkeys, [ORDER_KEY, ITEM_KEY], "left_anti").drop(ORDER_KEY, ITEM_KEY)
+    return join_per_key(o, rkeys, "id", "left_anti", salt_rows).drop(ORDER_KEY, ITEM_KEY)
 
 
-def receipt_lead_time(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def receipt_lead_time(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
     """Per order line with receipts: how many, the first dated one, and days to it.
 
     Receipts are summarised per trimmed key first (map-side combined), so the
@@ -237,6 +246,6 @@ def receipt_lead_time(orders: DataFrame, receipts: DataFrame) -> DataFrame:
                                                  F.min("grn_date").alias("first_grn_date"))
     o = with_trimmed_keys(orders.select("id", "order_number", "item_code", "order_date"),
                           "order_number", "item_code")
-    return (o.join(summary, [ORDER_KEY, ITEM_KEY], "inner")
+    return (join_per_key(o, summary, "id", "inner", salt_rows)
             .select("id", "order_number", "item_code", "order_date", "receipts", "first_grn_date",
                     F.datediff(F.to_date("first_grn_date"), F.to_date("order_date")).alias("lead_days")))

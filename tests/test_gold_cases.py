@@ -115,3 +115,25 @@ def test_aliases_can_show_only_the_newest_version(spark):
     gold.publish_views(spark)
     got = [(r.pur_order_number, r.pur_order_value) for r in spark.table("pur_grn").collect()]
     assert got == [("PO1", "7")]
+
+
+def test_lines_and_receipts_without_a_partner(spark):
+    from procurelake.operators import reconcile as rc
+    p = pur(spark, [
+        {"id": 1, "order_number": "PO1 ", "item_code": "I1", "order_date": "2024-01-01 09:00:00"},
+        {"id": 2, "order_number": "PO2", "item_code": "I1", "order_date": "2024-01-01 00:00:00"},
+        {"id": 3, "order_number": None, "item_code": "I1"},
+        {"id": 4, "order_number": "PO4", "item_code": "I1", "order_date": "2024-01-05 00:00:00"},
+    ])
+    g = grn(spark, [
+        {"id": 1, "purchase_order_number": "PO1", "item_code": " I1", "grn_date": "2024-01-03 01:00:00"},
+        {"id": 2, "purchase_order_number": "PO1", "item_code": "I1", "grn_date": "2024-01-09 00:00:00"},
+        {"id": 3, "purchase_order_number": "PO2", "item_code": "I2"},
+        {"id": 4, "purchase_order_number": None, "item_code": "I1"},
+        {"id": 5, "purchase_order_number": "PO4", "item_code": "I1", "grn_date": None},
+    ])
+    for salt_rows in (1, 1000):
+        assert sorted(r.id for r in rc.orphan_receipts(g, p, salt_rows).collect()) == [3, 4]
+        assert sorted(r.id for r in rc.unmatched_order_lines(p, g, salt_rows).collect()) == [2, 3]
+        lead = rc.receipt_lead_time(p, g, salt_rows).select("id", "receipts", "lead_days").collect()
+        assert sorted(map(tuple, lead)) == [(1, 2, 2), (4, 1, None)]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from procurelake.operators.reconcile import reconcile, trimmed_pairs
+from procurelake.operators.reconcile import receipt_lead_time, reconcile, trimmed_pairs, unmatched_order_lines
 from procurelake.sources.domains import GRN, PUR
 
 
@@ -68,3 +68,30 @@ def test_key_hot_on_both_sides_pairs_every_combination_once(spark):
     rec = reconcile(o, r, [], [], salt_rows=16)
     assert sorted(rec.select("order_id", "receipt_id", "allocated").collect()) == sorted(
         reconcile(o, r, [], [], salt_rows=10 ** 9).select("order_id", "receipt_id", "allocated").collect())
+
+
+def test_rows_of_a_hot_key_meet_its_summary_in_several_tasks(spark):
+    # made-up keys: a third of the lines carry one key, a sixth have none
+    number = F.when(F.col("id") % 3 == 0, F.lit("PO0")).when(F.col("id") % 6 == 1, F.lit(None)).otherwise(
+        F.concat(F.lit("PO"), (F.col("id") % 500).cast("string")))
+    o = _full(spark.range(6000).select("id", number.alias("order_number"), F.lit("I").alias("item_code")), PUR)
+    r = _full(spark.range(250).select("id", F.concat(F.lit("PO"), F.col("id").cast("string")).alias("purchase_order_number"),
+                                      F.lit("I").alias("item_code")), GRN)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        def tasks(df):
+            return df.select(F.spark_partition_id()).distinct().count()
+
+        lead = receipt_lead_time(o, r, salt_rows=100)
+        assert tasks(lead.where("order_number = 'PO0'")) > 1
+        assert sorted(lead.collect()) == sorted(receipt_lead_time(o, r).collect())
+        open_lines = unmatched_order_lines(o, r, salt_rows=100)
+        assert tasks(open_lines.where("order_number is null")) > 1
+        assert tasks(unmatched_order_lines(o, r.where("id > 0"), salt_rows=100).where("order_number = 'PO0'")) > 1
+        assert sorted(x.id for x in open_lines.collect()) == sorted(x.id for x in unmatched_order_lines(o, r).collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
