@@ -511,8 +511,7 @@ def source_upsert(spark, data_dir, run_ts: str = DEFAULT_RUN_TS):
     run = run_folder(spark, "upsert")
     orders = read_input(spark, data_dir, PUR.table)
     v = quality.checked_change_set(read_input(spark, data_dir, "pur_order_changes"), orders, run)
-    changes.upsert(orders, v, run_ts).write.parquet(f"{run}/{PUR.table}")
-    return spark.read.parquet(f"{run}/{PUR.table}").select(
+    return changes.upsert(orders, v, run, run_ts)[0].select(
         "id", "order_date", "item_code", "order_number", "order_value", "last_updated")
 
 

@@ -76,7 +76,8 @@ def ledger_file_audit(ledger: DataFrame, landed: DataFrame, domain: str = "ISSUE
     """Landed files against ledger records: counts, cursors, files without a record.
 
     ``landed`` has one row per landed line with ``dump_key``, ``id`` and
-    ``last_updated`` as text.
+    ``last_updated`` as text. A backfill leaves several files under one
+    record, whose key is their common pattern; they count as one landed unit.
     """
     files = (landed.groupBy(F.col("dump_key").alias("file"))
              .agg(F.count(F.lit(1)).alias("landed_rows"),
@@ -86,6 +87,11 @@ def ledger_file_audit(ledger: DataFrame, landed: DataFrame, domain: str = "ISSUE
             .groupBy(F.col("s3_key").alias("file"))
             .agg(F.max(F.struct(parse_cursor_text("date").alias("t"), F.col("last_id").alias("i"),
                                 F.col("record_count").alias("n"))).alias("r")))
+    patterns = recs.where(F.col("file").endswith("_*.csv")).select(F.col("file").alias("unit"))
+    files = (files.withColumn("_pattern", F.regexp_replace("file", r"_\d{5,}\.csv$", "_*.csv"))
+             .join(patterns, F.col("_pattern") == F.col("unit"), "left")
+             .groupBy(F.coalesce("unit", "file").alias("file"))
+             .agg(F.sum("landed_rows").alias("landed_rows"), F.max("m").alias("m")))
     j = files.join(recs, "file", "full_outer")
     status = (F.when(F.col("r").isNull(), F.lit("no_record"))
               .when(F.col("m").isNull(), F.lit("no_file"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.cursor import Cursor
-from ..sources import ledger, silver
+from ..sources import fs, ledger, silver
 from ..sources.domains import DOMAINS, is_known, resolve
 from . import extract as ex
 from . import gold
@@ -51,6 +51,24 @@ class LoadLayout:
         return f"{self.landing}/{domain}"
 
 
+def kept_below(spark: SparkSession, folder: str, database: str = "silver") -> LoadLayout:
+    """The state of a deployment below one folder; the first use starts an empty ledger."""
+    layout = LoadLayout(*(f"{folder}/{part}" for part in ("ledger", "landing", "silver", "checkpoints", "alerts")),
+                        database=database)
+    if not fs.exists(spark, layout.ledger):
+        ledger.init_ledger(spark.createDataFrame([], ledger.LEDGER_DDL), layout.ledger)
+    return layout
+
+
+def next_pages(spark: SparkSession, folder: str, sources: dict[str, DataFrame],
+               row_limit: int = DEFAULT_ROW_LIMIT, database: str = "silver") -> DataFrame:
+    """Load the next page of every domain, going on where the last run with ``folder`` stopped."""
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    requests = spark.createDataFrame([(n, now, name, row_limit) for n, name in enumerate(DOMAINS, 1)],
+                                     "request_id bigint, requested_at timestamp_ntz, process string, row_limit bigint")
+    return run_requests(spark, requests, sources, kept_below(spark, folder, database))
+
+
 def run_requests(spark: SparkSession, requests: DataFrame, sources: dict[str, DataFrame],
                  layout: LoadLayout, default_limit: int = DEFAULT_ROW_LIMIT,
                  publish: bool = False) -> DataFrame:

@@ -294,3 +294,27 @@ def test_a_column_added_at_the_source_reaches_silver(spark, tmp_path):
     ld.run_requests(spark, request(2), others | {"ISSUE": gained}, layout)
     rows = spark.table("silver_added_column_test.issue").select("id", "remark").collect()
     assert sorted(map(tuple, rows)) == [(1, None), (2, "checked")]
+
+
+def test_loads_carry_on_from_the_last_run(spark, tmp_path):
+    sources = {"PUR": _source(spark), "GRN": grn(spark, []), "ISSUE": issue(spark, [])}
+    state, db = str(tmp_path / "state"), "silver_kept_state_test"
+    for expected in ([1, 2], [1, 2, 3, 4]):
+        report = ld.next_pages(spark, state, sources, 2, db).collect()
+        assert [r.status for r in report] == ["loaded", "no_new_data", "no_new_data"]
+        assert sorted(r.id for r in spark.table(f"{db}.pur").collect()) == expected
+        spark.sql(f"DROP TABLE {db}.pur")  # as in a new application with an empty catalog
+
+
+def test_audit_takes_the_files_of_a_backfill_as_one_unit(spark):
+    from procurelake.operators.audit import ledger_file_audit
+    records = spark.createDataFrame(
+        [("ISSUE", "2024-01-03T00:00:00", 3, "ISSUE/dump_a_*.csv", 3), ("ISSUE", "2024-01-04T00:00:00", 4, "ISSUE/b.csv", 2)],
+        ledger.LEDGER_DDL)
+    landed = spark.createDataFrame(
+        [("ISSUE/dump_a_00000.csv", "1", "2024-01-01 00:00:00"), ("ISSUE/dump_a_00000.csv", "2", "2024-01-02 00:00:00"),
+         ("ISSUE/dump_a_00001.csv", "3", "2024-01-03 00:00:00"), ("ISSUE/b.csv", "4", "2024-01-04 00:00:00"),
+         ("ISSUE/c_00001.csv", "5", "2024-01-05 00:00:00")], "dump_key string, id string, last_updated string")
+    assert sorted(map(tuple, ledger_file_audit(records, landed).collect())) == [
+        ("ISSUE/b.csv", 1, 2, "count_mismatch", True), ("ISSUE/c_00001.csv", 1, None, "no_record", None),
+        ("ISSUE/dump_a_*.csv", 3, 3, "ok", True)]
