@@ -45,6 +45,8 @@ class WordTokens:
     _mark = "\x01"
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task on every core already; threads of the tokenizer would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.known, self.older = {}, {}
