@@ -4,7 +4,11 @@ A bounded sample is split into small, even clusters. Their centroids and a
 neighbour graph over them are the only part held in memory. Every vector is
 filed under its nearest centroid, and boundary vectors under several. A query
 walks the graph to its nearest centroids, keeps the lists whose distance is
-within a ratio of the nearest, and is compared with their vectors exactly.
+within a ratio of the nearest ones, and is compared with their vectors exactly.
+
+How many lists a query must open depends on the vectors and on the number of
+lists. So some queries are first compared with all vectors, and the lists that
+hold their true neighbours set the number and the ratio for all queries.
 
 Largest inner product becomes least distance by one more coordinate, which
 gives every vector the same length. Long lists are cut into parts, so that no
@@ -32,6 +36,12 @@ MAX_LISTS = 20_000
 #: Vectors of a list that one task compares with its queries.
 PART_ROWS = 20_000
 BATCH = 512
+#: Looking up a centroid through the graph takes about as long as comparing so many in a row.
+WALK_COST = 50
+#: Lists that every query opens; a single one may be its own vector's and hold no other.
+LEAST_LISTS = 8
+#: Queries that are compared with all vectors to see how many lists must be opened.
+TRIAL_QUERIES = 256
 
 
 def usable(vector: Column) -> Column:
@@ -96,6 +106,12 @@ class CentroidGraph:
     def nearest(self, x: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """About the ``beam`` nearest centroids of each row and their distances, nearest first."""
         beam = min(beam, len(self.centroids))
+        if len(self.centroids) <= WALK_COST * beam * self.near.shape[1]:
+            distance = self._distance(x, self.centroids)
+            found = np.argpartition(distance, beam - 1, axis=1)[:, :beam]
+            distance = np.sqrt(np.take_along_axis(distance, found, 1))
+            order = np.lexsort((found, distance))
+            return np.take_along_axis(found, order, 1), np.take_along_axis(distance, order, 1)
         start = self._distance(x, self.centroids[self.entries])
         best = self.entries[np.argsort(start, axis=1, kind="stable")[:, :beam]]
         while True:
@@ -111,13 +127,32 @@ class CentroidGraph:
             best = found
 
     def lists(self, vectors: np.ndarray, query: bool, most: int, ratio: float) -> Iterator[np.ndarray]:
-        """The lists of each vector: within ``ratio`` times the least distance, ``most`` at most."""
+        """The lists of each vector: within ``ratio`` times the least distance, ``most`` at most.
+
+        For a query the distance of the list number ``LEAST_LISTS`` counts as the least.
+        """
         for a in range(0, len(vectors), BATCH):
             own = vectors[a:a + BATCH]
-            x = (np.column_stack([own / np.linalg.norm(own, axis=1, keepdims=True), np.zeros(len(own))]) if query
-                 else _lifted(own, self.longest)).astype(np.float32)
-            for ids, far in zip(*self.nearest(x, most)):
-                yield ids[far <= ratio * far[0] + 1e-6]
+            for ids, far in zip(*self.nearest(self._placed(own, query), most)):
+                yield ids[far <= ratio * far[min(LEAST_LISTS, len(far)) - 1 if query else 0] + 1e-6]
+
+    def _placed(self, x: np.ndarray, query: bool) -> np.ndarray:
+        """Queries or vectors as unit vectors among the centroids."""
+        return (np.column_stack([x / np.linalg.norm(x, axis=1, keepdims=True), np.zeros(len(x))]) if query
+                else _lifted(x, self.longest)).astype(np.float32)
+
+    def needed(self, queries: np.ndarray, neighbours: np.ndarray, copies: int,
+               closure: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each query and one neighbour of it: how many lists to open, and to what ratio, to meet it."""
+        count, ratio = np.zeros(len(queries), dtype=np.int64), np.zeros(len(queries))
+        filed = self.lists(neighbours, False, copies, closure)
+        for a in range(0, len(queries), BATCH):
+            distance = np.sqrt(self._distance(self._placed(queries[a:a + BATCH], True), self.centroids))
+            least = min(LEAST_LISTS, len(self.centroids)) - 1
+            for i, (far, own) in enumerate(zip(distance, filed), a):
+                count[i] = (far <= far[own].min()).sum()
+                ratio[i] = far[own].min() / max(np.partition(far, least)[least], 1e-6)
+        return count, ratio
 
 
 def fit(vectors: DataFrame, sample_rows: int = SAMPLE) -> CentroidGraph | None:
@@ -163,17 +198,48 @@ def _compare(k: int):
     return run
 
 
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of the found rows of each query, ranked."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+
+
+def _breadth(rows: DataFrame, asked: DataFrame, graph: CentroidGraph, k: int, copies: int, closure: float,
+             recall: float) -> tuple[int, float]:
+    """How many lists to open, and to what ratio, for ``recall`` of the true neighbours of some queries."""
+    some = asked.orderBy(F.xxhash64(F.lit("trial"), "id"), "id").limit(TRIAL_QUERIES).toArrow()
+    compare = _compare(k)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from compare(some, pa.Table.from_batches([batch])).to_batches()
+
+    true = _nearest(rows.select("id", "vector").mapInArrow(compared, "query_id bigint, vec_id bigint, score double"), k)
+    pairs = (rows.join(F.broadcast(true.select("query_id", F.col("vec_id").alias("id"))), "id")
+             .select("query_id", "vector").toPandas())
+    if pairs.empty:
+        return 0, 0.0
+    queries = dict(zip(some["id"].to_pylist(), some["vector"].to_pylist()))
+    count, ratio = graph.needed(np.array([queries[i] for i in pairs["query_id"]], dtype=np.float64),
+                                np.array(pairs["vector"].tolist(), dtype=np.float64), copies, closure)
+    widest = float(np.quantile(ratio, (1 + recall) / 2, method="higher"))
+    count[ratio > widest] = len(graph.centroids)
+    return int(np.quantile(count, recall, method="higher")), widest
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
            vector_col: str = "embedding", copies: int = 6, closure: float = 1.15,
-           probes: int = 64, ratio: float = 1.2) -> DataFrame:
+           probes: int = 64, ratio: float = 1.2, recall: float = 0.96) -> DataFrame:
     """The ``k`` rows of largest inner product for each query, by ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A row is never its own neighbour. Ties go to the smaller id. Unusable
     vectors (see ``usable``), rows without id, and vectors of another length
     than the most common one take no part. Rows that repeat an id and a vector
-    count once. Fewer candidates than ``k`` give fewer rows. On vectors without
-    any clusters recall depends on ``copies`` and ``probes``: each true neighbour
-    must share one of ``copies`` lists with the ``probes`` that its query opens.
+    count once. Fewer candidates than ``k`` give fewer rows. A true neighbour is
+    found if one of its lists, ``copies`` at most, is among those that its query
+    opens. A query opens ``probes`` lists within ``ratio``, or as many more as it
+    takes to find the share ``recall`` of the true neighbours of a sample of queries.
     """
     def plain(df: DataFrame) -> DataFrame:
         return (df.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
@@ -191,6 +257,9 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
                 .where(F.col("_n") <= k + 1).drop("_n"))
     rows = saved(rows, "vectors")
     graph = fit(rows)
+    if graph is not None:
+        least, widest = _breadth(rows, asked, graph, k, copies, closure, recall)
+        probes, ratio = max(probes, least), max(ratio, widest)
     filed = saved(_filed(rows, graph, False, copies, closure), "postings")
     parts = filed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     parts = saved(parts, "lists")
@@ -200,10 +269,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
     found = (routed.select("list", "part", "id", "vector").groupBy("list", "part")
              .cogroup(filed.select("list", "part", "id", "vector").groupBy("list", "part"))
              .applyInArrow(_compare(k), "query_id bigint, vec_id bigint, score double"))
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return _nearest(found, k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,6 +28,19 @@ def test_search_finds_most_of_the_true_neighbours(spark):
     assert neighbours.search(few, few, k=10).count() == 6
 
 
+def test_search_opens_more_lists_where_there_are_many(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 5)
+    x = np.random.default_rng(2).normal(size=(6000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.search(df, df.where("vec_id % 40 = 1"), k=10).toPandas()
+    hits = 0
+    for q, found in got.groupby("query_id"):
+        true = x @ x[q]
+        true[q] = -np.inf
+        hits += len(set(np.argsort(-true)[:10]) & set(found["vec_id"]))
+    assert got["query_id"].nunique() == 150 and hits >= 0.9 * 1500
+
+
 def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 7)
     rows = [(i, f"http://h{i % 5}.example.org/p{i % 11}?q={i}", f"<p>{i % 40} é</p>" * (i % 4)) for i in range(100)]
