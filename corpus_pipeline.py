@@ -27,7 +27,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text is surely in one of the languages of the corpus."""
     model = language.train(docs.where(fold("doc_id") != 0))
-    return docs.where(language.identify(F.col("text"), model)["score"] >= 0.5)
+    return docs.where(language.identify(F.col("text"), model)["sure"])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

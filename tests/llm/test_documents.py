@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from procurelake.llm import language, mixing, near_duplicates, packing, quality, sharding, toxicity, words
 
 DOCS = "doc_id long, text string, lang string, source string, size long"
@@ -118,6 +119,14 @@ def test_language_on_held_out_texts(spark):
     assert documents(spark, rows[:2]).select(language.identify(F.col("text"), none)["lang"]).first()[0] == "und"
 
 
+def test_texts_in_no_learned_language_are_not_sure(spark):
+    learned = (("aa", "abcdeé"), ("bb", "cdefgh"))
+    rows = [(i + 1000 * k, prose(i + 1000 * k, 80, s), lang, "a") for k, (lang, s) in enumerate(learned) for i in range(100)]
+    other = [(5000 + i, prose(5000 + i, 80, s), None, "a") for i, s in enumerate(["mnopqr", "бвгдеж", "axyzwv"] * 10)]
+    kept = corpus_pipeline.known_language(spark, documents(spark, rows + other + ODD[:4]), "")
+    assert {r["doc_id"] for r in kept.collect()} - {None} == {i for i, *_ in rows}
+
+
 def test_quality_counts_and_classifier(spark):
     good = [(i, prose(i, 80), "en", "a") for i in range(120)]
     bad = [(1000 + i, " ".join(x + "$$$" for x in prose(5000 + i, 80).split()), "en", "a") for i in range(120)]
