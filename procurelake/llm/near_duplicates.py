@@ -16,13 +16,15 @@ One hash function serves everything. A document's sketch holds the least
 5. Groups that share members are joined into connected components.
 
 The proposal step can miss a link only if two sets over the threshold share
-less than half of their sketches (below 1e-7 for 64 hashes at 0.8). No
-partner, list or candidate is capped.
+less than half of their sketches (below 1e-7 for 64 hashes at 0.8), and the
+filter of step 3 only with a chance of 1e-8 (``MISSED``) for a pair right at the
+threshold. No partner, list or candidate is capped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,8 @@ from .components import components
 from .tables import saved
 
 SKETCH = 64
+#: Greatest chance that the sketches of two sets at the threshold rule their link out.
+MISSED = 1e-8
 #: Lists up to this length are turned into pairs.
 PAIR_LIST = 32
 #: Members of a block that one task compares.
@@ -155,16 +159,28 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     return pairs, long
 
 
+def _least_common(percent: int) -> list[int]:
+    """For each size of a union sketch the fewest common hashes that leave the threshold possible."""
+    p, least = percent / 100, []
+    for k in range(SKETCH + 1):
+        n, fewer = 0, (1 - p) ** k
+        while n < k and fewer <= MISSED:
+            n += 1
+            fewer += comb(k, n) * p ** n * (1 - p) ** (k - n)
+        least.append(n)
+    return least
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose union sketch leaves the threshold possible (4.5 standard deviations)."""
+    """Pairs whose union sketch leaves the threshold possible."""
     one = classes.select(F.col("rep").alias("a"), F.col("sketch").alias("sa"))
     two = classes.select(F.col("rep").alias("b"), F.col("sketch").alias("sb"))
-    p = percent / 100
+    least = F.array(*map(F.lit, _least_common(percent)))
     return (pairs.join(one, "a").join(two, "b")
             .withColumn("u", F.expr(f"slice(array_sort(array_union(sa, sb)), 1, {SKETCH})"))
             .withColumn("k", F.size("u"))
             .withColumn("both", F.size(F.array_intersect(F.array_intersect("u", "sa"), "sb")))
-            .where(F.col("both") >= p * F.col("k") - 4.5 * (p * (1 - p)) ** 0.5 * F.sqrt("k"))
+            .where(F.col("both") >= F.element_at(least, F.col("k") + 1))
             .select("a", "b"))
 
 

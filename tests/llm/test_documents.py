@@ -68,6 +68,14 @@ def test_near_duplicates_equal_brute_force(spark, width, monkeypatch):
         assert row["kept"] == (row["component_id"] == row["doc_id"])
 
 
+def test_only_hopeless_pairs_are_ruled_out_by_their_sketches(spark):
+    # Of 64 hashes 36 are common: a chance of about 1e-5 at the threshold. 20 are beyond any chance.
+    sketches = [(1, list(range(50))), (2, list(range(14, 64))), (3, list(range(30, 64)))]
+    classes = spark.createDataFrame(sketches, "rep long, sketch array<long>")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert [tuple(r) for r in near_duplicates._estimated(pairs, classes, 80).collect()] == [(1, 2)]
+
+
 def test_mix_meets_targets_and_repeats_short_sources(spark):
     rows = [(i, prose(i, 5 + i % 9), "en", s) for s, n in (("a", 300), ("b", 20), ("c", 10)) for i in range(n)] + ODD
     docs = documents(spark, rows)
