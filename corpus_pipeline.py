@@ -31,10 +31,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    dropped = saved(groups.where("not kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    An id may be missing or stand for several texts, so rows are told apart by
+    id and text. Of rows that repeat both, one is kept at most.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(keyed, id_col="_row", width=5, percent=80)
+    marked = saved(groups.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                   .where("not kept or n > 1"), "dropped")
+    out = keyed.join(marked.select("_row"), "_row", "left_anti")
+    repeated = marked.where("kept").select("_row")
+    if not repeated.isEmpty():
+        out = out.union(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return out.select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,6 +68,14 @@ def test_near_duplicates_equal_brute_force(spark, width, monkeypatch):
         assert row["kept"] == (row["component_id"] == row["doc_id"])
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c + " more"), (3, c), (4, d), (4, d), (4, d), (5, ""), (6, None)]
+    docs = documents(spark, [(i, t, "en", "a") for i, t in rows])
+    left = [r["text"] for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    assert sorted((t or "").removesuffix(" more") for t in left) == sorted([a, b, c, d, "", ""])
+
+
 def test_only_hopeless_pairs_are_ruled_out_by_their_sketches(spark):
     # Of 64 hashes 36 are common: a chance of about 1e-5 at the threshold. 20 are beyond any chance.
     sketches = [(1, list(range(50))), (2, list(range(14, 64))), (3, list(range(30, 64)))]
