@@ -36,7 +36,7 @@ MAX_LISTS = 20_000
 #: Vectors of a list that one task compares with its queries.
 PART_ROWS = 20_000
 BATCH = 512
-#: Looking up a centroid through the graph takes about as long as comparing so many in a row.
+#: With up to so many centroids for each one that a step through the graph looks at, all are compared instead.
 WALK_COST = 50
 #: Lists that every query opens; a single one may be its own vector's and hold no other.
 LEAST_LISTS = 8
