@@ -49,3 +49,27 @@ def month_key(ts: Column | str) -> Column:
     """Two-digit month of a zone-less timestamp as text (independent of the session zone)."""
     c = _c(ts)
     return F.when(c.isNotNull(), F.format_string("%02d", F.month(c)))
+
+
+def amount(col: Column | str, signed: bool = True) -> Column:
+    """Amount, quantity or rate held as text to decimal(21,6); NULL unless readable.
+
+    Readable is, without surrounding spaces, an optional minus sign (if
+    ``signed``), 1 to 15 digits and optionally a point and 1 to 6 digits.
+    """
+    c = trim_spaces(col)
+    pattern = rf"\A{'-?' if signed else ''}[0-9]{{1,15}}(\.[0-9]{{1,6}})?\z"
+    return F.when(c.rlike(pattern), c.try_cast("decimal(21,6)"))
+
+
+def product(*amounts: Column) -> Column:
+    """Amounts multiplied as a double; NULL if one of them is."""
+    out = amounts[0].cast("double")
+    for a in amounts[1:]:
+        out = out * a.cast("double")
+    return out
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of a zone-less timestamp's month."""
+    return F.trunc(_c(ts).cast("date"), "month")

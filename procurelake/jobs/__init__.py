@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.cursor import Cursor, after, cursor_text, export_stamp, parse_cursor_text
 from ..functions import text as tx
 from ..functions.text import month_key, parse_landed_timestamp, trim_spaces, year_key
-from ..operators import audit, changes, quality
+from ..operators import audit, changes, history, quality, spend, suppliers
 from ..operators import reconcile as rc
 from ..operators.numbering import global_row_number
 from ..operators import paging
@@ -204,6 +204,35 @@ def unmatched_order_lines(spark, data_dir):
         "id", "order_number", "item_code", "order_date", "order_value")
 
 
+def receipt_value_reconciliation(spark, data_dir):
+    """Each order line's value against the net amounts received for it: short, missing and excess receipts."""
+    s = _sources(spark, data_dir)
+    return rc.received_values(s["PUR"], s["GRN"])
+
+
+def cost_code_ledger(spark, data_dir):
+    """Value ordered, received and issued per cost code and month, from commitment to consumption."""
+    s = _sources(spark, data_dir)
+    return spend.cost_code_ledger(s["PUR"], s["GRN"], s["ISSUE"])
+
+
+def spend_cube(spark, data_dir):
+    """Order spend by supplier, item category and month, with every subtotal."""
+    return spend.spend_cube(read_input(spark, data_dir, PUR.table))
+
+
+def item_stock_movement(spark, data_dir):
+    """Quantity received, quantity issued and running balance of each item by month."""
+    s = _sources(spark, data_dir)
+    return spend.item_stock_movement(s["GRN"], s["ISSUE"])
+
+
+def supplier_duplicate_groups(spark, data_dir):
+    """Supplier codes grouped by the names they share, directly or through other codes."""
+    s = _sources(spark, data_dir)
+    return suppliers.duplicate_groups(s["PUR"], s["GRN"])
+
+
 def code_name_conflicts(spark, data_dir):
     """Master-list codes that carry two or more distinct names."""
     s = _sources(spark, data_dir)
@@ -567,6 +596,12 @@ def latest_version_per_id(spark, data_dir):
     return latest.select("id", "last_updated", "quantity", "value")
 
 
+def issue_version_history(spark, data_dir):
+    """Validity periods of each stock issue's landed versions."""
+    versions = history.landed_versions(read_input(spark, data_dir, "issue_bronze_rows"), ["quantity", "value"])
+    return history.validity(versions).select("id", "valid_from", "valid_to", "is_current", "quantity", "value")
+
+
 def _transform_all(spark, data_dir, name):
     run = run_folder(spark, name)
     base = _landed(spark, data_dir, run)

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import trim_spaces
+from ..functions.text import amount, trim_spaces
 
 ORDER_KEY, ITEM_KEY = "_order_key", "_item_key"
 
@@ -249,3 +249,28 @@ def receipt_lead_time(orders: DataFrame, receipts: DataFrame, salt_rows: int = S
     return (join_per_key(o, summary, "id", "inner", salt_rows)
             .select("id", "order_number", "item_code", "order_date", "receipts", "first_grn_date",
                     F.datediff(F.to_date("first_grn_date"), F.to_date("order_date")).alias("lead_days")))
+
+
+def received_values(orders: DataFrame, receipts: DataFrame, salt_rows: int = SALT_ROWS) -> DataFrame:
+    """Each order line's value beside the sum of the net amounts received on its trimmed keys.
+
+    Receipts and order lines are summed up per key first, so the join adds no
+    rows. ``sharing_lines`` tells how many lines the same receipts count for.
+    """
+    keyed = F.col(ORDER_KEY).isNotNull() & F.col(ITEM_KEY).isNotNull()
+    received = (with_trimmed_keys(receipts.select("purchase_order_number", "item_code", amount("net_amount").alias("_net")),
+                                  "purchase_order_number", "item_code").where(keyed)
+                .groupBy(ORDER_KEY, ITEM_KEY)
+                .agg(F.count(F.lit(1)).alias("receipts"), F.sum("_net").alias("received_value"),
+                     F.count_if(F.col("_net").isNull()).alias("unreadable_receipts")))
+    lines = with_trimmed_keys(orders.select("id", "order_number", "item_code", amount("order_value").alias("order_value")),
+                              "order_number", "item_code")
+    per_key = rows_per_key(lines, "sharing_lines").join(received, [ORDER_KEY, ITEM_KEY], "left")
+    exact = "decimal(38,6)"
+    value, got = F.col("order_value").cast(exact), F.coalesce("received_value", F.lit(0)).cast(exact)
+    return join_per_key(lines, per_key, "id", "left", salt_rows).select(
+        F.col("id").alias("order_id"), "order_number", "item_code", value.alias("order_value"),
+        F.coalesce("receipts", F.lit(0)).cast("bigint").alias("receipts"), got.alias("received_value"),
+        F.coalesce("unreadable_receipts", F.lit(0)).cast("bigint").alias("unreadable_receipts"),
+        (value - got).cast(exact).alias("difference"),
+        F.coalesce("sharing_lines", F.lit(1)).cast("bigint").alias("sharing_lines"))

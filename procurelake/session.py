@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE re-plans joins and splits skewed
 # partitions at run time. The session time zone is left alone: every time
@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     # RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch of rows for a Python worker is held by the executor and the worker
+    # at once. Long texts make the default of 64 MB a large part of both.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -54,3 +57,14 @@ def state_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the state root for one job run."""
     return f"{state_root(spark)}/procurelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a result to the shared state folder and read it back.
+
+    Cuts the lineage: later steps read finished files, which outlive the
+    executors that wrote them, and nothing before this point runs twice.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import math
 import os
 from collections import Counter
 
@@ -34,6 +35,17 @@ def multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _nearly(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal but for the last digits of sums of doubles."""
+    number = lambda v: isinstance(v, (int, float)) and not isinstance(v, bool)
+    doubles = {i for r in [*a, *b] for i, v in enumerate(r) if isinstance(v, float)}
+    rest = lambda r: repr([v for i, v in enumerate(r) if i not in doubles])
+    a, b = sorted(a, key=rest), sorted(b, key=rest)
+    return len(a) == len(b) and all(
+        rest(x) == rest(y) and all(x[i] == y[i] or number(x[i]) and number(y[i]) and math.isclose(x[i], y[i], rel_tol=1e-9, abs_tol=1e-6)
+                                   for i in doubles) for x, y in zip(a, b))
+
+
 def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> str | None:
     """None when equal; otherwise a short description of the difference."""
     cols, expected = duck(data_dir, sql)
@@ -44,5 +56,7 @@ def diff(spark_df, data_dir: str, sql: str, limit: int = 5) -> str | None:
     if a == b:
         return None
     extra, missing = a - b, b - a
+    if _nearly(list(extra.elements()), list(missing.elements())):
+        return None
     return (f"rows spark={len(got)} sql={len(expected)}; "
             f"only in spark: {list(extra.elements())[:limit]}; only in sql: {list(missing.elements())[:limit]}")
