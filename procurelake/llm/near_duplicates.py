@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import words as w
-from .components import components
-from .tables import saved
+from ..operators.components import components
+from ..session import saved
 
 SKETCH = 64
 #: Greatest chance that the sketches of two sets at the threshold rule their link out.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ngrams import decoded
-from .tables import saved
+from ..session import saved
 
 #: Sequences packed in one task.
 GROUP_SEQUENCES = 16_384
@@ -106,10 +106,12 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     ``definition`` is the tokenizer's JSON text. ``end_id`` closes each
     document, so a null or empty text is one piece of one token. Returns
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as
-    little-endian 32-bit numbers) and, if wanted, ``ids``.
+    little-endian 32-bit numbers) and, if wanted, ``ids`` and ``copy``: one
+    number for each row of ``docs``, new on every run, which tells the pieces of
+    repeated documents apart.
     """
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-              ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * with_ids
+              ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32())), ("copy", pa.int64())] * with_ids
     schema = pa.schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,11 +119,11 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc, text, copy in zip(batch["doc_id"].to_pylist(), batch["text"], batch["copy"].to_pylist()):
                 ids = np.append(tokens.ids(text.as_py()), np.uint32(end_id)).astype("<u4")
                 for k, at in enumerate(range(0, len(ids), capacity)):
                     own = ids[at:at + capacity]
-                    rows.append((doc, k, at, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32))[:len(fields)])
+                    rows.append((doc, k, at, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32), copy)[:len(fields)])
                 size += len(ids)
                 if size > 1 << 19:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -129,9 +131,10 @@ def token_pieces(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
+                        F.monotonically_increasing_id().alias("copy"))
             .mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-                        + ", ids array<int>" * with_ids))
+                        + ", ids array<int>, copy bigint" * with_ids))
 
 
 class SquaresPacker:
@@ -188,6 +191,17 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length",
             .mapInArrow(run, f"{schema}, sequence_id bigint, offset bigint"))
 
 
+def packed_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """All pieces of ``docs`` with their ids, ``sequence_id`` and ``offset``.
+
+    Packing moves only keys and lengths. The ids join the places found at the end.
+    """
+    pieces = saved(token_pieces(docs, definition, capacity=capacity, end_id=end_id), "pieces")
+    places = pack(pieces.select("copy", "piece", "length"), capacity, keys=("copy", "piece"))
+    return pieces.join(places.drop("length"), ["copy", "piece"]).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "copy", "ids")
+
+
 def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """JSON text of a tokenizer file; the folder defaults to TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:

@@ -31,8 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
-from .tables import saved
+from ..session import new_run_dir, saved
 
 BLOCK_LINES = 1000
 RECORD = "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"

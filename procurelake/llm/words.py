@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _RANDOM = np.random.Generator(np.random.PCG64(20240229))
 #: One random odd 64-bit number for each byte value.
