@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 
 from procurelake.llm import language, mixing, near_duplicates, packing, quality
 from procurelake.llm.samples import fold
-from procurelake.llm.tables import saved
+from procurelake.session import configure, saved
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that pass the fixed rules and the trained classifier."""
+    configure(spark)
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality.assess(F.col("text"), model)["kept"])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose text is surely in one of the languages of the corpus."""
+    configure(spark)
     model = language.train(docs.where(fold("doc_id") != 0))
     return docs.where(language.identify(F.col("text"), model)["sure"])
 
@@ -36,6 +38,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     An id may be missing or stand for several texts, so rows are told apart by
     id and text. Of rows that repeat both, one is kept at most.
     """
+    configure(spark)
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicates.near_duplicates(keyed, id_col="_row", width=5, percent=80)
     marked = saved(groups.groupBy(F.col("doc_id").alias("_row")).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
@@ -54,7 +57,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut documents into pieces and place them in sequences of 2048 tokens."""
-    return packing.pack(saved(packing.token_pieces(docs, packing.tokenizer_definition()), "pieces"))
+    configure(spark)
+    return packing.packed_documents(docs, packing.tokenizer_definition())
 
 
 STAGES: list[tuple[str, Stage]] = [
