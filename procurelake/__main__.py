@@ -10,6 +10,7 @@ result is written there as Parquet; otherwise the first rows are shown.
 
 loads the next N changed rows of every domain to silver. FOLDER keeps the
 cursors, landing files and silver tables, so the next run goes on from there.
+The gold views are published in database ``gold``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import inspect
 import sys
 
 from . import jobs
-from .plans.load import DEFAULT_ROW_LIMIT, next_pages
+from .plans.sync import sync
 from .sources.domains import DOMAINS, read_source
 
 
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--state", help="folder that keeps the state of loads between runs")
-    parser.add_argument("--rows", type=int, default=DEFAULT_ROW_LIMIT, help="rows a load takes of each domain")
+    parser.add_argument("--rows", type=int, default=5000, help="rows a load takes of each domain")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     names = job_names()
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"procurelake-{args.job}").getOrCreate())
     if args.job == "load":
         sources = {name: read_source(spark, name, args.data_dir) for name in DOMAINS}
-        result = next_pages(spark, args.state, sources, args.rows)
+        result = sync(spark, args.state, sources, args.rows)
     else:
         result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:

@@ -27,7 +27,7 @@ from ..plans import extract as ex
 from ..plans import gold
 from ..plans import load as ld
 from ..plans import transform as tr
-from ..session import configure, new_run_dir
+from ..session import configure, new_run_dir, saved
 from ..sources import bronze, fs, ledger, silver
 from ..sources.domains import DOMAINS, GRN, ISSUE, PUR, read_table, scan_domain
 from ..streaming import landing as stream
@@ -295,6 +295,25 @@ def gold_views_publish(spark, data_dir):
     return gold.row_counts(spark, views, "view_name")
 
 
+DELETE_LOGS = {"PUR": "pur_order_deletes", "GRN": "grn_deletes", "ISSUE": "issue_deletes"}
+
+
+def delete_propagation(spark, data_dir):
+    """Remove lines deleted at the source from silver, publish the gold views, return the lines left."""
+    run = run_folder(spark, "deletes")
+    names = _load_all_to_silver(spark, data_dir, run)
+    out = None
+    for d in DOMAINS.values():
+        table = names[d.silver_table]
+        gone = saved(changes.deleted_lines(spark.table(table), read_input(spark, data_dir, DELETE_LOGS[d.name])), "deleted")
+        silver.remove(spark, table, gone)
+        left = spark.table(table).select(F.lit(d.name).alias("domain"), "id", "last_updated")
+        out = left if out is None else out.unionByName(left)
+    gold.register_aliases(spark, names)
+    gold.publish_views(spark)
+    return out
+
+
 # ------------------------------------------------------ cursor & paging ----
 
 def _lead(df: DataFrame, first: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import month_key, parse_landed_timestamp, year_key
@@ -54,11 +54,81 @@ def live_location(spark: SparkSession, location: str) -> str:
     return location
 
 
+def _stored_columns(spark: SparkSession, location: str) -> list[tuple[str, str]]:
+    """Columns of the newest file at ``location``; columns are only ever added, so it has them all."""
+    newest = fs.newest_file(spark, location, ".parquet")
+    return [] if newest is None else [(c, t) for c, t in spark.read.parquet(newest).dtypes if c not in PARTITIONS]
+
+
+def _folder(year: str | None, month: str | None) -> str:
+    none = "__HIVE_DEFAULT_PARTITION__"
+    return f"year={year or none}/month={month or none}"
+
+
+def _point(spark: SparkSession, name: str, rewrite: str, partitions: list[tuple[str | None, str | None]]) -> None:
+    """Let the table read these partitions from a finished rewrite."""
+    for year, month in partitions:
+        path = f"{rewrite}/rows/{_folder(year, month)}"
+        fs.mkdirs(spark, path)  # a partition that lost all its rows has no files
+        spec = ", ".join(f"{k} = " + (f"'{v}'" if v else "null") for k, v in (("year", year), ("month", month)))
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec})")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{path}'")
+
+
+def rewrite(spark: SparkSession, name: str, rows: DataFrame, partitions: list[tuple[str | None, str | None]]) -> None:
+    """Give the (year, month) ``partitions`` of a silver table new contents; the others stay.
+
+    ``rows`` has all columns of the table. It is written beside the old files, which
+    stay for their owner to remove. The list of partitions is written last
+    and makes the rewrite count: a stop before that leaves the old table, and a later
+    application that registers the table follows the list.
+    """
+    location = _registered_location(spark, name)
+    folder = f"{location}/_rewritten/{len(fs.list_dirs(spark, f'{location}/_rewritten')) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    (rows.select(*spark.table(name).columns).hint("rebalance", *PARTITIONS)
+     .write.mode("errorifexists").partitionBy(*PARTITIONS).parquet(f"{folder}/rows"))
+    spark.createDataFrame(partitions, "year string, month string").coalesce(1).write.parquet(f"{folder}/partitions")
+    _point(spark, name, folder, partitions)
+    spark.catalog.refreshTable(name)
+
+
+def _follow_rewrites(spark: SparkSession, name: str, location: str) -> None:
+    """Point a newly registered table to the last finished rewrite of each partition."""
+    latest = {}
+    for folder in sorted(fs.list_dirs(spark, f"{location}/_rewritten")):
+        if fs.exists(spark, f"{folder}/partitions/_SUCCESS"):
+            latest |= {tuple(r): folder for r in spark.read.parquet(f"{folder}/partitions").collect()}
+    for folder in sorted(set(latest.values())):
+        _point(spark, name, folder, [p for p, f in latest.items() if f == folder])
+
+
+def in_partitions(partitions: list[tuple[str | None, str | None]]) -> Column:
+    """True for rows of these (year, month) partitions; the scan skips all others."""
+    out = F.lit(False)
+    for year, month in partitions:
+        out = out | (F.col("year").eqNullSafe(F.lit(year)) & F.col("month").eqNullSafe(F.lit(month)))
+    return out
+
+
+def remove(spark: SparkSession, name: str, ids: DataFrame, key: str = "id") -> int:
+    """Remove every version of the lines in ``ids``; return the number of rows removed.
+
+    Only the months that hold such rows are rewritten.
+    """
+    held = (spark.table(name).join(ids.select(key), key, "left_semi").groupBy(*PARTITIONS)
+            .agg(F.count(F.lit(1)).alias("rows")).collect())
+    if held:
+        months = [(r["year"], r["month"]) for r in held]
+        rewrite(spark, name, spark.table(name).where(in_partitions(months)).join(ids.select(key), key, "left_anti"), months)
+    return sum(r["rows"] for r in held)
+
+
 def _register(spark: SparkSession, name: str, columns: list[tuple[str, str]], location: str) -> None:
     ddl = ", ".join(f"`{c}` {t}" for c, t in columns if c not in PARTITIONS)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}, year string, month string) "
               f"USING parquet PARTITIONED BY (year, month) LOCATION '{location}'")
     spark.catalog.recoverPartitions(name)
+    _follow_rewrites(spark, name, location)
 
 
 def _registered_location(spark: SparkSession, name: str) -> str:
@@ -87,7 +157,8 @@ def ensure_table(spark: SparkSession, database: str, table: str, df: DataFrame,
         # the location instead of treating the table as new.
         fs.mkdirs(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        _register(spark, name, data_cols, location)
+        held = _stored_columns(spark, location)
+        _register(spark, name, held + [(c, t) for c, t in data_cols if c not in dict(held)], location)
     have = set(spark.table(name).columns)
     new = [(c, t) for c, t in data_cols if c not in have]
     if new:

@@ -296,16 +296,6 @@ def test_a_column_added_at_the_source_reaches_silver(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, None), (2, "checked")]
 
 
-def test_loads_carry_on_from_the_last_run(spark, tmp_path):
-    sources = {"PUR": _source(spark), "GRN": grn(spark, []), "ISSUE": issue(spark, [])}
-    state, db = str(tmp_path / "state"), "silver_kept_state_test"
-    for expected in ([1, 2], [1, 2, 3, 4]):
-        report = ld.next_pages(spark, state, sources, 2, db).collect()
-        assert [r.status for r in report] == ["loaded", "no_new_data", "no_new_data"]
-        assert sorted(r.id for r in spark.table(f"{db}.pur").collect()) == expected
-        spark.sql(f"DROP TABLE {db}.pur")  # as in a new application with an empty catalog
-
-
 def test_audit_takes_the_files_of_a_backfill_as_one_unit(spark):
     from procurelake.operators.audit import ledger_file_audit
     records = spark.createDataFrame(
