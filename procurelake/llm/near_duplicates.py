@@ -11,8 +11,9 @@ One hash function serves everything. A document's sketch holds the least
 3. Pairs from short lists are filtered by the sketch of their union. Long
    lists are not turned into pairs at all: all members meet in one block,
    together with the list's smallest id.
-4. Blocks compare full shingle sets and return each member's group. A block
-   over ``BLOCK_DOCS`` members is cut into parts of which every two meet.
+4. Blocks compare full shingle sets and return each member's group. An index of
+   each set's rarest shingles picks whom to compare, so unrelated members cost
+   little. A block over ``BLOCK_DOCS`` members is cut into parts of which every two meet.
 5. Groups that share members are joined into connected components.
 
 The proposal step can miss a link only if two sets over the threshold share
@@ -72,41 +73,58 @@ def _sketches(width: int):
     return run
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of several runs, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of its group's first member.
 
-    Groups are connected by links of at least ``percent`` similarity. Every
-    set is compared once with all sets that have no group yet.
+    Groups are connected by links of at least ``percent`` similarity. With the
+    rarest hashes first, two linked sets share one of their first few
+    (prefix filter). So a set is compared in full only with sets that are listed
+    under one of these, have about its size and no group yet.
     """
     size = np.array([len(s) for s in sets], dtype=np.int64)
-    names, ids = np.unique(np.concatenate(sets), return_inverse=True)
+    _, ids, shared = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     start = np.cumsum(size) - size
+    owner = np.repeat(np.arange(len(sets)), size)
+    order = np.lexsort((ids, shared[ids], owner))
+    first = size + (-percent * size // 100) + 1
+    listed = order[(np.arange(len(ids)) - start[owner] < first[owner]) & (shared[ids[order]] > 1)]
+    own, of_set = ids[listed], np.searchsorted(owner[listed], np.arange(len(sets) + 1))
+    by_id = np.argsort(own, kind="stable")
+    names, members = own[by_id], owner[listed][by_id]
+    of_id = np.searchsorted(names, np.arange(len(shared) + 1))
     group = np.full(len(sets), -1, dtype=np.int64)
-    free = np.arange(len(sets))
-    free_ids, free_start = ids, start
-    mark = np.zeros(len(names), dtype=np.int32)
+    mark = np.zeros(len(shared), dtype=bool)
+    left, kept = len(sets), len(sets)
     for seed in range(len(sets)):
         if group[seed] >= 0:
             continue
         group[seed] = seed
         queue = [seed]
+        left -= 1
         while queue:
             at = queue.pop()
-            own = ids[start[at]:start[at] + size[at]]
-            mark[own] = 1
-            common = np.add.reduceat(mark[free_ids], free_start)
-            mark[own] = 0
-            near = 100 * common >= percent * (size[free] + size[at] - common)
-            near &= group[free] < 0
-            group[free[near]] = seed
-            queue += free[near].tolist()
-            keep = group[free] < 0
-            if not keep.any():
-                return group
-            if keep.sum() < 0.9 * len(free):
-                free_ids = free_ids[np.repeat(keep, size[free])]
-                free = free[keep]
-                free_start = np.cumsum(size[free]) - size[free]
+            keys = own[of_set[at]:of_set[at + 1]]
+            near = members[_runs(of_id[keys], of_id[keys + 1] - of_id[keys])]
+            near = near[group[near] < 0]
+            near = np.unique(near[100 * np.minimum(size[near], size[at]) >= percent * np.maximum(size[near], size[at])])
+            if not len(near):
+                continue
+            mark[ids[start[at]:start[at] + size[at]]] = True
+            common = np.add.reduceat(mark[ids[_runs(start[near], size[near])]], np.cumsum(size[near]) - size[near], dtype=np.int64)
+            mark[ids[start[at]:start[at] + size[at]]] = False
+            near = near[100 * common >= percent * (size[near] + size[at] - common)]
+            group[near] = seed
+            queue += near.tolist()
+            left -= len(near)
+            if left < 0.9 * kept:  # lists without the sets that have a group
+                free = group[members] < 0
+                names, members, kept = names[free], members[free], left
+                of_id = np.searchsorted(names, np.arange(len(shared) + 1))
     return group
 
 

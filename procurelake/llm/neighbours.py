@@ -36,8 +36,10 @@ MAX_LISTS = 20_000
 #: Vectors of a list that one task compares with its queries.
 PART_ROWS = 20_000
 BATCH = 512
-#: With up to so many centroids for each one that a step through the graph looks at, all are compared instead.
-WALK_COST = 50
+#: Links of a centroid to its nearest ones, and to any others.
+NEAR_LINKS, FAR_LINKS = 24, 8
+#: Centroids that a walk keeps in view beyond those asked for (and one in 64 of all), and those whose links it follows at once.
+WIDER, STEP = 48, 8
 #: Lists that every query opens; a single one may be its own vector's and hold no other.
 LEAST_LISTS = 8
 #: Queries that are compared with all vectors to see how many lists must be opened.
@@ -86,45 +88,61 @@ class CentroidGraph:
     longest: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, longest: float, lists: int, degree: int = 24) -> CentroidGraph:
+    def fit(cls, sample: np.ndarray, longest: float, lists: int) -> CentroidGraph:
         """Cluster a sample into about ``lists`` even clusters and link their centroids."""
         random = np.random.default_rng(7)
         c = np.array(_even_clusters(_lifted(sample, longest), max(1, len(sample) // lists), random), dtype=np.float32)
-        degree = min(degree, len(c) - 1)
-        near = np.zeros((len(c), degree), dtype=np.int64)
+        return cls.over(c, longest, random)
+
+    @classmethod
+    def over(cls, c: np.ndarray, longest: float, random: np.random.Generator) -> CentroidGraph:
+        """Link each centroid to its nearest ones, and to a few anywhere that lead out of a dead end."""
+        close = min(NEAR_LINKS, len(c) - 1)
+        near = random.integers(0, len(c), (len(c), close + min(FAR_LINKS, len(c) - 1)))
         for a in range(0, len(c), BATCH):
             distance = cls._distance(c[a:a + BATCH], c)
             distance[np.arange(len(distance)), a + np.arange(len(distance))] = np.inf
-            if degree:
-                near[a:a + BATCH] = np.argpartition(distance, degree - 1, axis=1)[:, :degree]
+            if close:
+                near[a:a + BATCH, :close] = np.argpartition(distance, close - 1, axis=1)[:, :close]
         return cls(c, near, random.choice(len(c), min(len(c), 4 * math.isqrt(len(c)) + 1), replace=False), longest)
 
     @staticmethod
     def _distance(x: np.ndarray, c: np.ndarray) -> np.ndarray:
         return np.maximum((x ** 2).sum(axis=1)[:, None] + (c ** 2).sum(axis=1) - 2 * x @ c.T, 0)
 
-    def nearest(self, x: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """About the ``beam`` nearest centroids of each row and their distances, nearest first."""
-        beam = min(beam, len(self.centroids))
-        if len(self.centroids) <= WALK_COST * beam * self.near.shape[1]:
-            distance = self._distance(x, self.centroids)
-            found = np.argpartition(distance, beam - 1, axis=1)[:, :beam]
-            distance = np.sqrt(np.take_along_axis(distance, found, 1))
-            order = np.lexsort((found, distance))
-            return np.take_along_axis(found, order, 1), np.take_along_axis(distance, order, 1)
-        start = self._distance(x, self.centroids[self.entries])
-        best = self.entries[np.argsort(start, axis=1, kind="stable")[:, :beam]]
+    def nearest(self, x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """About the ``most`` nearest centroids of each row and their distances, nearest first.
+
+        The walk starts at the best of the entries. Each step follows the links of the
+        nearest centroids not yet followed, and ends when all on a list wider than the result have been.
+        """
+        count, most = len(self.centroids), min(most, len(self.centroids))
+        width = min(count, most + WIDER + count // 64)
+        length = (self.centroids ** 2).sum(axis=1)
+        row = np.arange(len(x))[:, None]
+        met = np.zeros((len(x), count), dtype=bool)
+        met[:, self.entries] = True
+        found = np.tile(self.entries, (len(x), 1))
+        distance = self._distance(x, self.centroids[self.entries])
+        followed = np.zeros(found.shape, dtype=bool)
         while True:
-            seen = np.sort(np.concatenate([best, self.near[best].reshape(len(x), -1)], axis=1), axis=1)
-            distance = np.sqrt(np.maximum(
-                2 - 2 * np.einsum("ij,ikj->ik", x, self.centroids[seen])
-                + (self.centroids[seen] ** 2).sum(axis=2) - 1, 0))
-            distance[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
-            order = np.argsort(distance, axis=1, kind="stable")[:, :beam]
-            found, distance = np.take_along_axis(seen, order, 1), np.take_along_axis(distance, order, 1)
-            if found.shape == best.shape and (found == best).all():
-                return found, distance
-            best = found
+            order = np.argsort(distance, axis=1, kind="stable")[:, :width]
+            found, distance, followed = (np.take_along_axis(v, order, 1) for v in (found, distance, followed))
+            step = np.argsort(followed, axis=1, kind="stable")[:, :STEP]
+            if np.take_along_axis(followed | np.isinf(distance), step, 1).all():
+                return found[:, :most], np.sqrt(distance[:, :most])
+            np.put_along_axis(followed, step, True, 1)
+            links = np.sort(self.near[np.take_along_axis(found, step, 1)].reshape(len(x), -1), axis=1)
+            old = met[row, links]
+            old[:, 1:] |= links[:, 1:] == links[:, :-1]
+            met[row, links] = True
+            at, place = np.nonzero(~old)
+            new = links[at, place]
+            far = np.full(links.shape, np.inf, dtype=np.float32)
+            far[at, place] = np.maximum(
+                (x ** 2).sum(axis=1)[at] + length[new] - 2 * np.einsum("ij,ij->i", x[at], self.centroids[new]), 0)
+            found, distance = np.concatenate([found, links], axis=1), np.concatenate([distance, far], axis=1)
+            followed = np.concatenate([followed, np.zeros(links.shape, dtype=bool)], axis=1)
 
     def lists(self, vectors: np.ndarray, query: bool, most: int, ratio: float) -> Iterator[np.ndarray]:
         """The lists of each vector: within ``ratio`` times the least distance, ``most`` at most.

@@ -44,16 +44,22 @@ def storage(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), re.sub("^file:/*", "/", path)
 
 
-def _written(folder: str, name: str, parts: Iterator[bytes]) -> str:
-    """Write a file under a name of this attempt, then give it its own name."""
+def _own_name(kind: str) -> str:
+    """A file name that no other attempt at this or another task uses.
+
+    What a task returns names its files. A second attempt at it, which may get
+    rows in another order, can't change files that the first one's result names.
+    """
+    task = TaskContext.get()
+    return f"{kind}-{task.partitionId():06d}-{task.taskAttemptId()}"
+
+
+def _write(folder: str, name: str, parts: Iterator[bytes]) -> None:
     store, root = storage(folder)
     store.create_dir(root, recursive=True)
-    attempt = f"{root}/.{name}.{TaskContext.get().taskAttemptId()}"
-    with store.open_output_stream(attempt) as out:
+    with store.open_output_stream(f"{root}/{name}", compression=None) as out:
         for part in parts:
             out.write(part)
-    store.move(attempt, f"{root}/{name}")
-    return name
 
 
 def url_key(url: str | None) -> str:
@@ -123,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     schema = pa.schema([("key", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, lines = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", []
+        name, lines = f"{_own_name('pages')}.warc.gz", []
 
         def members() -> Iterator[bytes]:
             at = 0
@@ -134,7 +140,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                     lines.append((capture_key(url, page_id), name, at, len(member)))
                     at += len(member)
                     yield member
-        _written(folder, name, members())
+        _write(folder, name, members())
         for a in range(0, len(lines), 10_000):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*lines[a:a + 10_000]), schema)],
                                              schema=schema)
@@ -147,7 +153,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str]]:
     """Write the blocks and directories; return (first key, name) of each index file in key order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, directory = f"index-{TaskContext.get().partitionId():06d}", []
+        name, directory = _own_name("index"), []
 
         def blocks() -> Iterator[bytes]:
             lines: list[tuple] = []
@@ -165,8 +171,8 @@ def write_index(captures: DataFrame, folder: str) -> list[tuple[str, str]]:
                         at, lines = at + len(packed), []
             if lines:
                 yield block()
-        _written(folder, f"{name}.blocks", blocks())
-        _written(folder, f"{name}.directory", iter([zlib.compress(json.dumps(directory).encode())]))
+        _write(folder, f"{name}.blocks", blocks())
+        _write(folder, f"{name}.directory", iter([zlib.compress(json.dumps(directory).encode())]))
         yield pa.RecordBatch.from_pydict({"first": [d[0] for d in directory[:1]], "name": [name] * len(directory[:1])},
                                          schema=pa.schema([("first", pa.string()), ("name", pa.string())]))
 

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -68,6 +69,16 @@ def test_near_duplicates_equal_brute_force(spark, width, monkeypatch):
         assert row["kept"] == (row["component_id"] == row["doc_id"])
 
 
+def test_pages_of_one_template_are_not_all_compared():
+    # Three fifths of every set come from the template, so no two sets reach the threshold.
+    draw = np.random.default_rng(8)
+    template = draw.integers(0, 1 << 62, 120)
+    sets = [np.unique(np.append(template, draw.integers(0, 1 << 62, 80))) for _ in range(20_000)]
+    began = time.process_time()
+    assert len(set(near_duplicates.linked(sets, 80))) == len(sets)
+    assert time.process_time() - began < 30
+
+
 def test_one_row_of_each_text_stays_whatever_its_id(spark):
     a, b, c, d = (prose(i, 60) for i in range(4))
     rows = [(1, a), (2, a), (2, b), (None, c), (None, c + " more"), (3, c), (4, d), (4, d), (4, d), (5, ""), (6, None)]

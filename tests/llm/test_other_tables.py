@@ -4,6 +4,8 @@ import hashlib
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from procurelake.llm import chat, neighbours, warc
 
@@ -41,6 +43,31 @@ def test_search_opens_more_lists_where_there_are_many(spark, monkeypatch):
     assert got["query_id"].nunique() == 150 and hits >= 0.9 * 1500
 
 
+@pytest.mark.parametrize("count", [1, 5, 300, 9000])
+def test_the_walk_finds_the_nearest_centroids(count):
+    random = np.random.default_rng(count)
+    unit = lambda x: (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    c, x = unit(random.normal(size=(count, 33))), unit(random.normal(size=(400, 33)))
+    graph = neighbours.CentroidGraph.over(c, 1.0, random)
+    true = np.argsort(-x @ c.T, axis=1, kind="stable")
+    for most in (6, 64):
+        found, distance = graph.nearest(x, most)
+        assert found.shape == (400, min(most, count)) and (np.diff(distance, axis=1) >= 0).all()
+        assert (found[:, 0] == true[:, 0]).mean() >= 0.95
+        assert np.mean([np.isin(a, b).mean() for a, b in zip(true[:, :most], found)]) >= 0.95
+
+
+def test_a_second_attempt_leaves_the_first_archive_alone(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", f"text {i}") for i in range(50)], "page_id long, url string, html string")
+    folder = str(tmp_path)
+    captures = warc.write_archives(pages, folder)
+    files = {f: f.read_bytes() for f in tmp_path.glob("pages-*")}
+    warc.write_archives(pages.orderBy(F.desc("page_id")), folder)  # the same tasks once more, rows in another order
+    assert all(f.read_bytes() == old for f, old in files.items()) and len(list(tmp_path.glob("pages-*"))) > len(files)
+    got = warc.look_up(pages, folder, warc.write_index(captures, folder), with_payload=True).collect()
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in got} == {i: f"text {i}" for i in range(50)}
+
+
 def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_LINES", 7)
     rows = [(i, f"http://h{i % 5}.example.org/p{i % 11}?q={i}", f"<p>{i % 40} é</p>" * (i % 4)) for i in range(100)]
