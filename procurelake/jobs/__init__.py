@@ -26,6 +26,7 @@ from ..operators.survivorship import conform, longest_label, pairs
 from ..plans import extract as ex
 from ..plans import gold
 from ..plans import load as ld
+from ..plans import repair as rp
 from ..plans import transform as tr
 from ..session import configure, new_run_dir, saved
 from ..sources import bronze, fs, ledger, silver
@@ -227,6 +228,17 @@ def item_stock_movement(spark, data_dir):
     return spend.item_stock_movement(s["GRN"], s["ISSUE"])
 
 
+def purchase_price_changes(spark, data_dir):
+    """Each order line's price against the last one agreed for the same item."""
+    return spend.price_changes(read_input(spark, data_dir, PUR.table))
+
+
+def stock_valuation(spark, data_dir):
+    """Receipts still in stock by first in, first out, with their value."""
+    s = _sources(spark, data_dir)
+    return spend.stock_valuation(s["GRN"], s["ISSUE"])
+
+
 def supplier_duplicate_groups(spark, data_dir):
     """Supplier codes grouped by the names they share, directly or through other codes."""
     s = _sources(spark, data_dir)
@@ -621,6 +633,20 @@ def issue_version_history(spark, data_dir):
     return history.validity(versions).select("id", "valid_from", "valid_to", "is_current", "quantity", "value")
 
 
+def silver_repair(spark, data_dir):
+    """Build issue silver from the landed rows, then repair it from the source without its deleted lines."""
+    run = run_folder(spark, "repair")
+    landed = read_input(spark, data_dir, "issue_bronze_rows")
+    newest = sv.latest_per_key(silver.typed(landed, ISSUE, ["dump_key"]).where("id is not null and last_updated is not null"),
+                               "id", ["last_updated", "dump_key"]).drop("dump_key")
+    name = silver.ensure_table(spark, silver_database(), ISSUE.silver_table, newest, f"{run}/silver/issue")
+    silver.append(spark, name, newest, replay_safe=False)
+    source = read_input(spark, data_dir, ISSUE.table).select(*ISSUE.columns)
+    gone = changes.deleted_lines(source, read_input(spark, data_dir, DELETE_LOGS["ISSUE"]))
+    return rp.repair(spark, name, source.join(gone, "id", "left_anti")).select(
+        "id", "action", "silver_last_updated", "source_last_updated")
+
+
 def _transform_all(spark, data_dir, name):
     run = run_folder(spark, name)
     base = _landed(spark, data_dir, run)

@@ -3,7 +3,7 @@
 Amounts are text at the source. Each report reads them with one rule
 (:func:`procurelake.functions.text.amount`) and counts what it can't read, so
 that a wrong sum shows. All reports are grouped sums, combined before the
-shuffle; the only windows run over months of one item.
+shuffle; windows run over the months of one item, and longer orders are cut into ranges.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import amount, month_start, product, trim_spaces
+from .running import before_each
 from .survivorship import key_not_null, longest_label, pairs
 
 CUBE_KEYS = ("supplier_code", "item_category_code", "month")
@@ -81,3 +82,39 @@ def cost_code_ledger(orders: DataFrame, receipts: DataFrame, issues: DataFrame)
                            "cost_code", "cost_name")
     return (months.join(labels, "cost_code")
             .select("cost_code", "month", F.col("cost_name").alias("cost_project_name"), *names, "unreadable_lines"))
+
+
+def price_changes(orders: DataFrame) -> DataFrame:
+    """Each order line's price beside the last one agreed before it for the same item, from any supplier."""
+    price = product(amount("rate", signed=False), amount("exchange_rate", signed=False))
+    lines = orders.select(F.col("id").alias("order_id"), "item_code", "supplier_code", price.alias("price"), "um", "order_date",
+                          trim_spaces("item_code").alias("_item"))
+    placed = F.col("_item").isNotNull() & F.col("order_date").isNotNull()
+    agreed = F.when(placed & (F.col("price") > 0), F.struct("order_id", "supplier_code", "price"))
+    found = before_each(lines.withColumn("agreed", agreed), ["_item", "um"], [F.col("order_date"), F.col("order_id")],
+                        lasts=["agreed"]).withColumn("last", F.when(placed, F.col("agreed_before")))
+    return found.select("order_id", "item_code", "supplier_code", "price", F.col("last.order_id").alias("previous_id"),
+                        F.col("last.supplier_code").alias("previous_supplier"), F.col("last.price").alias("previous_price"),
+                        (F.col("price") / F.col("last.price")).alias("price_ratio"))
+
+
+def stock_valuation(receipts: DataFrame, issues: DataFrame) -> DataFrame:
+    """Receipt lines that are still in stock, first in, first out, with quantity and value left.
+
+    An item's issues stand before its receipts as one negative quantity. A
+    receipt is left over as far as the running sum is above zero after it.
+    """
+    def quantity(col: str) -> Column:
+        return F.coalesce(amount(col, signed=False), F.lit(0)).cast("decimal(38,6)")
+
+    item = trim_spaces("item_code").alias("item_code")
+    used = (key_not_null(issues, ["item_code"]).groupBy(item, "um").agg((-F.sum(quantity("quantity"))).cast("decimal(38,6)").alias("qty")))
+    came = key_not_null(receipts, ["item_code"]).select(
+        F.col("id").alias("grn_id"), item, "um", "grn_date", quantity("challan_qty").alias("qty"),
+        product(amount("rate", signed=False), amount("exchange_rate", signed=False)).alias("price"))
+    order = [F.col("grn_id").isNotNull(), F.col("grn_date").asc_nulls_last(), F.col("grn_id")]
+    stock = before_each(came.unionByName(used, allowMissingColumns=True), ["item_code", "um"], order, sums=["qty"])
+    left = F.least("qty", F.greatest(F.lit(0), F.col("qty_before") + F.col("qty"))).cast("decimal(38,6)")
+    return (stock.where("grn_id is not null").withColumn("remaining_qty", left).where("remaining_qty > 0")
+            .select("grn_id", "item_code", "um", "grn_date", "remaining_qty",
+                    (F.col("remaining_qty").cast("double") * F.col("price")).alias("stock_value")))

@@ -9,7 +9,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from procurelake.functions.text import amount
-from procurelake.operators import history, reconcile, spend, suppliers
+from procurelake.operators import history, reconcile, running, spend, suppliers
 from tests.rows import grn, issue, pur, ts
 
 APRIL, MAY, JULY = dt.date(2024, 4, 1), dt.date(2024, 5, 1), dt.date(2024, 7, 1)
@@ -120,3 +120,38 @@ def test_suppliers_are_grouped_over_long_chains(spark):
         assert got.pop(alone) == (alone, 1, 0)
     assert set(got.values()) == {("S000", 60, 2)} and len(got) == 58
     assert suppliers.duplicate_groups(orders.limit(0), grn(spark, [])).select(F.count("*")).first()[0] == 0
+
+
+def test_running_values_cross_the_ranges_of_a_long_group(spark):
+    rows = [("hot" if i % 3 else None, i * 7 % 300, i % 5, i if i % 10 == 0 else None) for i in range(300)] + [("few", 1, 2, None)]
+    df = spark.createDataFrame(rows, "g string, o int, n long, v long").repartition(5)
+    got = running.before_each(df, ["g"], [F.col("o")], sums=["n"], lasts=["v"]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        before = sorted(((o, n, v) for g, o, n, v in rows if g == r["g"] and o < r["o"]), key=lambda x: x[0])
+        assert r["n_before"] == sum(n for _, n, _ in before)
+        assert r["v_before"] == next((v for *_, v in reversed(before) if v is not None), None)
+
+
+def test_prices_are_compared_with_the_last_agreed_one(spark):
+    line = {"item_code": "A", "um": "KG", "exchange_rate": "2"}
+    orders = pur(spark, [
+        {**line, "id": 1, "order_date": "2024-01-02", "rate": "5", "supplier_code": "S1"},
+        {**line, "id": 2, "order_date": "2024-01-02", "rate": "0", "supplier_code": "S2"},
+        {**line, "id": 3, "order_date": "2024-01-03", "rate": "6", "item_code": " A"},
+        {**line, "id": 4, "order_date": None, "rate": "6"}, {**line, "id": 5, "order_date": "2024-01-09", "rate": "-1"}])
+    got = sorted(map(tuple, spend.price_changes(orders).collect()))
+    assert got == [(1, "A", "S1", 10.0, None, None, None, None), (2, "A", "S2", 0.0, 1, "S1", 10.0, 0.0),
+                   (3, " A", None, 12.0, 1, "S1", 10.0, 1.2), (4, "A", None, 12.0, None, None, None, None),
+                   (5, "A", None, None, 3, None, 12.0, None)]
+
+
+def test_stock_consists_of_the_last_receipts(spark):
+    line = {"item_code": "A", "um": None, "rate": "3", "exchange_rate": "1"}
+    receipts = grn(spark, [{**line, "id": 1, "grn_date": None, "challan_qty": "4"}, {**line, "id": 2, "grn_date": "2024-01-01", "challan_qty": "10"},
+                           {**line, "id": 3, "grn_date": "2024-02-01", "challan_qty": "10", "rate": "?"},
+                           {**line, "id": 4, "item_code": "B", "grn_date": "2024-02-01", "challan_qty": "1"}])
+    issues = issue(spark, [{"id": 1, "item_code": "A ", "quantity": "7"}, {"id": 2, "item_code": "A", "quantity": "6.5"},
+                           {"id": 3, "item_code": "B", "quantity": "1"}])
+    got = sorted((r["grn_id"], r["remaining_qty"], r["stock_value"]) for r in spend.stock_valuation(receipts, issues).collect())
+    assert got == [(1, D(4), 12.0), (3, D("6.5"), None)]

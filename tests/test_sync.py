@@ -7,11 +7,13 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from procurelake.functions.cursor import Cursor
 from procurelake.operators import changes
-from procurelake.plans import gold, published, sync
+from procurelake.plans import extract, gold, published, repair, sync
 from procurelake.plans import transform as tr
 from procurelake.sources import silver
 from procurelake.sources.domains import DOMAINS, PUR
+from procurelake.streaming import landing
 from tests.rows import grn, issue, pur, ts
 
 #: One scheduled run, or a look at the views, as an application of its own.
@@ -56,6 +58,17 @@ def test_separate_applications_go_on_from_the_state(spark, tmp_path):
     assert application("views") == [["S1", "Firm One"], ["S2", "Firm 2"], ["S3", "Firm 3"], ["S4", "Firm 4"]]
 
 
+def test_streams_carry_columns_added_at_the_source(spark, tmp_path):
+    rows = frames(spark)["PUR"].withColumn("bin", F.concat(F.lit("B"), "id"))
+    extract.extract(spark, rows, "PUR", f"{tmp_path}/ledger", f"{tmp_path}/landing", None, cursor=Cursor.start())
+    query, _ = landing.start_continuous_load(spark, f"{tmp_path}/landing/PUR", "PUR", "silver_stream_test", f"{tmp_path}/silver",
+                                             f"{tmp_path}/progress", available_now=True, extra_columns=["bin"])
+    query.awaitTermination()
+    landing.merge_current_state(spark, f"{tmp_path}/landing/PUR", "PUR", f"{tmp_path}/state", f"{tmp_path}/merged", extra_columns=["bin"])
+    for df in (spark.table("silver_stream_test.pur"), landing.current_state(spark, f"{tmp_path}/state")):
+        assert sorted((r["id"], r["bin"]) for r in df.collect()) == [(i, f"B{i}") for i in range(1, 5)]
+
+
 def _files(folder):
     return {str(p) for part in ("ledger", "landing", "silver") for p in (folder / part).rglob("*") if p.is_file()}
 
@@ -115,6 +128,20 @@ def test_deleted_lines_leave_silver_and_restored_ones_stay(spark, tmp_path):
     assert ids(third) == [1, 1, 4, 6]
 
 
+def test_repair_adds_replaces_and_removes(spark, tmp_path):
+    day = lambda m: f"2024-{m:02}-01T00:00:00"
+    old = pur(spark, [{"id": i, "um": "KG", "last_updated": day(i)} for i in range(1, 5)])
+    name = silver_table(spark, old, "silver_repair_test", f"{tmp_path}/pur")
+    source = pur(spark, [{"id": 1, "um": "KG", "last_updated": day(1)}, {"id": 2, "um": "", "last_updated": day(2)},
+                         {"id": 3, "um": "KG", "last_updated": "2023-12-01T00:00:00"}, {"id": 9}])
+    assert sorted(map(tuple, repair.repair(spark, name, source).collect())) == [
+        (2, "replaced", ts(day(2)), ts(day(2))), (3, "replaced", ts(day(3)), ts("2023-12-01T00:00:00")),
+        (4, "removed", ts(day(4)), None), (9, "added", None, None)]
+    now = spark.table(name).select(*PUR.columns)
+    assert now.exceptAll(source).isEmpty() and source.exceptAll(now).isEmpty()
+    assert repair.repair(spark, name, source).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_permanent_views_equal_the_session_views(spark, request, folder, tmp_path):
     from procurelake import jobs
