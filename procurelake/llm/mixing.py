@@ -52,9 +52,9 @@ def targets(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     level = F.when(F.col("weight") > 0,
                    (F.col("total") - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(onward))
     return (sizes.withColumn("total", F.sum("source_size").over(everything).cast("double"))
-            .withColumn("level", level)
+            .withColumns({"level": level, "place": F.row_number().over(order)})
             .withColumn("level", F.min(F.when(F.col("level") <= F.col("fills_at"),
-                                              F.struct("fills_at", "level"))).over(everything)["level"])
+                                              F.struct("place", "level"))).over(everything)["level"])
             .withColumn("target", F.when(F.col("weight") == 0, 0.0)
                         .otherwise(F.least("most", F.coalesce(F.col("level") * F.col("weight"), F.col("most")))))
             .select("source", "source_size", "target"))
@@ -89,7 +89,8 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
     the cut. ``weights`` has (source, weight); without it the weights 1, 2
     and 3 take turns. A source without weight gets nothing. Null is a source
     of its own, a null text has size 0, and repeated rows share the cut
-    between them evenly. An empty table gives an empty result.
+    between them evenly. An empty table gives an empty result. An input column
+    named ``mix`` is replaced.
     """
     size = word_count(F.col(text_col)) if size_col is None else F.coalesce(F.col(size_col), F.lit(0)).cast("bigint")
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -108,25 +109,31 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
     extra = (F.when(F.col("key") < F.col("cut_key"), F.col("size"))
              .when(F.col("key") == F.col("cut_key"), F.col("cut_words")).otherwise(0))
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("s")))
-            .select("row.*", F.struct("size", "source_size", "target",
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], F.struct("size", "source_size", "target",
                                       (F.col("epochs") * F.col("size") + extra).cast("bigint").alias("taken"))
                     .alias("mix")))
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                    **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, the last one cut to its share.
 
-    Has the columns of ``docs``. Documents of size 0 carry no words and are left out.
+    Has the columns of ``docs``, whatever their names. Documents of size 0 carry no words and are left out.
     """
-    taken = mix(docs, text_col=text_col, **options).where("mix.taken > 0")
+    own = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    text = own[text_col]
+    if options.get("size_col"):
+        options["size_col"] = own[options["size_col"]]
+    taken = mix(docs.toDF(*own.values()), id_col=own[id_col], source_col=own[source_col], text_col=text,
+                **options).where("mix.taken > 0")
     parts = taken.withColumn("mix", F.explode(F.expr(
         "transform(sequence(1, int((mix.taken + mix.size - 1) div mix.size)), "
         "i -> least(mix.size, mix.taken - (i - 1) * mix.size))"
         )))
-    whole = F.col("mix") >= word_count(F.col(text_col))
-    start = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
+    whole = F.col("mix") >= word_count(F.col(text))
+    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)),
                                  F.lit(1), F.col("mix").cast("int")), "")
-    return parts.withColumn(text_col, F.when(whole, F.col(text_col)).otherwise(start)).select(*docs.columns)
+    return parts.withColumn(text, F.when(whole, F.col(text)).otherwise(start)).select(*own.values()).toDF(*own)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

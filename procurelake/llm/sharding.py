@@ -54,6 +54,7 @@ def _among(parent: Column, draws: dict[str, Column]) -> Column:
 def place(df: DataFrame, key_col: str, tree: Tree, col: str = "shard") -> DataFrame:
     """Add the shard number of each row; equal keys (null is one) share a shard.
 
+    An input column named ``col`` is replaced. An empty table stays empty.
     The tree is part of the plan: meant for up to some thousand shards. Shards
     of weight 0 get no rows, and one shard at least must have weight.
     """
@@ -72,17 +73,19 @@ def numbered(df: DataFrame, shard_col: str, order: list[str], col: str = "slot")
     """Number the rows of each shard from 0 without gaps, in a hash order of ``order``.
 
     Rows are counted by 4096 ranges of the hash and numbered inside a range,
-    so no task holds a whole shard. Equal rows get numbers in any order.
+    so no task holds a whole shard. Equal rows get numbers in any order. An
+    input column named ``col`` is replaced; an empty table stays empty.
     """
-    keyed = saved(df.withColumn("_key", F.xxhash64(*order))
-                  .withColumn("_range", F.shiftright("_key", 64 - RANGE_BITS)), "shards")
-    before = Window.partitionBy(shard_col).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (keyed.groupBy(shard_col, "_range").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n"))
-    inside = Window.partitionBy(shard_col, "_range").orderBy("_key", *order)
-    return (keyed.withColumn("_place", F.row_number().over(inside) - 1).join(starts, [shard_col, "_range"])
-            .withColumn(col, (F.col("_start") + F.col("_place")).cast("bigint"))
-            .drop("_key", "_range", "_start", "_place"))
+    keyed = saved(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(shard_col).alias("shard"),
+                            F.xxhash64(*order).alias("key"))
+                  .withColumn("range", F.shiftright("key", 64 - RANGE_BITS)), "shards")
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (keyed.groupBy("shard", "range").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    inside = Window.partitionBy("shard", "range").orderBy("key", *[F.col("row")[c] for c in order])
+    return (keyed.withColumn("place", F.row_number().over(inside) - 1).join(starts, ["shard", "range"])
+            .select(*[F.col("row")[c].alias(c) for c in df.columns if c != col],
+                    (F.col("start") + F.col("place")).cast("bigint").alias(col)))
 
 
 def document_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
