@@ -1,13 +1,17 @@
 """Toxicity from the nearest labelled examples by TF-IDF cosine.
 
 Terms are whole words and short word beginnings, so that inflected forms meet.
-Only terms tied to a label (G-test) are kept: the cosine of whole documents
-would follow the many words that say nothing about toxicity. A block-max
+Every term of the examples counts. Its TF-IDF weight is multiplied by how
+strongly it is tied to the label (G statistic): the plain cosine of whole
+documents follows the many words that say nothing about toxicity. A block-max
 inverted index of the examples returns the exact nearest ones: for each term
 and block of examples it holds the greatest weight, and blocks whose bound
 cannot reach the neighbours found so far are never opened. The neighbours vote
 by their similarity, and rows kept out of the index turn votes into
 probabilities.
+
+Repeated rows are scored alike, and an empty table gives an empty result.
+Memory is about forty bytes for each byte of the longest text.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,10 @@ from .samples import fold, per_class
 from ..session import saved
 
 PREFIXES = (4, 5, 6)
-BLOCK = 64
+#: Examples in a block of the index.
+BLOCK = 256
+#: Terms in at least one of this many examples are stored as full rows.
+COMMON = 16
 #: All ASCII characters but letters and digits.
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -39,103 +47,140 @@ def _terms(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([h for h, _ in parts]), np.concatenate([t for _, t in parts])
 
 
-def _term_counts(texts: pd.Series) -> pd.Series:
-    """The distinct terms of each text with their number, as an array of structs."""
-    out, texts = [], texts.tolist()
+def _term_counts(texts: pd.Series) -> pd.DataFrame:
+    """The distinct terms of each text and how often each occurs."""
+    terms, counts, texts = [], [], texts.tolist()
     for a, b in w.blocks(texts):
         hashes, text = _terms(texts[a:b])
         for i in range(b - a):
-            own, n = np.unique(hashes[text == i].view(np.int64), return_counts=True)
-            out.append([{"term": t, "n": c} for t, c in zip(own.tolist(), n.tolist())])
-    return pd.Series(out)
+            own, n = np.unique(hashes[text == i], return_counts=True)
+            terms.append(own.view(np.int64))
+            counts.append(n.astype(np.int32))
+    return pd.DataFrame({"terms": terms, "counts": counts})
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges one after another, and how long each range is."""
+    size = ends.astype(np.int64) - starts
+    return np.repeat(starts - np.cumsum(size) + size, size) + np.arange(size.sum()), size
+
+
+def label_tie(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other: int) -> np.ndarray:
+    """G statistic of terms that ``toxic`` and ``other`` examples hold: 0 if they tell nothing of the label."""
+    held, everyone = toxic + other, all_toxic + all_other
+    tie = np.zeros(len(held))
+    for seen, expected in ((toxic, held * all_toxic), (other, held * all_other),
+                           (all_toxic - toxic, (everyone - held) * all_toxic),
+                           (all_other - other, (everyone - held) * all_other)):
+        some = seen > 0
+        tie[some] += 2 * seen[some] * np.log(seen[some] * everyone / expected[some])
+    return np.where(tie > 1e-9, tie, 0.0)
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in a block-max inverted index."""
+    """Labelled examples as unit vectors of weighted terms in a block-max inverted index."""
 
-    terms: np.ndarray  # uint64, sorted
-    idf: np.ndarray
     ids: np.ndarray  # of the examples
     toxic: np.ndarray
+    terms: np.ndarray  # uint64, sorted
+    value: np.ndarray  # of each term: inverse document frequency times tie to the label
     slope: float = 0.0
     intercept: float = -10.0
 
     def build(self, example: np.ndarray, term: np.ndarray, n: np.ndarray) -> ExampleIndex:
-        """Add postings: example ``example[i]`` holds the term number ``term[i]`` ``n[i]`` times."""
-        weight = (1 + np.log(n)) * self.idf[term]
-        weight /= np.sqrt(np.bincount(example, weight ** 2, len(self.ids)))[example]
+        """Add postings: example ``example[i]`` holds the term number ``term[i]`` ``n[i]`` times.
+
+        A term in every ``COMMON``-th example or more is in all blocks, so that
+        no bound could skip one: it gets a full row of weights instead.
+        """
+        weight = (1 + np.log(n)) * self.value[term]
+        used = weight > 0
+        example, term, weight = example[used], term[used], weight[used]
+        weight = (weight / np.sqrt(np.bincount(example, weight ** 2, len(self.ids)))[example]).astype(np.float32)
+        common = np.bincount(term, minlength=len(self.terms)) * COMMON >= max(len(self.ids), 1)
+        self.row = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)
+        self.rows = np.zeros((int(common.sum()), len(self.ids)), dtype=np.float32)
+        full = common[term]
+        self.rows[self.row[term[full]], example[full]] = weight[full]
+        example, term, weight = example[~full], term[~full], weight[~full]
         order = np.lexsort((example, term))
-        self.example, self.weight, term = example[order], weight[order], term[order]
+        self.example, self.weight, term = example[order].astype(np.int32), weight[order], term[order]
         cell = term.astype(np.int64) * (len(self.ids) // BLOCK + 1) + self.example // BLOCK
-        self.first = np.flatnonzero(np.diff(cell, prepend=-1))
-        self.last = np.append(self.first[1:], len(cell))
-        self.most = np.maximum.reduceat(self.weight, self.first) if len(cell) else self.weight
-        self.block = self.example[self.first] // BLOCK
-        self.of_term = np.searchsorted(term[self.first], np.arange(len(self.terms) + 1))
-        self.seen = np.zeros(1 << 16, dtype=bool)
-        self.seen[self.terms & np.uint64(0xFFFF)] = True
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.most = np.maximum.reduceat(self.weight, first) if len(cell) else self.weight
+        self.block = self.example[first] // BLOCK
+        self.of_term = np.searchsorted(term[first], np.arange(len(self.terms) + 1)).astype(np.int32)
+        self.first = np.append(first, len(cell)).astype(np.int32)
         return self
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Examples with the ``k`` greatest positive cosines, and those (ties to the first example)."""
-        lists = [np.arange(self.of_term[t], self.of_term[t + 1]) for t in term]
-        cells = np.concatenate(lists)
-        share = np.repeat(weight, [len(x) for x in lists])
-        bound = np.bincount(self.block[cells], share * self.most[cells], len(self.ids) // BLOCK + 1)
+    def neighbours(self, texts: Sequence[bytes | None], k: int):
+        """For each text the examples with the ``k`` greatest positive cosines, and those (ties to the first)."""
+        vectors = list(self.vectors(texts))
+        common = np.zeros((len(vectors), len(self.rows)), dtype=np.float32)
+        for own, (term, weight) in zip(common, vectors):
+            in_row = self.row[term] >= 0
+            own[self.row[term[in_row]]] = weight[in_row]
+        near = np.zeros((len(vectors), -(-max(len(self.ids), 1) // BLOCK) * BLOCK), dtype=np.float32)
+        near[:, :len(self.ids)] = common @ self.rows
+        for own, (term, weight) in zip(near, vectors):
+            rare = self.row[term] < 0
+            yield self._nearest(own, term[rare], weight[rare], k)
+
+    def _nearest(self, near: np.ndarray, term: np.ndarray, weight: np.ndarray,
+                 k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Complete the cosines ``near`` by the rarer terms, in blocks that may hold one of the nearest."""
+        cells, size = _ranges(self.of_term[term], self.of_term[term + 1])
+        share, block = np.repeat(weight, size), self.block[cells]
+        by_block = near.reshape(-1, BLOCK)
+        bound = by_block.max(axis=1) + np.bincount(block, share * self.most[cells], len(by_block))
         ranked = np.argsort(-bound, kind="stable")
-        place = np.empty_like(ranked)
-        place[ranked] = np.arange(len(ranked))
-        by_rank = np.argsort(place[self.block[cells]], kind="stable")
-        cells, share = cells[by_rank], share[by_rank]
-        cell_rank = place[self.block[cells]]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        at, step = 0, 4
-        while at < len(ranked) and bound[ranked[at]] > 0:
-            if len(best) == k and bound[ranked[at]] < score[-1] - 1e-12:
-                break
-            a, b = np.searchsorted(cell_rank, [at, at + step])
-            size = self.last[cells[a:b]] - self.first[cells[a:b]]
-            posting = np.repeat(self.first[cells[a:b]] - np.cumsum(size) + size, size) + np.arange(size.sum())
-            found, where = np.unique(self.example[posting], return_inverse=True)
-            best = np.append(best, found)
-            score = np.append(score, np.bincount(where, np.repeat(share[a:b], size) * self.weight[posting]))
-            keep = np.lexsort((best, -score))[:k]
-            best, score = best[keep], score[keep]
-            at, step = at + step, 2 * step
-        return best, score
+        at, step, least = 0, k // BLOCK + 4, 0.0
+        while at < len(ranked) and bound[ranked[at]] >= least - 1e-5:
+            opened = np.zeros(len(bound), dtype=bool)
+            opened[ranked[at:at + step]] = True
+            now = opened[block]
+            posting, size = _ranges(self.first[cells[now]], self.first[cells[now] + 1])
+            near += np.bincount(self.example[posting], np.repeat(share[now], size) * self.weight[posting], len(near))
+            at, step = at + step, 4 * step
+            done = by_block[ranked[:at]].ravel()
+            least = np.partition(done, -k)[-k] if len(done) >= k else 0.0
+        found = (ranked[:at, None] * BLOCK + np.arange(BLOCK)).ravel()
+        score = near[found].astype(float).round(6)
+        found, score = found[score > 0], score[score > 0]
+        if len(found) > k:
+            reach = score >= np.partition(score, -k)[-k]
+            found, score = found[reach], score[reach]
+        keep = np.lexsort((found, -score))[:k]
+        return found[keep], score[keep]
 
     def vectors(self, texts: Sequence[bytes | None]):
-        """Term numbers and unit weights of each text, known terms only."""
+        """Term numbers and unit weights of each text; terms that tell nothing of the label have none."""
         hashes, text = _terms(texts)
-        maybe = self.seen[hashes & np.uint64(0xFFFF)]
-        hashes, text = hashes[maybe], text[maybe]
-        term = np.searchsorted(self.terms, hashes)
-        known = self.terms[np.minimum(term, len(self.terms) - 1)] == hashes if len(self.terms) else maybe[:0]
+        term = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
+        known = self.terms[term] == hashes if len(self.terms) else np.zeros(len(hashes), dtype=bool)
+        known[known] = self.value[term[known]] > 0
         pairs, n = np.unique(text[known] * np.int64(1 << 32) + term[known], return_counts=True)
-        term, weight = pairs & 0xFFFFFFFF, 1 + np.log(n)
+        term = pairs & 0xFFFFFFFF
+        weight = (1 + np.log(n)) * self.value[term]
         ends = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         for a, b in zip(ends[:-1], ends[1:]):
-            own = weight[a:b] * self.idf[term[a:b]]
-            yield term[a:b], own / np.sqrt((own ** 2).sum()) if b > a else own
+            yield term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum()) if b > a else weight[a:b]
 
     def votes(self, texts: Sequence[bytes | None], k: int):
         """(vote from -1 to 1, neighbours, their similarity) of each text."""
         for a, b in w.blocks(texts):
-            for term, weight in self.vectors(texts[a:b]):
-                best, score = self.nearest(term, weight, k) if len(term) else (term, weight)
+            for best, score in self.neighbours(texts[a:b], k):
                 yield float((score * (2 * self.toxic[best] - 1)).sum()) / k, best, score
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", docs_per_class: int = 3000, max_terms: int = 4000,
-          least_tie: float = 12.0, neighbours: int = 15) -> ExampleIndex:
+          label_col: str = "toxic", docs_per_class: int = 3000, neighbours: int = 15) -> ExampleIndex:
     """Index labelled documents (1 toxic, 0 not).
 
-    About ``docs_per_class`` documents of each label are read, whole. One fold
-    in five of them only calibrates. Of the terms whose G statistic with the
-    label is at least ``least_tie``, the ``max_terms`` strongest are used. With
-    one label only, every score is 0.
+    About ``docs_per_class`` documents of each label are read, whole, and all
+    their terms are indexed. One fold in five of them only calibrates. With one
+    label only, every score is 0.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("y in (0, 1)")
     sample = per_class(marked, "y", "id", docs_per_class)
@@ -143,29 +188,20 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     texts = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
                   .join(F.broadcast(sample), "id").withColumn("aside", F.crc32(F.concat(
                       F.lit("aside"), F.col("id").cast("string")).cast("binary")) % 5 == 0), "examples")
-    counts_of = F.pandas_udf(_term_counts, "array<struct<term: bigint, n: bigint>>")
-    held = saved(texts.where("not aside").select("id", "y", F.explode(counts_of("text")).alias("t"))
-                 .select("id", "y", "t.*"), "terms")
-    examples = texts.where("not aside").select("id", "y").orderBy("id", "y").toPandas()
-    toxic, other = int((examples["y"] == 1).sum()), int((examples["y"] == 0).sum())
-    index = ExampleIndex(np.zeros(0, np.uint64), np.zeros(0), examples["id"].to_numpy(), examples["y"].to_numpy())
+    counts_of = F.pandas_udf(_term_counts, "terms array<bigint>, counts array<int>")
+    held = (texts.where("not aside").select("id", "y", counts_of("text").alias("t")).select("id", "y", "t.*")
+            .toArrow().sort_by([("id", "ascending"), ("y", "ascending")]).combine_chunks())
+    ids, y = held["id"].to_numpy(), held["y"].to_numpy()
+    toxic, other = int((y == 1).sum()), int((y == 0).sum())
     if not toxic or not other:
-        return index.build(*(np.zeros(0, np.int64),) * 3)
-    part = lambda x, all_n: f"({x} + 1e-9) * ln(({x} + 1e-9) / (a + b + 1e-9) * {toxic + other}D / {all_n}D)"
-    rest = lambda x, all_n: (f"({all_n} - {x} + 1e-9) * ln(({all_n} - {x} + 1e-9) / ({toxic + other} - a - b + 1e-9)"
-                             f" * {toxic + other}D / {all_n}D)")
-    tied = (held.groupBy("term").agg(F.sum("y").alias("a"), F.sum(1 - F.col("y")).alias("b"))
-            .withColumn("tie", F.expr(f"2 * ({part('a', toxic)} + {part('b', other)} + {rest('a', toxic)}"
-                                      f" + {rest('b', other)})"))
-            .where(F.col("tie") >= least_tie).orderBy(F.desc("tie"), "term").limit(max_terms))
-    chosen = tied.select("term", (F.col("a") + F.col("b")).alias("df")).toPandas()
-    chosen["term"] = chosen["term"].to_numpy(np.int64).view(np.uint64)
-    chosen = chosen.sort_values("term")
-    index.terms = chosen["term"].to_numpy()
-    index.idf = np.log(1 + len(examples) / chosen["df"].to_numpy(float))
-    rows = held.join(F.broadcast(tied.select("term")), "term").select("id", "term", "n").toPandas()
-    index.build(np.searchsorted(index.ids, rows["id"].to_numpy()),
-                np.searchsorted(index.terms, rows["term"].to_numpy(np.int64).view(np.uint64)), rows["n"].to_numpy())
+        none = np.zeros(0, np.int64)
+        return ExampleIndex(ids, y, none.view(np.uint64), np.zeros(0)).build(none, none, none)
+    example = np.repeat(np.arange(len(ids)), pc.list_value_length(held["terms"]).to_numpy())
+    terms, term = np.unique(pc.list_flatten(held["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    of_toxic = np.bincount(term, y[example], len(terms))
+    in_all = np.bincount(term, minlength=len(terms))
+    value = np.log(1 + len(ids) / in_all) * label_tie(of_toxic, in_all - of_toxic, toxic, other)
+    index = ExampleIndex(ids, y, terms, value).build(example, term, pc.list_flatten(held["counts"]).to_numpy())
 
     @F.pandas_udf("double")
     def vote(texts: pd.Series) -> pd.Series:

@@ -1,6 +1,7 @@
 """Document operators on small invented rows: brute-force versions, odd rows and empty tables."""
 
 import itertools
+import math
 import random
 import re
 import time
@@ -181,14 +182,61 @@ def test_nearest_examples_are_exact_and_find_toxic_texts(spark):
     got = {r["doc_id"]: r["t"] for r in docs.select("doc_id", toxicity.assess(F.col("text"), index).alias("t")).collect()}
     assert all((got[i]["score"] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert 0 <= got[9090]["score"] < 0.5 and got[9090]["evidence"] == []
-    dense = np.zeros((len(index.ids), len(index.terms)))
-    term = np.repeat(np.arange(len(index.terms)), np.diff(np.append(index.first, len(index.example))[index.of_term]))
-    dense[index.example, term] = index.weight
-    for term, weight in index.vectors([t.encode() for _, t, *_ in rows[::9]]):
-        if len(term):
-            full = dense[:, term] @ weight
-            _, score = index.nearest(term, weight, 10)
-            assert np.allclose(score, np.sort(full[full > 0])[::-1][:10])
+    by_id = {i: t for i, t, *_ in rows}
+    bags = [plain_terms(by_id[i]) for i in index.ids.tolist()]
+    n, bad_n = len(bags), int(index.toxic.sum())
+    value = {}
+    for term in set().union(*bags):
+        held = [y for bag, y in zip(bags, index.toxic.tolist()) if term in bag]
+        cells = [(sum(held), len(held) * bad_n), (len(held) - sum(held), len(held) * (n - bad_n)),
+                 (bad_n - sum(held), (n - len(held)) * bad_n), (n - bad_n - len(held) + sum(held), (n - len(held)) * (n - bad_n))]
+        value[term] = math.log(1 + n / len(held)) * sum(2 * x * math.log(x * n / e) for x, e in cells if x)
+    examples = [unit(bag, value) for bag in bags]
+    texts = [t for _, t, *_ in rows[::9]] + ["", "words nobody knows", " ".join(t for _, t, *_ in rows[:60])]
+    for text, (best, score) in zip(texts, index.neighbours([t.encode() for t in texts], 10)):
+        query = unit(plain_terms(text), value)
+        plain = [sum(x * e.get(t, 0) for t, x in query.items()) for e in examples]
+        assert np.allclose(score, sorted((x for x in plain if x > 5e-7), reverse=True)[:10], atol=2e-6)
+        assert np.allclose(score, [plain[i] for i in best], atol=2e-6)
+
+
+def test_blocks_left_closed_hold_no_nearer_example(monkeypatch):
+    r = np.random.default_rng(3)
+    monkeypatch.setattr(toxicity, "BLOCK", 32)
+    monkeypatch.setattr(toxicity, "_terms", lambda texts: (
+        np.concatenate([np.frombuffer(t, np.uint8) for t in texts]).astype(np.uint64),
+        np.repeat(np.arange(len(texts)), [len(t) for t in texts])))
+    bags = [np.unique((r.exponential(30, 12) + i // 32).astype(np.uint8)) for i in range(1500)]
+    example, term = np.repeat(np.arange(1500), [len(x) for x in bags]), np.concatenate(bags).astype(np.int64)
+    index = toxicity.ExampleIndex(np.arange(1500), np.zeros(1500, int), np.arange(256, dtype=np.uint64), r.random(256) ** 3)
+    index.build(example, term, np.ones(len(term)))
+    dense = np.zeros((1500, 256))
+    dense[example, term] = index.value[term]
+    dense /= np.linalg.norm(dense, axis=1)[:, None]
+    for i, (_, score) in enumerate(index.neighbours([x.astype(np.uint8).tobytes() for x in bags[::10]], 5)):
+        assert np.allclose(score, np.sort(dense @ dense[10 * i])[::-1][:5], atol=2e-6)
+
+
+def plain_terms(text: str) -> Counter:
+    """Words, and the first 4, 5 and 6 letters of longer ones."""
+    found = re.findall("[a-z0-9]+", text.lower())
+    return Counter(found) + Counter((k, x[:k]) for x in found for k in (4, 5, 6) if len(x) > k)
+
+
+def unit(bag: Counter, value: dict) -> dict:
+    weight = {t: (1 + math.log(c)) * value[t] for t, c in bag.items() if value.get(t)}
+    length = math.sqrt(sum(x * x for x in weight.values()))
+    return {t: x / length for t, x in weight.items()}
+
+
+def test_toxicity_of_empty_and_one_sided_tables(spark):
+    docs = documents(spark, [(i, prose(i, 20), "en", "a") for i in range(30)] + ODD)
+    labels = spark.createDataFrame([(i, 0) for i in range(30)], "doc_id long, toxic int")
+    for known in (labels, labels.limit(0)):
+        index = toxicity.train(docs, known)
+        scores = docs.select(toxicity.assess(F.col("text"), index).alias("t")).select("t.*").collect()
+        assert len(scores) == 36 and all(r["score"] < 0.01 and r["evidence"] == [] for r in scores)
+    assert docs.limit(0).select(toxicity.assess(F.col("text"), index)).count() == 0
 
 
 def test_packing_keeps_every_token_in_place(spark):
