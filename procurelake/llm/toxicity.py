@@ -22,6 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +88,7 @@ class ExampleIndex:
     value: np.ndarray  # of each term: inverse document frequency times tie to the label
     slope: float = 0.0
     intercept: float = -10.0
+    sent: Broadcast | None = None
 
     def build(self, example: np.ndarray, term: np.ndarray, n: np.ndarray) -> ExampleIndex:
         """Add postings: example ``example[i]`` holds the term number ``term[i]`` ``n[i]`` times.
@@ -94,6 +96,7 @@ class ExampleIndex:
         A term in every ``COMMON``-th example or more is in all blocks, so that
         no bound could skip one: it gets a full row of weights instead.
         """
+        self.postings = example.astype(np.int32), term.astype(np.int32), n.astype(np.int32)
         weight = (1 + np.log(n)) * self.value[term]
         used = weight > 0
         example, term, weight = example[used], term[used], weight[used]
@@ -114,6 +117,16 @@ class ExampleIndex:
         self.first = np.append(first, len(cell)).astype(np.int32)
         return self
 
+    def __reduce__(self):
+        """Only the postings travel; a worker builds its index from them."""
+        return _rebuilt, (self.ids, self.toxic, self.terms, self.value, self.postings)
+
+    def shared(self) -> Broadcast:
+        """The index as a broadcast variable, so that each worker receives and builds it once."""
+        if self.sent is None:
+            self.sent = SparkSession.active().sparkContext.broadcast(self)
+        return self.sent
+
     def neighbours(self, texts: Sequence[bytes | None], k: int):
         """For each text the examples with the ``k`` greatest positive cosines, and those (ties to the first)."""
         vectors = list(self.vectors(texts))
@@ -174,6 +187,10 @@ class ExampleIndex:
                 yield float((score * (2 * self.toxic[best] - 1)).sum()) / k, best, score
 
 
+def _rebuilt(ids, toxic, terms, value, postings) -> ExampleIndex:
+    return ExampleIndex(ids, toxic, terms, value).build(*postings)
+
+
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", docs_per_class: int = 3000, neighbours: int = 15) -> ExampleIndex:
     """Index labelled documents (1 toxic, 0 not).
@@ -203,9 +220,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     value = np.log(1 + len(ids) / in_all) * label_tie(of_toxic, in_all - of_toxic, toxic, other)
     index = ExampleIndex(ids, y, terms, value).build(example, term, pc.list_flatten(held["counts"]).to_numpy())
 
+    shared = index.shared()
+
     @F.pandas_udf("double")
     def vote(texts: pd.Series) -> pd.Series:
-        return pd.Series([v for v, _, _ in index.votes(texts.tolist(), neighbours)], dtype=float)
+        return pd.Series([v for v, _, _ in shared.value.votes(texts.tolist(), neighbours)], dtype=float)
 
     aside = texts.where("aside").select("id", "y", vote("text").alias("vote")).toPandas().sort_values("id")
     y = aside["y"].to_numpy(float)
@@ -222,15 +241,16 @@ def assess(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
     A text without any known term, so a null or empty one too, has no
     neighbours and gets the score of such texts among the labelled rows.
     """
+    shared, slope, intercept = index.shared(), index.slope, index.intercept
+
     @F.pandas_udf("score double, evidence array<struct<id: bigint, toxic: int, similarity: double>>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        votes, evidence = [], []
-        for vote, best, near in index.votes(texts.tolist(), neighbours):
+        votes, evidence, known = [], [], shared.value
+        for vote, best, near in known.votes(texts.tolist(), neighbours):
             votes.append(vote)
             evidence.append([{"id": i, "toxic": t, "similarity": s} for i, t, s in
-                             zip(index.ids[best].tolist(), index.toxic[best].tolist(), near.tolist())])
-        return pd.DataFrame({"score": logistic(index.slope * np.array(votes, dtype=float) + index.intercept),
-                             "evidence": evidence})
+                             zip(known.ids[best].tolist(), known.toxic[best].tolist(), near.tolist())])
+        return pd.DataFrame({"score": logistic(slope * np.array(votes, dtype=float) + intercept), "evidence": evidence})
     return score(text.cast("binary"))
 
 
