@@ -239,6 +239,12 @@ def stock_valuation(spark, data_dir):
     return spend.stock_valuation(s["GRN"], s["ISSUE"])
 
 
+def order_fulfilment(spark, data_dir):
+    """Order lines with the quantity received, still open, and the day they were filled."""
+    s = _sources(spark, data_dir)
+    return spend.order_fulfilment(s["PUR"], s["GRN"])
+
+
 def supplier_duplicate_groups(spark, data_dir):
     """Supplier codes grouped by the names they share, directly or through other codes."""
     s = _sources(spark, data_dir)

@@ -118,3 +118,35 @@ def stock_valuation(receipts: DataFrame, issues: DataFrame) -> DataFrame:
     return (stock.where("grn_id is not null").withColumn("remaining_qty", left).where("remaining_qty > 0")
             .select("grn_id", "item_code", "um", "grn_date", "remaining_qty",
                     (F.col("remaining_qty").cast("double") * F.col("price")).alias("stock_value")))
+
+
+def order_fulfilment(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each order line has received, the oldest line of an order number and item first, and when it was filled.
+
+    All quantities of a key lie on one scale that ends at zero with its last
+    receipt. A line is filled by the first receipt that ends at or after the
+    line's own end. Lines without order number or item receive nothing.
+    """
+    def quantity(col: str) -> Column:
+        return F.coalesce(amount(col, signed=False), F.lit(0)).cast("decimal(38,6)").alias("qty")
+
+    keys = ["_number", "_item"]
+    came = (receipts.select(trim_spaces("purchase_order_number").alias("_number"), trim_spaces("item_code").alias("_item"),
+                            F.col("id").alias("grn_id"), "grn_date", quantity("challan_qty"))
+            .where("_number is not null and _item is not null and qty > 0"))
+    total = came.groupBy(*keys).agg((-F.sum("qty")).cast("decimal(38,6)").alias("qty"))
+    lines = orders.select(F.col("id").alias("order_id"), "order_number", "item_code", "order_date", quantity("order_quantity"),
+                          trim_spaces("order_number").alias("_number"), trim_spaces("item_code").alias("_item"))
+    oldest = [F.col("order_id").isNotNull(), F.col("order_date").asc_nulls_last(), F.col("order_id")]
+    placed = (before_each(lines.unionByName(total, allowMissingColumns=True), keys, oldest, sums=["qty"])
+              .where("order_id is not null").withColumn("ends", F.col("qty_before") + F.col("qty")))
+    newest = [F.col("grn_date").desc_nulls_first(), F.col("grn_id").desc()]
+    ended = before_each(came, keys, newest, sums=["qty"]).select(
+        *keys, "grn_id", (-F.col("qty_before")).alias("ends"), F.struct("grn_date").alias("receipt"))
+    found = before_each(placed.unionByName(ended, allowMissingColumns=True), keys,
+                        [F.col("ends").desc(), F.col("order_id").isNotNull(), F.col("order_id")], lasts=["receipt"])
+    received = F.least("qty", F.greatest(F.lit(0), -F.col("qty_before"))).cast("decimal(38,6)")
+    return (found.where("order_id is not null").withColumn("received_qty", received)
+            .select("order_id", "order_number", "item_code", F.col("qty").alias("ordered_qty"), "received_qty",
+                    (F.col("qty") - F.col("received_qty")).cast("decimal(38,6)").alias("open_qty"),
+                    F.when(F.col("qty") > 0, F.col("receipt_before.grn_date")).alias("completed_on")))

@@ -155,3 +155,21 @@ def test_stock_consists_of_the_last_receipts(spark):
                            {"id": 3, "item_code": "B", "quantity": "1"}])
     got = sorted((r["grn_id"], r["remaining_qty"], r["stock_value"]) for r in spend.stock_valuation(receipts, issues).collect())
     assert got == [(1, D(4), 12.0), (3, D("6.5"), None)]
+
+
+def test_receipts_fill_the_oldest_order_line_first(spark):
+    line = {"order_number": "P1", "item_code": "A"}
+    orders = pur(spark, [
+        {**line, "id": 1, "order_date": None, "order_quantity": "5"}, {**line, "id": 2, "order_date": "2024-01-02", "order_quantity": "4"},
+        {**line, "id": 3, "order_date": "2024-01-01", "order_quantity": "6", "item_code": "A "},
+        {**line, "id": 4, "order_date": "2024-01-01", "order_quantity": "?"}, {"id": 5, "item_code": "A", "order_quantity": "1"},
+        {**line, "id": 6, "order_number": "P2", "order_quantity": "2"}])
+    line = {"purchase_order_number": " P1", "item_code": "A"}
+    receipts = grn(spark, [
+        {**line, "id": 1, "grn_date": "2024-02-02", "challan_qty": "4"}, {**line, "id": 2, "grn_date": "2024-02-01", "challan_qty": "2"},
+        {**line, "id": 3, "grn_date": "2024-02-03", "challan_qty": "0"}, {**line, "id": 4, "grn_date": "2024-02-04", "challan_qty": "4.5"},
+        {"id": 5, "item_code": "A", "challan_qty": "9"}, {**line, "id": 6, "purchase_order_number": "P2", "challan_qty": "7"}])
+    got = {r["order_id"]: (r["received_qty"], r["open_qty"], r["completed_on"] and str(r["completed_on"])[:10])
+           for r in spend.order_fulfilment(orders, receipts).collect()}
+    assert got == {3: (6, 0, "2024-02-02"), 4: (0, 0, None), 2: (4, 0, "2024-02-04"), 1: (D("0.5"), D("4.5"), None),
+                   5: (0, 1, None), 6: (2, 0, None)}
