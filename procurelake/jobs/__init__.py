@@ -37,6 +37,7 @@ from ..streaming import landing as stream
 # later than every stamp in the source tables.
 DEFAULT_RUN_TS = "2026-07-01 00:00:00"
 SCHEDULED_PAGE = 5000
+BACKLOG_BATCHES = 50
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -688,13 +689,17 @@ def current_state_stream(spark, data_dir, micro_batches: int = 4):
 
 
 def landing_continuous_stream(spark, data_dir, files_per_batch: int = 2):
-    """Load the landed issue files to silver in micro-batches; return silver."""
+    """Load the landed issue files to silver in micro-batches; return silver.
+
+    A backlog of more than ``BACKLOG_BATCHES`` micro-batches is taken in larger ones: each
+    costs some seconds, however few rows it has.
+    """
     run = run_folder(spark, "continuous")
-    base = _landed(spark, data_dir, run)
+    base, files = _landed(spark, data_dir, run, with_count=True)
     db = silver_database()
     q, stats = stream.start_continuous_load(spark, base, "ISSUE", db, f"{run}/silver/issue",
                                             f"{run}/checkpoints/ISSUE",
-                                            max_files_per_trigger=files_per_batch,
+                                            max_files_per_trigger=max(files_per_batch, -(-files // BACKLOG_BATCHES)),
                                             available_now=True)
     q.awaitTermination()
     return spark.table(silver.qualified(db, ISSUE.silver_table))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from procurelake import jobs
 from procurelake.operators import survivorship as sv
 from procurelake.sources import bronze, silver
 from procurelake.sources.domains import ISSUE
@@ -17,6 +18,16 @@ def landed(spark, files, rows_each=3):
                        F.format_string("ISSUE/dump_%04d.csv", "f").alias("dump_key"))
 
 
+def test_a_long_backlog_takes_few_micro_batches(spark, tmp_path, monkeypatch):
+    landed(spark, 9).write.parquet(f"{tmp_path}/issue_bronze_rows.parquet")
+    monkeypatch.setattr(jobs, "BACKLOG_BATCHES", 3)
+    sizes = []
+    start = jobs.stream.start_continuous_load
+    monkeypatch.setattr(jobs.stream, "start_continuous_load", lambda *a, **k: sizes.append(start(*a, **k)) or sizes[-1])
+    ids = {r["id"] for r in jobs.landing_continuous_stream(spark, str(tmp_path)).select("id").collect()}
+    assert ids == set(range(28)) and sizes[0][1].batches == 3 and sizes[0][1].rows_read == 36
+
+
 def test_newest_versions_are_the_same_however_many_ids_repeat(spark, monkeypatch):
     rows = spark.createDataFrame([("1", 1, "a"), ("1", 2, "b"), ("2", None, "c"), (None, 1, "d"), (None, 3, "e"), ("3", 5, "f"), ("3", 5, "f")],
                                  "id string, t int, v string")
