@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reconcile as rc
-from ..operators.survivorship import (conform, key_not_null, latest_per_key, longest_label,
+from ..operators.survivorship import (COLUMN_MAP, conform, key_not_null, latest_per_key, longest_label,
                                       longest_labels_row, pairs)
 
 PUR_GRN_ORDER_COLUMNS = [
@@ -110,6 +110,12 @@ def register_aliases(spark: SparkSession, silver: dict[str, str], versions: str
         table.createOrReplaceTempView(alias)
 
 
+def _view_columns(domain: str) -> list[str]:
+    """The columns of a domain that the views read, one list for all so that they share its newest versions."""
+    own = {"PUR": ["order_value", *PUR_GRN_ORDER_COLUMNS], "GRN": ["grn_date", "grn_number", "net_amount"], "ISSUE": []}
+    return list(dict.fromkeys([c for c in COLUMN_MAP[domain].values() if c] + own[domain]))
+
+
 def publish_views(spark: SparkSession, shared: bool = False) -> list[str]:
     """Define or replace the five gold views over the aliases; run again after each load.
 
@@ -120,8 +126,8 @@ def publish_views(spark: SparkSession, shared: bool = False) -> list[str]:
     session of the application can query as ``global_temp.<name>``.
     Returns the names to query them by.
     """
-    pur, grn, issue = (latest_per_key(spark.table(ALIASES[k]), "id", ["last_updated"])
-                       for k in ("pur", "grn", "issue"))
+    pur, grn, issue = (latest_per_key(spark.table(ALIASES[k]).select("id", "last_updated", *_view_columns(k.upper())),
+                                      "id", ["last_updated"]) for k in ("pur", "grn", "issue"))
     views = {
         "cost_master_main": cost_master(pur, grn, issue),
         "department_master_main": department_master(pur, grn, issue),

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from procurelake import jobs
 from procurelake.operators import survivorship as sv
+from procurelake.plans import gold
 from procurelake.sources import bronze, silver
 from procurelake.sources.domains import ISSUE
-from tests.rows import frame, issue
+from tests.rows import frame, grn, issue, pur
 
 
 def landed(spark, files, rows_each=3):
@@ -59,3 +60,11 @@ def test_many_landing_files_are_moved_by_one_listing(spark, tmp_path, monkeypatc
     monkeypatch.setattr(bronze.fs, "list_files", listed)
     assert bronze.land_rows(landed(spark, 5), f"{tmp_path}/landing", "dump_key", f"{tmp_path}/staging") == 5
     assert len(list(tmp_path.glob("landing/ISSUE/dump_*.csv"))) == 5
+
+
+def test_published_views_read_only_their_columns(spark):
+    for alias, df in zip(gold.ALIASES.values(), (pur(spark, [{"id": 1}]), grn(spark, []), issue(spark, []))):
+        df.createOrReplaceTempView(alias)
+    gold.publish_views(spark)
+    plan = spark.table("pur_grn")._jdf.queryExecution().optimizedPlan().toString()
+    assert "order_value" in plan and "entered_by_name" not in plan.split("Aggregate", 1)[1].split("LogicalRDD")[0]
